@@ -73,18 +73,52 @@ def sample_status(sheet_lines: DataFrame) -> DataFrame:
     return latest_sheet(sheet_lines).select(F.col("Run").alias("sample_id"), "disease_status")
 
 
-def feature_blocks(reads: DataFrame, top_n: int = 20) -> dict:
+@dataclass
+class SampleAggregates:
+    """Additive per-sample aggregates of the reads, enough to rebuild every feature.
+
+    Two sets of reads are merged by adding their aggregates, so new records
+    can be folded into stored aggregates without reading old records again.
+    """
+    lengths: DataFrame   # sample_id, insert_size, n
+    calls: DataFrame     # sample_id, six call sums, n_tags (every sample of the reads)
+    motifs: DataFrame    # sample_id, side, motif, n
+    regions: DataFrame   # sample_id, region1_count..total_fragments (every sample of the reads)
+
+    def merge(self, other: "SampleAggregates") -> "SampleAggregates":
+        def add(a, b, keys):
+            values = [c for c in a.columns if c not in keys]
+            return a.unionByName(b).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+        return SampleAggregates(
+            lengths=add(self.lengths, other.lengths, ["sample_id", "insert_size"]),
+            calls=add(self.calls, other.calls, ["sample_id"]),
+            motifs=add(self.motifs, other.motifs, ["sample_id", "side", "motif"]),
+            regions=add(self.regions, other.regions, ["sample_id"]),
+        )
+
+    def tables(self) -> dict:
+        return {"lengths": self.lengths, "calls": self.calls, "motifs": self.motifs, "regions": self.regions}
+
+
+def sample_aggregates(reads: DataFrame) -> SampleAggregates:
+    """One pass per family over the reads, each a map-side combined aggregation."""
+    return SampleAggregates(
+        lengths=insert_sizes.length_histogram(reads),
+        calls=methylation.sample_call_sums(reads),
+        motifs=motifs.motif_counts(reads),
+        regions=positions.position_summary(reads),
+    )
+
+
+def feature_blocks(agg: SampleAggregates, top_n: int = 20) -> dict:
     """The four per-sample feature blocks and the motif vocabulary."""
-    counts = motifs.motif_counts(reads)
-    vocab = motifs.top_motifs(motifs.motif_totals(counts), top_n)
-    samples = reads.select("sample_id").distinct()
     return {
-        "insert": insert_sizes.insert_size_stats(reads),
-        "methylation": methylation.methylation_summary(reads),
-        "motif_counts": counts,
-        "vocab": vocab,
-        "samples": samples,
-        "position": positions.position_summary(reads),
+        "insert": insert_sizes.summarize_histogram(agg.lengths),
+        "methylation": methylation.summarize_calls(agg.calls),
+        "motif_counts": agg.motifs,
+        "vocab": motifs.top_motifs(motifs.motif_totals(agg.motifs), top_n),
+        "samples": agg.regions.select("sample_id"),
+        "position": agg.regions,
     }
 
 
@@ -94,14 +128,20 @@ def _unpivot(block: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def build_feature_matrix(reads: DataFrame, sheet_lines: DataFrame, top_n: int = 20) -> FeatureMatrix:
-    """Labelled matrix: insert, methylation, motif and position features.
+    """Labelled matrix: insert, methylation, motif and position features."""
+    return matrix_from_aggregates(sample_aggregates(reads), sheet_lines, top_n)
+
+
+def matrix_from_aggregates(agg: SampleAggregates, sheet_lines: DataFrame, top_n: int = 20) -> FeatureMatrix:
+    """Labelled matrix from per-sample aggregates.
 
     Samples are those present in all four blocks (at least one fragment);
     the status comes from the latest sheet line, null when the sample has
     none. Blocks are per-sample tables, so the joins are small shuffles on
-    sample_id.
+    sample_id. Only the motif vocabulary (at most 2 * top_n names) is
+    collected, to name the motif columns.
     """
-    blocks = feature_blocks(reads, top_n)
+    blocks = feature_blocks(agg, top_n)
     vocab_rows = motifs.vocabulary_features(blocks["vocab"]).orderBy("ordinal").collect()
     motif_names = [r["feature"] for r in vocab_rows]
     side_total = F.sum("n").over(Window.partitionBy("sample_id", "side"))
@@ -129,6 +169,16 @@ def build_feature_matrix(reads: DataFrame, sheet_lines: DataFrame, top_n: int =
     return FeatureMatrix(long=long, features=features, motif_features=motif_names, blocks=blocks)
 
 
+def matrix_from_wide(wide: DataFrame) -> FeatureMatrix:
+    """A stored wide matrix (sample_id, features..., disease_status) back in long form."""
+    features = [c for c in wide.columns if c not in ("sample_id", "disease_status")]
+    long = (wide.select("sample_id", "disease_status", *[F.col(f"`{c}`").cast("double").alias(c) for c in features])
+            .unpivot(["sample_id", "disease_status"], features, "feature", "value")
+            .select("sample_id", "feature", "value", "disease_status"))
+    motif_names = [f for f in features if f.startswith("start_") or f.startswith("end_")]
+    return FeatureMatrix(long=long, features=features, motif_features=motif_names, blocks={})
+
+
 def wide_matrix(long: DataFrame, features: list[str]) -> DataFrame:
     """Pivot the long matrix with an explicit feature list (one column each)."""
     pivoted = (long.groupBy("sample_id", "disease_status")

@@ -30,10 +30,10 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 class ModelInputs:
     """Standardised design rows, labels and feature-set memberships of one matrix."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, fm: matrix.FeatureMatrix | None = None):
         shared_dir(spark)
         self.spark = spark
-        self.fm = feature_matrix(spark, data_dir)
+        self.fm = fm if fm is not None else feature_matrix(spark, data_dir)
         self.features = self.fm.features
         z = matrix.standardize(self.fm.long)
         # the design has one row per sample; checkpointing cuts the lineage back to the reads

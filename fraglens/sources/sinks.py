@@ -49,3 +49,16 @@ def read_json_record(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def to_json_text(row: dict) -> str:
     return json.dumps(row, indent=2)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can write to."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """A Spark write to ``path`` committed (its _SUCCESS marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
