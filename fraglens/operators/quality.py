@@ -16,7 +16,7 @@ from fraglens.functions.columns import has_bits, is_fragment, is_proper, xm_valu
 DUPLICATE_BIT = 0x400
 UNMAPPED_BIT = 0x4
 
-RECORD_COLUMNS = ["sample_id", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext",
+RECORD_COLUMNS = ["file_path", "sample_id", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext",
                   "tlen", "seq", "qual", "tags", "landed_at"]
 
 
