@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraglens.functions.columns import feature_family, label_of, strict_cohort
+from fraglens.functions.columns import (
+    CALL_LETTERS, MOTIF_K, count_char, end_side, feature_family, is_fragment, is_proper, label_of,
+    region_of, strict_cohort, xm_values,
+)
 from fraglens.operators import insert_sizes, methylation, motifs, positions
+from fraglens.session import fresh_subdir
 from fraglens.sources.sheet import latest_sheet
 
 # Feature columns of each block, in matrix order (the motif block is data-driven).
@@ -99,9 +103,18 @@ class SampleAggregates:
     def tables(self) -> dict:
         return {"lengths": self.lengths, "calls": self.calls, "motifs": self.motifs, "regions": self.regions}
 
+    def materialized(self, path: str) -> "SampleAggregates":
+        """Each table written once under ``path`` and read back (lineage cut)."""
+        spark = self.lengths.sparkSession
+        out = []
+        for name, df in self.tables().items():
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            out.append(spark.read.parquet(f"{path}/{name}"))
+        return SampleAggregates(*out)
+
 
 def sample_aggregates(reads: DataFrame) -> SampleAggregates:
-    """One pass per family over the reads, each a map-side combined aggregation."""
+    """The four aggregate tables, each a map-side combined aggregation of the reads."""
     return SampleAggregates(
         lengths=insert_sizes.length_histogram(reads),
         calls=methylation.sample_call_sums(reads),
@@ -110,6 +123,56 @@ def sample_aggregates(reads: DataFrame) -> SampleAggregates:
     )
 
 
+def scan_aggregates(reads: DataFrame, path: str) -> SampleAggregates:
+    """All four aggregate tables from a single scan and a single shuffle.
+
+    Each record is keyed three ways with GROUPING SETS: by sample (call sums,
+    region counts), by (sample, fragment length) and by (sample, side,
+    motif). Spark expands each record into three rows inside the scan stage
+    and combines them map-side before the shuffle, so the shuffle carries
+    one row per group and task. The combined result is written once under
+    ``path`` and split by grouping id.
+    """
+    spark = reads.sparkSession
+    proper, frag = is_proper(), is_fragment()
+    calls = F.array_join(xm_values(), "")
+    side = F.when(proper & (F.col("tlen") != 0) & (F.length("seq") >= MOTIF_K), end_side())
+    keyed = reads.select(
+        "sample_id",
+        F.when(frag, F.col("tlen")).alias("insert_size"),
+        side.alias("side"),
+        F.when(side.isNotNull(), F.substring("seq", 1, MOTIF_K)).alias("motif"),
+        *[F.when(proper, count_char(calls, ch)).otherwise(0).cast("bigint").alias(name)
+          for name, ch in CALL_LETTERS.items()],
+        F.when(proper, F.size(xm_values())).otherwise(0).cast("bigint").alias("n_tags"),
+        F.when(frag, region_of(F.col("pos"))).alias("region"),
+    )
+    value_cols = list(CALL_LETTERS) + ["n_tags"]
+    combined = keyed.groupingSets(
+        [["sample_id"], ["sample_id", "insert_size"], ["sample_id", "side", "motif"]],
+        "sample_id", "insert_size", "side", "motif",
+    ).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(c).alias(c) for c in value_cols],
+        *[F.count_if(F.col("region") == k).alias(f"region{k}_count") for k in (1, 2, 3)],
+        F.count_if(F.col("region").isNotNull()).alias("total_fragments"),
+    )
+    combined.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    # grouping ids: bit set = column not grouped (sample_id, insert_size, side, motif)
+    per_sample, per_length, per_motif = 7, 3, 4
+    return SampleAggregates(
+        lengths=stored.filter((F.col("gid") == per_length) & F.col("insert_size").isNotNull())
+        .select("sample_id", "insert_size", "n"),
+        calls=stored.filter(F.col("gid") == per_sample).select("sample_id", *value_cols),
+        motifs=stored.filter((F.col("gid") == per_motif) & F.col("side").isNotNull())
+        .select("sample_id", "side", "motif", "n"),
+        regions=stored.filter(F.col("gid") == per_sample)
+        .select("sample_id", "region1_count", "region2_count", "region3_count", "total_fragments"),
+    )
+
+
 def feature_blocks(agg: SampleAggregates, top_n: int = 20) -> dict:
     """The four per-sample feature blocks and the motif vocabulary."""
     return {
@@ -129,7 +192,8 @@ def _unpivot(block: DataFrame, columns: list[str]) -> DataFrame:
 
 def build_feature_matrix(reads: DataFrame, sheet_lines: DataFrame, top_n: int = 20) -> FeatureMatrix:
     """Labelled matrix: insert, methylation, motif and position features."""
-    return matrix_from_aggregates(sample_aggregates(reads), sheet_lines, top_n)
+    path = fresh_subdir(reads.sparkSession, "sample_aggregates")
+    return matrix_from_aggregates(scan_aggregates(reads, path), sheet_lines, top_n)
 
 
 def matrix_from_aggregates(agg: SampleAggregates, sheet_lines: DataFrame, top_n: int = 20) -> FeatureMatrix:
