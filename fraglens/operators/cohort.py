@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fraglens.functions.columns import pooled_cohort, strict_cohort
 from fraglens.functions.stats import t_pvalue
 from fraglens.operators.quantiles import interpolated_quantiles
+from fraglens.session import ship_package
 from fraglens.sources.sheet import latest_sheet
 
 # Features the study plots as box plots and tests between cohorts.
@@ -73,6 +74,7 @@ def two_sample_ttest(values: DataFrame) -> DataFrame:
     ignored. t and p are null when a group has fewer than 2 values or the
     pooled variance is 0.
     """
+    ship_package(values.sparkSession)
     v = F.col("value")
     ctrl, case = F.col("cohort") == "ctrl", F.col("cohort") == "als"
     stats = values.filter(v.isNotNull()).groupBy("feature").agg(

@@ -19,7 +19,7 @@ from fraglens.functions.columns import (
     region_of, strict_cohort, xm_values,
 )
 from fraglens.operators import insert_sizes, methylation, motifs, positions
-from fraglens.session import fresh_subdir
+from fraglens.session import fresh_subdir, persist_table
 from fraglens.sources.sheet import latest_sheet
 
 # Feature columns of each block, in matrix order (the motif block is data-driven).
@@ -193,7 +193,9 @@ def _unpivot(block: DataFrame, columns: list[str]) -> DataFrame:
 def build_feature_matrix(reads: DataFrame, sheet_lines: DataFrame, top_n: int = 20) -> FeatureMatrix:
     """Labelled matrix: insert, methylation, motif and position features."""
     path = fresh_subdir(reads.sparkSession, "sample_aggregates")
-    return matrix_from_aggregates(scan_aggregates(reads, path), sheet_lines, top_n)
+    fm = matrix_from_aggregates(scan_aggregates(reads, path), sheet_lines, top_n)
+    fm.long = persist_table(fm.long, "feature_matrix")
+    return fm
 
 
 def matrix_from_aggregates(agg: SampleAggregates, sheet_lines: DataFrame, top_n: int = 20) -> FeatureMatrix:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.operators.extract import end_motifs
+from fraglens.session import ship_package
 
 SIDES = ("START", "END")
 SIDE_PREFIX = {"START": "start_", "END": "end_"}
@@ -101,6 +102,7 @@ def approx_top_motifs(reads: DataFrame, top_n: int = 20, epsilon: float = 0.001)
     import pandas as pd
 
     capacity = int(-(-4 // epsilon))
+    ship_package(reads.sparkSession)
     motifs = end_motifs(reads).select("side", "motif")
 
     def summarize(batches):

@@ -42,7 +42,7 @@ def cohort_feature_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_subdir(spark, "feature_report")
     inputs = ModelInputs(spark, data_dir)
     fm = inputs.fm
-    importances = models.forest_importances(inputs.design, inputs.features, 42).checkpoint()
+    importances = models.forest_importances(inputs.design, inputs.features, 42)
     top = evaluation.top_features(importances, top_n)
     top_names = [r["feature"] for r in top.collect()]
     folds = stratified_folds(inputs.samples(), 5, 1, 42)

@@ -16,7 +16,7 @@ from fraglens.functions.columns import label_of
 from fraglens.operators import evaluation, matrix, models
 from fraglens.operators.folds import stratified_folds as assign_folds
 from fraglens.plans.features import feature_matrix
-from fraglens.session import fresh_subdir, shared_dir
+from fraglens.session import fresh_subdir, persist_table, shared_dir
 from fraglens.sources import sinks
 
 DEFAULT_SET = "All Features (With Positions)"
@@ -37,7 +37,7 @@ class ModelInputs:
         self.features = self.fm.features
         z = matrix.standardize(self.fm.long)
         # the design has one row per sample; checkpointing cuts the lineage back to the reads
-        self.design = models.design_rows(z, self.fm.long, self.features).checkpoint()
+        self.design = persist_table(models.design_rows(z, self.fm.long, self.features), "design")
         self.sets = matrix.feature_set_lists(self.features)
 
     def samples(self) -> DataFrame:
@@ -113,7 +113,7 @@ def _predictions(inputs: ModelInputs, folds: DataFrame, names: list[str] | None
 def cross_val_predictions(spark: SparkSession, data_dir: str, replicates: int = 20) -> DataFrame:
     """Out-of-fold predictions of both models for every set, replicate and sample."""
     inputs = ModelInputs(spark, data_dir)
-    folds = assign_folds(inputs.samples(), 5, replicates, 42).checkpoint()
+    folds = persist_table(assign_folds(inputs.samples(), 5, replicates, 42), "folds")
     return _predictions(inputs, folds)
 
 
@@ -138,7 +138,8 @@ def feature_set_selection(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_subdir(spark, "selection")
     folds = _persist_folds(spark, inputs, out_dir, 5, replicates, 42)
     preds = _predictions(inputs, folds)
-    summary = evaluation.selection_summary(evaluation.fold_f1_scores(preds), _set_table(inputs)).checkpoint()
+    summary = persist_table(evaluation.selection_summary(evaluation.fold_f1_scores(preds), _set_table(inputs)),
+                            "selection_summary")
     ordered = summary.orderBy("ordinal").drop("ordinal")
     sinks.write_table(ordered, f"{out_dir}/feature_selection_results")
     members = matrix.feature_set_members(spark, inputs.features)
@@ -163,7 +164,8 @@ def best_set_classification(spark: SparkSession, data_dir: str, out_dir: str | N
     folds = assign_folds(inputs.samples(), 5, replicates, 42)
     preds = _predictions(inputs, folds, [record["combination"]])
     metrics = evaluation.pooled_metrics(preds)
-    table = evaluation.replicate_summary(metrics, record["combination"], len(record["features"])).checkpoint()
+    table = persist_table(evaluation.replicate_summary(metrics, record["combination"], len(record["features"])),
+                          "classification")
     sinks.write_table(table, f"{out_dir}/classification_results")
     profile = matrix.dataset_profile(inputs.fm.long).first()
     report = {"samples": profile["n_samples"], "cases": profile["n_case"], "controls": profile["n_control"],

@@ -57,3 +57,43 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fraglens`` importable in Python workers (once per application).
+
+    Jobs with pandas UDFs or grouped pandas functions run library code in
+    executor-side Python workers; the package is zipped on the driver and
+    distributed with ``addPyFile``, as ``--py-files`` would do.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="fraglens-pyfiles-"), "fraglens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def persist_table(df, name: str):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage of a small, often reused intermediate (a per-sample
+    table) so later references read it instead of recomputing its plan, and
+    a lost executor costs a re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_subdir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
