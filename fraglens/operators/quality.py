@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import has_bits, is_fragment, is_proper, xm_values
+from fraglens.operators.joins import join_per_sample
 
 DUPLICATE_BIT = 0x400
 UNMAPPED_BIT = 0x4
@@ -79,7 +80,7 @@ def late_reads(reads: DataFrame, grace_hours: float = 24.0) -> DataFrame:
     firsts = reads.groupBy("sample_id").agg(F.min("landed_at").alias("first_landed"))
     grace_us = int(grace_hours * 3600 * 1_000_000)
     late = F.unix_micros("landed_at") > F.unix_micros("first_landed") + F.lit(grace_us)
-    out = reads.join(firsts, "sample_id").groupBy("sample_id").agg(
+    out = join_per_sample(reads, firsts).groupBy("sample_id").agg(
         F.first("first_landed").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
         F.count_if(late).alias("n_late"),
@@ -111,7 +112,7 @@ def approx_template_counts(reads: DataFrame, rsd: float = 0.01, exact_below: int
     est = reads.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_records"),
                                          F.approx_count_distinct("qname", rsd).alias("est"))
     small = est.filter(F.col("est") < exact_below).select("sample_id")
-    exact = (reads.join(small, "sample_id", "left_semi")
+    exact = (join_per_sample(reads, small, "left_semi")
              .groupBy("sample_id").agg(F.count_distinct("qname").alias("exact")))
     return (est.join(exact, "sample_id", "left")
             .select("sample_id", "n_records", F.coalesce("exact", "est").cast("bigint").alias("approx_templates")))
@@ -138,8 +139,9 @@ def downsample_templates(reads: DataFrame, max_templates: int = 5_000_000, seed:
     k = F.lit(max_templates)
     cut = (cum.filter((F.col("total") > k) & (F.col("cum") >= k) & (F.col("cum") - F.col("c") < k))
            .select("sample_id", F.col("bucket").alias("cut_bucket"), (k - (F.col("cum") - F.col("c"))).alias("need")))
-    totals = cum.select("sample_id", "total").distinct()
-    marked = templates.join(totals, "sample_id").join(cut, "sample_id", "left")
+    per_sample = (cum.select("sample_id", "total").distinct()
+                  .join(cut, "sample_id", "left"))
+    marked = join_per_sample(templates, per_sample)
     whole = marked.filter((F.col("total") <= k) | (F.col("bucket") < F.col("cut_bucket")))
     edge = marked.filter(F.col("bucket") == F.col("cut_bucket"))
     in_bucket = Window.partitionBy("sample_id", "bucket").orderBy("u", "qname")

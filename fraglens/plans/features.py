@@ -84,7 +84,7 @@ def read_methylation_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def methylation_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-sample methylation rates: one row per sample published, and the combined table."""
     summary = methylation.methylation_summary(tables.reads(spark, data_dir))
-    sinks.write_per_sample(summary, _out(spark, out_dir, "methylation"), spread=1)
+    sinks.write_per_sample(summary, _out(spark, out_dir, "methylation"), one_file_per_sample=True)
     sinks.write_table(summary, _out(spark, out_dir, "methylation_summary"), sep=" ")
     return summary
 
@@ -92,8 +92,8 @@ def methylation_summary(spark: SparkSession, data_dir: str, out_dir: str | None
 def end_motif_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Motif counts per sample and side, published per sample in section order."""
     counts = motifs.motif_counts(tables.reads(spark, data_dir))
-    ordered = counts.sortWithinPartitions(F.col("side").desc(), F.col("n").desc(), F.col("motif").desc())
-    sinks.write_per_sample(ordered, _out(spark, out_dir, "end_motifs"), spread=1)
+    sinks.write_per_sample(counts, _out(spark, out_dir, "end_motifs"), one_file_per_sample=True,
+                           order_by=[F.col("side").desc(), F.col("n").desc(), F.col("motif").desc()])
     return counts
 
 
@@ -140,7 +140,8 @@ def position_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Region counts per sample; sparse bins published per sample."""
     reads = tables.reads(spark, data_dir)
     summary = positions.position_summary(reads)
-    sinks.write_per_sample(positions.position_bins(reads), _out(spark, out_dir, "position_bins"), spread=1)
+    sinks.write_per_sample(positions.position_bins(reads), _out(spark, out_dir, "position_bins"),
+                           one_file_per_sample=True)
     sinks.write_table(summary, _out(spark, out_dir, "position_summary"), sep=" ")
     return summary
 

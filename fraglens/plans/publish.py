@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.operators import extract, methylation, motifs, positions
+from fraglens.operators.joins import join_per_sample
 from fraglens.plans import tables
 from fraglens.session import fresh_subdir
 from fraglens.sources import sinks
@@ -33,11 +34,12 @@ def publish_samples(spark: SparkSession, reads: DataFrame, out_dir: str,
     counted from the written files.
     """
     if samples is not None:
-        reads = reads.join(samples.select("sample_id").distinct(), "sample_id", "left_semi")
+        reads = join_per_sample(reads, samples.select("sample_id").distinct(), "left_semi")
     manifest = None
     for kind, df in per_sample_outputs(reads).items():
         path = f"{out_dir.rstrip('/')}/{kind}"
-        sinks.write_per_sample(df, path, spread=8 if kind == "insert_sizes" else 1)
+        order = [F.col("side").desc(), F.col("n").desc(), F.col("motif").desc()] if kind == "end_motifs" else None
+        sinks.write_per_sample(df, path, one_file_per_sample=kind != "insert_sizes", order_by=order)
         written = spark.read.schema(df.schema).parquet(path)
         if samples is not None:
             written = written.join(samples.select("sample_id").distinct(), "sample_id", "left_semi")

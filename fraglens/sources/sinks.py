@@ -22,20 +22,25 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_per_sample(df: DataFrame, path: str, spread: int = 8, fmt: str = "parquet") -> None:
+def write_per_sample(df: DataFrame, path: str, one_file_per_sample: bool = False, fmt: str = "parquet",
+                     order_by: list | None = None) -> None:
     """Publish ``df`` in one folder per sample_id.
 
     Only the samples present in ``df`` are replaced (dynamic partition
     overwrite), so re-running a subset of samples leaves the others alone.
-    Rows are spread over ``spread`` tasks per sample by a hash of the whole
-    row, so a very deep sample is written by several tasks, not one.
+    Record-level outputs are written where they are, each task writing one
+    file per sample it holds, so a very deep sample is written by many
+    tasks. Per-sample summaries (a bounded number of rows per sample) are
+    gathered into one file per sample, rows in ``order_by`` order.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    (df.repartition("sample_id", salt)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("sample_id")
-       .format(fmt).save(path))
+    if one_file_per_sample:
+        out = df.repartition("sample_id").sortWithinPartitions("sample_id", *(order_by or []))
+    else:
+        out = df.sortWithinPartitions("sample_id")
+    (out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("sample_id")
+        .format(fmt).save(path))
 
 
 def write_json_record(spark: SparkSession, record: DataFrame, path: str) -> None:
