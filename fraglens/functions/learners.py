@@ -60,109 +60,141 @@ def predict_logistic(beta: np.ndarray, X: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-z))
 
 
-class Tree:
-    """Array form of a fitted classification tree."""
-
-    def __init__(self):
-        self.feature: list[int] = []
-        self.threshold: list[float] = []
-        self.left: list[int] = []
-        self.right: list[int] = []
-        self.value: list[float] = []
-
-    def add(self, value: float) -> int:
-        self.feature.append(-1)
-        self.threshold.append(0.0)
-        self.left.append(-1)
-        self.right.append(-1)
-        self.value.append(value)
-        return len(self.value) - 1
+class Forest:
+    """Trees stored as complete binary trees: node k has children 2k+1 and 2k+2.
 
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        feature = np.asarray(self.feature)
-        threshold = np.asarray(self.threshold)
-        left, right = np.asarray(self.left), np.asarray(self.right)
-        node = np.zeros(len(X), dtype=int)
-        while True:
-            inner = feature[node] >= 0
-            if not inner.any():
-                break
-            idx = np.nonzero(inner)[0]
-            go_left = X[idx, feature[node[idx]]] <= threshold[node[idx]]
-            node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
-        return np.asarray(self.value)[node]
-
-
-def _best_split(X, y, w, rows, candidates):
-    """Best Gini split of ``rows`` over ``candidates``: (gain, feature, threshold)."""
-    Xs = X[np.ix_(rows, candidates)]
-    order = np.argsort(Xs, axis=0, kind="stable")
-    vs = np.take_along_axis(Xs, order, axis=0)
-    ws = w[rows][order]
-    ps = (w[rows] * y[rows])[order]
-    nl, pl = np.cumsum(ws, axis=0)[:-1], np.cumsum(ps, axis=0)[:-1]
-    total, pos = ws.sum(axis=0), ps.sum(axis=0)
-    nr, pr = total - nl, pos - pl
-    valid = (vs[1:] > vs[:-1]) & (nl > 0) & (nr > 0)
-    if not valid.any():
-        return None
-    with np.errstate(divide="ignore", invalid="ignore"):
-        child = 2.0 * pl * (nl - pl) / nl + 2.0 * pr * (nr - pr) / nr
-    child = np.where(valid, child, np.inf)
-    i, j = np.unravel_index(np.argmin(child), child.shape)
-    parent = 2.0 * pos[j] * (total[j] - pos[j]) / total[j]
-    return parent - child[i, j], candidates[j], 0.5 * (vs[i, j] + vs[i + 1, j])
-
-
-def fit_tree(X, y, w, rng, max_depth: int, max_features: int, importances: np.ndarray) -> Tree:
-    tree = Tree()
-    rows0 = np.nonzero(w > 0)[0]
-    p = X.shape[1]
-
-    def grow(rows, depth):
-        wt = w[rows].sum()
-        share = float((w[rows] * y[rows]).sum() / wt)
-        node = tree.add(share)
-        if depth >= max_depth or share in (0.0, 1.0) or len(rows) < 2:
-            return node
-        found = None
-        order = rng.permutation(p)
-        for start in range(0, p, max_features):
-            found = _best_split(X, y, w, rows, order[start:start + max_features])
-            if found is not None:
-                break
-        if found is None:
-            return node
-        gain, feat, thr = found
-        importances[feat] += gain
-        go_left = X[rows, feat] <= thr
-        tree.feature[node], tree.threshold[node] = int(feat), float(thr)
-        tree.left[node] = grow(rows[go_left], depth + 1)
-        tree.right[node] = grow(rows[~go_left], depth + 1)
-        return node
+    ``feature[t, k]`` is -1 at a leaf; ``value[t, k]`` is the node's class-1
+    share of the (bootstrap-weighted) training rows.
+    """
+
+    def __init__(self, n_trees: int, max_depth: int):
+        size = 2 ** (max_depth + 1) - 1
+        self.max_depth = max_depth
+        self.feature = np.full((n_trees, size), -1, dtype=np.int64)
+        self.threshold = np.zeros((n_trees, size))
+        self.value = np.zeros((n_trees, size))
 
-    grow(rows0, 0)
-    return tree
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        """Mean over trees of the leaf class-1 share."""
+        n_trees = self.feature.shape[0]
+        node = np.zeros((n_trees, len(X)), dtype=np.int64)
+        trees = np.arange(n_trees)[:, None]
+        rows = np.arange(len(X))[None, :]
+        for _ in range(self.max_depth):
+            feat = self.feature[trees, node]
+            inner = feat >= 0
+            go_right = X[rows, np.where(inner, feat, 0)] > self.threshold[trees, node]
+            node = np.where(inner, 2 * node + 1 + go_right, node)
+        return self.value[trees, node].mean(axis=0)
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int = 5,
-               seed: int = 42) -> tuple[list[Tree], np.ndarray]:
-    """Trees and normalised impurity importances (sum 1, or all 0)."""
+               seed: int = 42, max_cells: int = 4_000_000) -> tuple[Forest, np.ndarray]:
+    """Random forest of Gini trees; returns the forest and normalised importances.
+
+    Trees are grown in blocks whose working arrays (trees x level nodes x
+    rows x candidate features) stay below ``max_cells`` elements.
+    """
+    X = np.asarray(X, dtype=float)
     n, p = X.shape
     rng = np.random.default_rng(seed)
+    per_tree = (2 ** max_depth) * max(n, 1) * max(1, int(np.sqrt(p)))
+    block = int(max(1, min(n_trees, max_cells // per_tree)))
+    forest = Forest(n_trees, max_depth)
+    raw = np.zeros((n_trees, p))
+    for start in range(0, n_trees, block):
+        stop = min(n_trees, start + block)
+        part, imp = _grow_block(X, y, stop - start, max_depth, rng)
+        forest.feature[start:stop], forest.threshold[start:stop], forest.value[start:stop] = \
+            part.feature, part.threshold, part.value
+        raw[start:stop] = imp
+    per = raw.sum(axis=1, keepdims=True)
+    normalised = np.where(per > 0, raw / np.where(per > 0, per, 1.0), 0.0)
+    total_imp = normalised.sum(axis=0)
+    if total_imp.sum() > 0:
+        total_imp = total_imp / total_imp.sum()
+    return forest, total_imp
+
+
+def _grow_block(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int,
+                rng: np.random.Generator) -> tuple[Forest, np.ndarray]:
+    """Grow ``n_trees`` trees together; returns them with raw per-tree impurity decreases.
+
+    All trees grow together, one depth level at a time: at each level the
+    candidate splits of every open node of every tree are evaluated in one
+    vectorised pass (sort rows by feature value within the node, running
+    class counts, weighted Gini of both children).
+    """
+    y = (np.asarray(y) > 0).astype(float)
+    n, p = X.shape
     max_features = max(1, int(np.sqrt(p)))
-    y = (y > 0).astype(float)
-    trees, total = [], np.zeros(p)
-    for _ in range(n_trees):
-        w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-        imp = np.zeros(p)
-        trees.append(fit_tree(X, y, w, rng, max_depth, max_features, imp))
-        if imp.sum() > 0:
-            total += imp / imp.sum()
-    if total.sum() > 0:
-        total /= total.sum()
-    return trees, total
-
-
-def predict_forest(trees: list[Tree], X: np.ndarray) -> np.ndarray:
-    return np.mean([t.predict(X) for t in trees], axis=0)
+    weights = np.zeros((n_trees, n))
+    draws = rng.integers(0, n, (n_trees, n))
+    np.add.at(weights, (np.repeat(np.arange(n_trees), n), draws.ravel()), 1.0)
+    forest = Forest(n_trees, max_depth)
+    importance = np.zeros((n_trees, p))
+    position = np.zeros((n_trees, n), dtype=np.int64)
+    for depth in range(max_depth + 1):
+        first = 2 ** depth - 1
+        level = np.arange(first, 2 * first + 1)
+        member = position[:, None, :] == level[None, :, None]           # tree, node, row
+        w_node = np.where(member, weights[:, None, :], 0.0)
+        total = w_node.sum(axis=2)
+        positive = (w_node * y).sum(axis=2)
+        forest.value[:, level] = np.where(total > 0, positive / np.maximum(total, 1e-300), 0.0)
+        if depth == max_depth:
+            break
+        distinct = (w_node > 0).sum(axis=2)
+        open_t, open_k = np.nonzero((total > 0) & (positive > 0) & (positive < total) & (distinct >= 2))
+        if len(open_t) == 0:
+            break
+        order = np.argsort(rng.random((len(open_t), p)), axis=1)
+        best_gain = np.full(len(open_t), -np.inf)
+        best_feat = np.full(len(open_t), -1)
+        best_thr = np.zeros(len(open_t))
+        for start in range(0, p, max_features):
+            todo = best_feat < 0
+            if not todo.any():
+                break
+            idx = np.nonzero(todo)[0]
+            feats = order[idx, start:start + max_features]                # node, feature
+            wn = w_node[open_t[idx], open_k[idx]]                         # node, row
+            vals = np.where(wn[:, None, :] > 0, X.T[feats], np.inf)        # node, feature, row
+            srt = np.argsort(vals, axis=2, kind="stable")
+            vs = np.take_along_axis(vals, srt, axis=2)
+            ws = np.take_along_axis(np.broadcast_to(wn[:, None, :], vals.shape), srt, axis=2)
+            ps = ws * y[srt]
+            nl, pl = np.cumsum(ws, axis=2)[..., :-1], np.cumsum(ps, axis=2)[..., :-1]
+            tot, pos = ws.sum(axis=2, keepdims=True), ps.sum(axis=2, keepdims=True)
+            nr, pr = tot - nl, pos - pl
+            valid = (vs[..., 1:] > vs[..., :-1]) & np.isfinite(vs[..., 1:]) & (nl > 0) & (nr > 0)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                child = 2.0 * pl * (nl - pl) / nl + 2.0 * pr * (nr - pr) / nr
+            child = np.where(valid, child, np.inf).reshape(len(idx), -1)
+            flat = np.argmin(child, axis=1)
+            found = np.isfinite(child[np.arange(len(idx)), flat])
+            j, i = np.divmod(flat, n - 1)
+            parent = (2.0 * pos * (tot - pos) / tot)[np.arange(len(idx)), j, 0]
+            gain = parent - child[np.arange(len(idx)), flat]
+            thr = 0.5 * (vs[np.arange(len(idx)), j, i] + vs[np.arange(len(idx)), j, i + 1])
+            hit = idx[found]
+            best_gain[hit], best_thr[hit] = gain[found], thr[found]
+            best_feat[hit] = feats[np.arange(len(idx)), j][found]
+        split = best_feat >= 0
+        t_s, k_s = open_t[split], level[open_k[split]]
+        f_s, thr_s = best_feat[split], best_thr[split]
+        forest.feature[t_s, k_s] = f_s
+        forest.threshold[t_s, k_s] = thr_s
+        np.add.at(importance, (t_s, f_s), best_gain[split])
+        moving = np.zeros((n_trees, forest.feature.shape[1]), dtype=bool)
+        moving[t_s, k_s] = True
+        rows_move = moving[np.arange(n_trees)[:, None], position]
+        feat_of = forest.feature[np.arange(n_trees)[:, None], position]
+        thr_of = forest.threshold[np.arange(n_trees)[:, None], position]
+        right = X[np.arange(n)[None, :], np.where(rows_move, feat_of, 0)] > thr_of
+        position = np.where(rows_move, 2 * position + 1 + right, position)
+    return forest, importance
+
+
+def predict_forest(forest: Forest, X: np.ndarray) -> np.ndarray:
+    return forest.predict(np.asarray(X, dtype=float))
