@@ -57,10 +57,11 @@ def merge_new_records(spark: SparkSession, new_reads: DataFrame, all_reads: Data
     only, from ``all_reads`` (old and new records of those samples).
     """
     old_state = load_state(spark, state_dir)
-    old = sinks_matrix(spark, f"{state_dir}/matrix", old_state, sheet_lines)
+    old = stored_matrix(spark, f"{state_dir}/matrix", old_state, sheet_lines)
     merged_dir = f"{out_dir}/state-{batch_id}"
-    merged = save_state(spark, old_state.merge(matrix.sample_aggregates(new_reads)), merged_dir)
-    new = sinks_matrix(spark, f"{merged_dir}/matrix", merged, sheet_lines)
+    batch = matrix.scan_aggregates(new_reads, f"{merged_dir}/batch_aggregates")
+    merged = save_state(spark, old_state.merge(batch), merged_dir)
+    new = stored_matrix(spark, f"{merged_dir}/matrix", merged, sheet_lines)
     changed = new_reads.select("sample_id").distinct()
     if not sinks.is_complete(spark, f"{merged_dir}/published"):
         publish_samples(spark, all_reads, f"{out_dir}/per_sample", changed).count()
@@ -68,7 +69,7 @@ def merge_new_records(spark: SparkSession, new_reads: DataFrame, all_reads: Data
     return compare_matrices(old, new)
 
 
-def sinks_matrix(spark: SparkSession, path: str, agg: matrix.SampleAggregates, sheet_lines: DataFrame) -> DataFrame:
+def stored_matrix(spark: SparkSession, path: str, agg: matrix.SampleAggregates, sheet_lines: DataFrame) -> DataFrame:
     """The long matrix of ``agg``, stored once at ``path``."""
     if not sinks.is_complete(spark, path):
         sinks.write_parquet(matrix.matrix_from_aggregates(agg, sheet_lines).long, path)
@@ -93,7 +94,8 @@ def matrix_upsert(spark: SparkSession, data_dir: str, cut_time: str | None = Non
     cut_col = F.lit(cut)
     old_reads, new_reads = reads.filter(F.col("landed_at") < cut_col), reads.filter(F.col("landed_at") >= cut_col)
     state_dir = f"{out_dir}/state-initial"
-    save_state(spark, matrix.sample_aggregates(old_reads), state_dir)
+    if not sinks.is_complete(spark, f"{state_dir}/regions"):
+        save_state(spark, matrix.scan_aggregates(old_reads, f"{state_dir}/scan"), state_dir)
     if not sinks.is_complete(spark, f"{out_dir}/per_sample/methylation"):
         publish_samples(spark, old_reads, f"{out_dir}/per_sample").count()
     batch_id = "".join(ch for ch in str(cut) if ch.isdigit())

@@ -226,3 +226,24 @@ def test_full_run_resumes_to_the_same_tables(spark):
     assert first["feature_selection_results"] == 11 and first["confusion_matrix"] == 4
     assert sorted(map(tuple, snapshot)) == sorted(map(tuple, spark.read.parquet(
         f"{out}/stages/feature_selection_results").collect()))
+
+
+def test_result_files_round_trip(spark):
+    from fraglens.sources.text_tables import read_result_files
+    lines = tables.result_lines(spark, data_dir("sf0.001")).collect()
+    root = tempfile.mkdtemp(prefix="results-")
+    by_file: dict[str, list] = {}
+    for r in lines:
+        by_file.setdefault(r["file_path"], []).append((r["line_no"], r["line"]))
+    for path, rows in by_file.items():
+        local = root + path
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "w") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    back = read_result_files(spark, root + "/data", "*.txt").withColumn(
+        "file_path", F.regexp_replace("file_path", "^file:(//)?" + root, ""))
+    assert_same_rows(rows_of_spark(legacy_motif_counts(back)), rows_of_spark(legacy_motif_counts(
+        tables.result_lines(spark, data_dir("sf0.001")))))
+    from fraglens.sources.legacy import legacy_position_bins
+    assert_same_rows(rows_of_spark(legacy_position_bins(back)), rows_of_spark(legacy_position_bins(
+        tables.result_lines(spark, data_dir("sf0.001")))))
