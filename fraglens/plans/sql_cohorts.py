@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the cohort comparison jobs, used as test oracles.
 
-The two t-test jobs have no entry here: DuckDB has no Student t
-distribution, so their p-values are checked against known table values in
-the tests instead.
+DuckDB has no Student t distribution; the t-test statements use the finite
+series for integer degrees of freedom (Abramowitz and Stegun 26.7.3 for odd
+df, 26.7.4 for even df), an independent route to the same p-values.
 """
 
 from __future__ import annotations
@@ -91,7 +91,49 @@ SELECT rank::INT AS rank, feature,
        als_mean, ctrl_mean, abs_diff
 FROM dm WHERE rank <= 10"""
 
+# Two-sample pooled-variance t-test from per-feature cohort statistics in ``tv``
+# (feature, n_ctrl, n_als, mean_ctrl, mean_als, var_ctrl, var_als).
+TTEST_TAIL = """
+tt AS (SELECT *, n_ctrl + n_als - 2 AS dof,
+              CASE WHEN n_ctrl >= 2 AND n_als >= 2
+                   THEN ((n_ctrl - 1) * var_ctrl + (n_als - 1) * var_als) / (n_ctrl + n_als - 2) END AS s2
+       FROM tv),
+tt2 AS (SELECT *, CASE WHEN s2 > 0 THEN (mean_ctrl - mean_als) / sqrt(s2 * (1.0 / n_ctrl + 1.0 / n_als)) END AS t
+        FROM tt),
+tt3 AS (SELECT *, atan(abs(t) / sqrt(dof)) AS th FROM tt2)
+SELECT feature, n_ctrl, n_als, mean_ctrl, mean_als, t, dof::INT AS df,
+       CASE WHEN t IS NULL THEN NULL
+            WHEN dof % 2 = 1 THEN 1 - (2 / pi()) * (th + sin(th) * coalesce(list_sum(list_transform(
+                range(0, (dof - 1) // 2),
+                lambda k: exp(2 * (k * ln(2) + lgamma(k + 1)) - lgamma(2 * k + 2)) * pow(cos(th), 2 * k + 1))), 0))
+            ELSE 1 - sin(th) * coalesce(list_sum(list_transform(
+                range(0, dof // 2),
+                lambda k: exp(lgamma(2 * k + 1) - 2 * (k * ln(2) + lgamma(k + 1))) * pow(cos(th), 2 * k))), 0)
+       END AS p
+FROM tt3"""
+
+COHORT_STATS = """
+tv AS (SELECT feature, count(*) FILTER (WHERE cohort = 'ctrl') AS n_ctrl, count(*) FILTER (WHERE cohort = 'als') AS n_als,
+              avg(value) FILTER (WHERE cohort = 'ctrl') AS mean_ctrl, avg(value) FILTER (WHERE cohort = 'als') AS mean_als,
+              var_samp(value) FILTER (WHERE cohort = 'ctrl') AS var_ctrl,
+              var_samp(value) FILTER (WHERE cohort = 'als') AS var_als
+       FROM tvals GROUP BY feature),"""
+
+REGION_TTEST = f"""WITH {READS},{POSITION_CTE},{SHEET_CTE},
+s AS (SELECT p.*, sh.disease_status AS cohort FROM pos p JOIN sheet sh ON sh.Run = p.sample_id
+      WHERE sh.disease_status IN ('als', 'ctrl') AND p.total_fragments > 0),
+tvals AS (SELECT 'region1_prop' AS feature, cohort, region1_count / total_fragments AS value FROM s
+          UNION ALL SELECT 'region2_prop', cohort, region2_count / total_fragments FROM s
+          UNION ALL SELECT 'region3_prop', cohort, region3_count / total_fragments FROM s),
+{COHORT_STATS}{TTEST_TAIL}"""
+
+COHORT_TTEST = f"""WITH {MATRIX_CTE},{COHORT_VALUES},
+tvals AS (SELECT feature, cohort, value FROM cv WHERE value IS NOT NULL AND feature IN {BOX_FEATURES}),
+{COHORT_STATS}{TTEST_TAIL}"""
+
 ORACLES = {
+    "region_ttest": REGION_TTEST,
+    "cohort_ttest": COHORT_TTEST,
     "cohort_bin_counts": COHORT_BIN_COUNTS,
     "cohort_bin_density": COHORT_BIN_DENSITY,
     "legacy_cohort_bin_counts": LEGACY_COHORT_BIN_COUNTS,
