@@ -20,7 +20,8 @@ from fraglens.operators.folds import stratified_folds
 from fraglens.plans.publish import publish_samples
 from fraglens.plans.selection import BEST_RECORD_SCHEMA, ModelInputs, _predictions, _set_table
 from fraglens.sources import sinks
-from fraglens.sources.reads import load_reads
+from fraglens.sources.bam import read_bam
+from fraglens.sources.reads import load_reads, with_sample_id
 from fraglens.sources.sheet import load_sheet_lines
 
 
@@ -53,10 +54,19 @@ class Stages:
 
 
 def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
-             replicates: int = 20, top_n: int = 20) -> DataFrame:
-    """Every published table of the study; returns (table_name, n_rows)."""
+             replicates: int = 20, top_n: int = 20, alignment_format: str = "parquet") -> DataFrame:
+    """Every published table of the study; returns (table_name, n_rows).
+
+    ``alignments`` is a landed record table (Parquet) or, with
+    ``alignment_format="bam"``, a folder of BAM files, which is first landed
+    as a Parquet stage so later stages never decode BAM again.
+    """
     stages = Stages(spark, out_dir)
-    reads = load_reads(spark, alignments)
+    if alignment_format == "bam":
+        landed = stages.table("landed_reads", lambda: read_bam(spark, alignments), publish=False)
+        reads = with_sample_id(landed)
+    else:
+        reads = load_reads(spark, alignments)
     sheet_lines = load_sheet_lines(spark, sheet)
 
     if not sinks.is_complete(spark, f"{stages.out}/per_sample/position_bins"):

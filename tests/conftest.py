@@ -13,8 +13,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from fraglens.session import build_session  # noqa: E402
-
 TABLES = ("aligned_reads", "sample_sheet", "bam_headers", "result_lines")
 
 
@@ -25,6 +23,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from fraglens.session import build_session
     session = build_session("local[4]", "fraglens-tests", 8)
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fraglens-test-ckpt-"))
     yield session
