@@ -48,6 +48,16 @@ def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return with_sample_id(reader.parquet(source_dir))
 
 
+COMPACT_EVERY = 20
+
+
+def _upsert(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], df: DataFrame, epoch: int) -> None:
+    """Write one batch's changed rows; fold the log into a snapshot every COMPACT_EVERY batches."""
+    changelog.write_epoch(df, table, epoch)
+    if epoch > 0 and epoch % COMPACT_EVERY == 0:
+        changelog.compact(spark, table, schema, keys, epoch)
+
+
 def _run(updates: DataFrame, sink, checkpoint_dir: str, name: str) -> None:
     query = (updates.writeStream.queryName(name).outputMode("update")
              .option("checkpointLocation", checkpoint_dir)
@@ -61,7 +71,8 @@ def streaming_motif_counts(spark: SparkSession, source_dir: str, out_dir: str, c
     table = f"{out_dir}/end_motif_counts"
     counts = (end_motifs(landed_stream(spark, source_dir, max_files_per_trigger))
               .groupBy("sample_id", "side", "motif").agg(F.count(F.lit(1)).alias("n")))
-    _run(counts, lambda df, epoch: changelog.write_epoch(df, table, epoch), checkpoint_dir, "motif_counts")
+    keys = ["sample_id", "side", "motif"]
+    _run(counts, lambda df, epoch: _upsert(spark, table, MOTIF_SCHEMA, keys, df, epoch), checkpoint_dir, "motif_counts")
     return changelog.current(spark, table, MOTIF_SCHEMA, ["sample_id", "side", "motif"])
 
 
@@ -72,7 +83,7 @@ def streaming_methylation(spark: SparkSession, source_dir: str, out_dir: str, ch
     names = list(CALL_LETTERS) + ["n_tags"]
     sums = (record_calls(landed_stream(spark, source_dir, max_files_per_trigger))
             .groupBy("sample_id").agg(*[F.sum(c).alias(c) for c in names]))
-    _run(sums, lambda df, epoch: changelog.write_epoch(summarize_calls(df), table, epoch),
+    _run(sums, lambda df, epoch: _upsert(spark, table, METH_SCHEMA, ["sample_id"], summarize_calls(df), epoch),
          checkpoint_dir, "methylation")
     return changelog.current(spark, table, METH_SCHEMA, ["sample_id"])
 
@@ -90,11 +101,11 @@ def streaming_insert_stats(spark: SparkSession, source_dir: str, out_dir: str, c
              .groupBy("sample_id", "insert_size").agg(F.count(F.lit(1)).alias("n")))
 
     def sink(df: DataFrame, epoch: int) -> None:
-        changelog.write_epoch(df, hist_table, epoch)
+        _upsert(spark, hist_table, HIST_SCHEMA, ["sample_id", "insert_size"], df, epoch)
         touched = df.select("sample_id").distinct()
         hist = changelog.current(df.sparkSession, hist_table, HIST_SCHEMA, ["sample_id", "insert_size"],
                                  upto_epoch=epoch).join(touched, "sample_id", "left_semi")
-        changelog.write_epoch(summarize_histogram(hist), stats_table, epoch)
+        _upsert(spark, stats_table, STATS_SCHEMA, ["sample_id"], summarize_histogram(hist), epoch)
 
     _run(cells, sink, checkpoint_dir, "insert_stats")
     return changelog.current(spark, stats_table, STATS_SCHEMA, ["sample_id"])
@@ -110,5 +121,6 @@ def streaming_landing_qc(spark: SparkSession, source_dir: str, out_dir: str, che
         F.count_if(is_proper()).alias("n_proper"),
         F.count_if(F.size(xm_values()) > 0).alias("n_with_calls"),
         F.count_if(is_fragment()).alias("n_fragments"))
-    _run(daily, lambda df, epoch: changelog.write_epoch(df, table, epoch), checkpoint_dir, "landing_qc")
+    _run(daily, lambda df, epoch: _upsert(spark, table, QC_SCHEMA, ["sample_id", "day"], df, epoch),
+         checkpoint_dir, "landing_qc")
     return changelog.current(spark, table, QC_SCHEMA, ["sample_id", "day"])

@@ -259,3 +259,22 @@ def test_cross_val_falls_back_to_distributed_fits_for_large_groups(spark):
     expected = {r["sample_id"]: r["fold"] for r in folds.collect()}
     assert sorted(r["sample_id"] for r in preds) == sorted(expected)
     assert all(r["fold"] == expected[r["sample_id"]] and r["prediction"] in (0, 1) for r in preds)
+
+
+def test_change_log_snapshots_do_not_change_reads(spark):
+    from pyspark.sql import types as T
+    from fraglens.streaming import changelog
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = tempfile.mkdtemp(prefix="log-") + "/t"
+    expected = {}
+    for epoch in range(5):
+        rows = [("a", epoch), (f"b{epoch}", epoch)]
+        changelog.write_epoch(spark.createDataFrame(rows, schema), table, epoch)
+        expected.update(dict(rows))
+        if epoch == 2:
+            before = sorted(map(tuple, changelog.current(spark, table, schema, ["k"]).collect()))
+            changelog.compact(spark, table, schema, ["k"], 2)
+            assert sorted(map(tuple, changelog.current(spark, table, schema, ["k"]).collect())) == before
+    assert dict(map(tuple, changelog.current(spark, table, schema, ["k"]).collect())) == expected
+    assert dict(map(tuple, changelog.current(spark, table, schema, ["k"], upto_epoch=1).collect())) == {
+        "a": 1, "b0": 0, "b1": 1}
