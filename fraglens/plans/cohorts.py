@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraglens.operators import cohort, matrix, positions
 from fraglens.operators.matrix import FeatureMatrix

@@ -15,7 +15,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.operators import cohort, evaluation, insert_sizes, matrix, methylation, models, motifs
+from fraglens.operators import cohort, evaluation, insert_sizes, matrix, methylation, models
 from fraglens.operators.folds import stratified_folds
 from fraglens.plans.publish import publish_samples
 from fraglens.plans.selection import BEST_RECORD_SCHEMA, ModelInputs, _predictions, _set_table

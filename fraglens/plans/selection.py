@@ -12,7 +12,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.functions.columns import label_of
 from fraglens.operators import evaluation, matrix, models
 from fraglens.operators.folds import stratified_folds as assign_folds
 from fraglens.plans.features import feature_matrix

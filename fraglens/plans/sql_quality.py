@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fraglens.plans.sql_features import READS, SAMPLE_ID, SHEET_CTE
+from fraglens.plans.sql_features import READS, SAMPLE_ID
 
 MOTIF_FILE = r"regexp_replace(regexp_extract(file_path, '[^/]*$'), '_end_motifs\.txt$', '')"
 TRIMMED_TOKENS = r"string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+')"

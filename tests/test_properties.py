@@ -6,7 +6,6 @@ import math
 import os
 import tempfile
 
-import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
