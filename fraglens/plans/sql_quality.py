@@ -115,7 +115,7 @@ s AS (SELECT sample_id, count(*) AS n_records FROM r GROUP BY sample_id),
 runs AS (SELECT DISTINCT Run FROM sample_sheet)
 SELECT sample_id, 'no_sheet_row' AS problem, n_records FROM s WHERE sample_id NOT IN (SELECT Run FROM runs)
 UNION ALL
-SELECT Run, 'no_alignments', 0 FROM runs WHERE Run NOT IN (SELECT sample_id FROM s)"""
+SELECT Run, 'no_alignments', 0::BIGINT FROM runs WHERE Run NOT IN (SELECT sample_id FROM s)"""
 
 PER_SAMPLE_PUBLISH = f"""WITH {READS}
 SELECT sample_id, 'insert_sizes' AS kind, count(*) AS n_rows FROM r WHERE flag & 2 = 2 AND tlen > 0 GROUP BY sample_id
@@ -123,7 +123,7 @@ UNION ALL
 SELECT sample_id, 'end_motifs', count(DISTINCT (CASE WHEN tlen > 0 THEN 'S' ELSE 'E' END) || substr(seq, 1, 4))
 FROM r WHERE flag & 2 = 2 AND tlen <> 0 AND length(seq) >= 4 GROUP BY sample_id
 UNION ALL
-SELECT DISTINCT sample_id, 'methylation', 1 FROM r
+SELECT DISTINCT sample_id, 'methylation', 1::BIGINT FROM r
 UNION ALL
 SELECT sample_id, 'position_bins', count(DISTINCT floor(pos / 1000000)) FROM r WHERE flag & 2 = 2 AND tlen > 0
 GROUP BY sample_id"""
