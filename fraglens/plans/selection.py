@@ -160,7 +160,12 @@ def best_set_classification(spark: SparkSession, data_dir: str, out_dir: str | N
         best_record = f"{out_dir}/best_features"
     record = sinks.read_json_record(spark, best_record, BEST_RECORD_SCHEMA).first()
     inputs = ModelInputs(spark, data_dir)
-    folds = assign_folds(inputs.samples(), 5, replicates, 42)
+    stored_folds = best_record.rstrip("/").rsplit("/", 1)[0] + "/folds"
+    if sinks.is_complete(spark, stored_folds):
+        # the split written by the selection run, so both stages score the same folds
+        folds = spark.read.parquet(stored_folds).filter(F.col("replicate") < replicates)
+    else:
+        folds = assign_folds(inputs.samples(), 5, replicates, 42)
     preds = _predictions(inputs, folds, [record["combination"]])
     metrics = evaluation.pooled_metrics(preds)
     table = persist_table(evaluation.replicate_summary(metrics, record["combination"], len(record["features"])),

@@ -95,3 +95,12 @@ def read_sam_text(spark: SparkSession, path: str) -> DataFrame:
     lines = (spark.read.text(path)
              .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path")))
     return parse_sam_lines(lines)
+
+
+def land_sam_lines(lines: DataFrame, out_path: str) -> DataFrame:
+    """Parse SAM text lines and write the typed read table partitioned by sample_id."""
+    typed = parse_sam_lines(lines)
+    (typed.sortWithinPartitions("sample_id").write.mode("overwrite")
+     .partitionBy("sample_id").parquet(out_path))
+    spark = lines.sparkSession
+    return spark.read.schema(typed.schema).parquet(out_path).select(*READ_COLUMNS)
