@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraglens.functions.columns import (
-    CALL_LETTERS, MOTIF_K, count_char, end_side, feature_family, is_fragment, is_proper, label_of,
+    CALL_LETTERS, MOTIF_K, bin_of, count_char, end_side, feature_family, is_fragment, is_proper, label_of,
     region_of, strict_cohort, xm_values,
 )
 from fraglens.operators import insert_sizes, methylation, motifs, positions
@@ -88,6 +88,7 @@ class SampleAggregates:
     calls: DataFrame     # sample_id, six call sums, n_tags (every sample of the reads)
     motifs: DataFrame    # sample_id, side, motif, n
     regions: DataFrame   # sample_id, region1_count..total_fragments (every sample of the reads)
+    bins: DataFrame      # sample_id, bin, n (fragment starts per 1 Mb bin)
 
     def merge(self, other: "SampleAggregates") -> "SampleAggregates":
         def add(a, b, keys):
@@ -98,10 +99,12 @@ class SampleAggregates:
             calls=add(self.calls, other.calls, ["sample_id"]),
             motifs=add(self.motifs, other.motifs, ["sample_id", "side", "motif"]),
             regions=add(self.regions, other.regions, ["sample_id"]),
+            bins=add(self.bins, other.bins, ["sample_id", "bin"]),
         )
 
     def tables(self) -> dict:
-        return {"lengths": self.lengths, "calls": self.calls, "motifs": self.motifs, "regions": self.regions}
+        return {"lengths": self.lengths, "calls": self.calls, "motifs": self.motifs, "regions": self.regions,
+                "bins": self.bins}
 
     def materialized(self, path: str) -> "SampleAggregates":
         """Each table written once under ``path`` and read back (lineage cut)."""
@@ -120,15 +123,16 @@ def sample_aggregates(reads: DataFrame) -> SampleAggregates:
         calls=methylation.sample_call_sums(reads),
         motifs=motifs.motif_counts(reads),
         regions=positions.position_summary(reads),
+        bins=positions.position_bins(reads),
     )
 
 
 def scan_aggregates(reads: DataFrame, path: str) -> SampleAggregates:
-    """All four aggregate tables from a single scan and a single shuffle.
+    """All aggregate tables from a single scan and a single shuffle.
 
-    Each record is keyed three ways with GROUPING SETS: by sample (call sums,
-    region counts), by (sample, fragment length) and by (sample, side,
-    motif). Spark expands each record into three rows inside the scan stage
+    Each record is keyed four ways with GROUPING SETS: by sample (call sums,
+    region counts), by (sample, fragment length), by (sample, side, motif)
+    and by (sample, 1 Mb bin). Spark expands each record into four rows inside the scan stage
     and combines them map-side before the shuffle, so the shuffle carries
     one row per group and task. The combined result is written once under
     ``path`` and split by grouping id.
@@ -146,11 +150,12 @@ def scan_aggregates(reads: DataFrame, path: str) -> SampleAggregates:
           for name, ch in CALL_LETTERS.items()],
         F.when(proper, F.size(xm_values())).otherwise(0).cast("bigint").alias("n_tags"),
         F.when(frag, region_of(F.col("pos"))).alias("region"),
+        F.when(frag, bin_of(F.col("pos"))).alias("bin"),
     )
     value_cols = list(CALL_LETTERS) + ["n_tags"]
     combined = keyed.groupingSets(
-        [["sample_id"], ["sample_id", "insert_size"], ["sample_id", "side", "motif"]],
-        "sample_id", "insert_size", "side", "motif",
+        [["sample_id"], ["sample_id", "insert_size"], ["sample_id", "side", "motif"], ["sample_id", "bin"]],
+        "sample_id", "insert_size", "side", "motif", "bin",
     ).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
@@ -160,8 +165,9 @@ def scan_aggregates(reads: DataFrame, path: str) -> SampleAggregates:
     )
     combined.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    # grouping ids: bit set = column not grouped (sample_id, insert_size, side, motif)
-    per_sample, per_length, per_motif = 7, 3, 4
+    # grouping ids: a bit is set for each column not grouped, in the order
+    # (sample_id, insert_size, side, motif, bin), first column highest
+    per_sample, per_length, per_motif, per_bin = 15, 7, 9, 14
     return SampleAggregates(
         lengths=stored.filter((F.col("gid") == per_length) & F.col("insert_size").isNotNull())
         .select("sample_id", "insert_size", "n"),
@@ -170,6 +176,7 @@ def scan_aggregates(reads: DataFrame, path: str) -> SampleAggregates:
         .select("sample_id", "side", "motif", "n"),
         regions=stored.filter(F.col("gid") == per_sample)
         .select("sample_id", "region1_count", "region2_count", "region3_count", "total_fragments"),
+        bins=stored.filter((F.col("gid") == per_bin) & F.col("bin").isNotNull()).select("sample_id", "bin", "n"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fraglens.operators import cohort, evaluation, insert_sizes, matrix, methylation, models
 from fraglens.operators.folds import stratified_folds
-from fraglens.plans.publish import publish_samples
+from fraglens.plans.publish import publish_from_aggregates
 from fraglens.plans.selection import BEST_RECORD_SCHEMA, ModelInputs, _predictions, _set_table
 from fraglens.sources import sinks
 from fraglens.sources.bam import read_bam
@@ -69,15 +69,21 @@ def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
         reads = load_reads(spark, alignments)
     sheet_lines = load_sheet_lines(spark, sheet)
 
-    if not sinks.is_complete(spark, f"{stages.out}/per_sample/position_bins"):
-        publish_samples(spark, reads, f"{stages.out}/per_sample").count()
+    scanned = {}
+
+    def aggregates():
+        if "agg" not in scanned:
+            scanned["agg"] = matrix.scan_aggregates(reads, f"{stages.out}/stages/_scan")
+        return scanned["agg"]
 
-    agg = matrix.sample_aggregates(reads)
-    lengths = stages.table("sample_lengths", lambda: agg.lengths, publish=False)
-    calls = stages.table("sample_calls", lambda: agg.calls, publish=False)
-    motif_counts = stages.table("sample_motifs", lambda: agg.motifs, publish=False)
-    regions = stages.table("sample_regions", lambda: agg.regions, publish=False)
-    stored = matrix.SampleAggregates(lengths, calls, motif_counts, regions)
+    lengths = stages.table("sample_lengths", lambda: aggregates().lengths, publish=False)
+    calls = stages.table("sample_calls", lambda: aggregates().calls, publish=False)
+    motif_counts = stages.table("sample_motifs", lambda: aggregates().motifs, publish=False)
+    regions = stages.table("sample_regions", lambda: aggregates().regions, publish=False)
+    bin_counts = stages.table("sample_bins", lambda: aggregates().bins, publish=False)
+    stored = matrix.SampleAggregates(lengths, calls, motif_counts, regions, bin_counts)
+    if not sinks.is_complete(spark, f"{stages.out}/per_sample/position_bins"):
+        publish_from_aggregates(spark, reads, stored, f"{stages.out}/per_sample").count()
 
     stages.table("insert_size_summary", lambda: insert_sizes.summarize_histogram(lengths), sep=" ")
     stages.table("methylation_summary", lambda: methylation.summarize_calls(calls), sep=" ")
@@ -121,9 +127,8 @@ def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
 
     stages.table("confusion_matrix", confusion)
 
-    bins = spark.read.schema("bin bigint, n bigint, sample_id string").parquet(f"{stages.out}/per_sample/position_bins")
     stages.table("cohort_bin_density",
-                 lambda: cohort.zero_filled_density(cohort.cohort_bin_counts(bins, sheet_lines)))
+                 lambda: cohort.zero_filled_density(cohort.cohort_bin_counts(bin_counts, sheet_lines)))
     stages.table("region_proportions", lambda: cohort.region_proportions(regions, sheet_lines))
     stages.table("region_ttest", lambda: cohort.region_ttest(regions, sheet_lines))
     stages.table("cohort_box_stats", lambda: cohort.cohort_box_stats(fm.long))

@@ -24,6 +24,25 @@ def per_sample_outputs(reads: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def publish_from_aggregates(spark: SparkSession, reads: DataFrame, agg, out_dir: str,
+                            samples: DataFrame | None = None) -> DataFrame:
+    """Like ``publish_samples``, taking motif, methylation and bin outputs from
+    stored per-sample aggregates; only insert sizes are read from the records."""
+    from fraglens.operators.methylation import summarize_calls
+    keep = samples.select("sample_id").distinct() if samples is not None else None
+
+    def only(df: DataFrame) -> DataFrame:
+        return df if keep is None else df.join(keep, "sample_id", "left_semi")
+
+    outputs = {
+        "insert_sizes": extract.insert_sizes(reads if keep is None else join_per_sample(reads, keep, "left_semi")),
+        "end_motifs": only(agg.motifs),
+        "methylation": summarize_calls(only(agg.calls)),
+        "position_bins": only(agg.bins),
+    }
+    return _publish(spark, outputs, out_dir, samples)
+
+
 def publish_samples(spark: SparkSession, reads: DataFrame, out_dir: str,
                     samples: DataFrame | None = None) -> DataFrame:
     """Write each kind under ``out_dir/<kind>/sample_id=<id>/``.
@@ -35,8 +54,13 @@ def publish_samples(spark: SparkSession, reads: DataFrame, out_dir: str,
     """
     if samples is not None:
         reads = join_per_sample(reads, samples.select("sample_id").distinct(), "left_semi")
+    return _publish(spark, per_sample_outputs(reads), out_dir, samples)
+
+
+def _publish(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str,
+             samples: DataFrame | None) -> DataFrame:
     manifest = None
-    for kind, df in per_sample_outputs(reads).items():
+    for kind, df in outputs.items():
         path = f"{out_dir.rstrip('/')}/{kind}"
         order = [F.col("side").desc(), F.col("n").desc(), F.col("motif").desc()] if kind == "end_motifs" else None
         sinks.write_per_sample(df, path, one_file_per_sample=kind != "insert_sizes", order_by=order)

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from fraglens.operators import matrix
 from fraglens.plans import tables
-from fraglens.plans.publish import publish_samples
+from fraglens.plans.publish import publish_from_aggregates
 from fraglens.session import fresh_subdir
 from fraglens.sources import sinks
 
-STATE_TABLES = ("lengths", "calls", "motifs", "regions")
+STATE_TABLES = ("lengths", "calls", "motifs", "regions", "bins")
 
 
 def save_state(spark: SparkSession, agg: matrix.SampleAggregates, path: str) -> matrix.SampleAggregates:
@@ -64,7 +64,7 @@ def merge_new_records(spark: SparkSession, new_reads: DataFrame, all_reads: Data
     new = stored_matrix(spark, f"{merged_dir}/matrix", merged, sheet_lines)
     changed = new_reads.select("sample_id").distinct()
     if not sinks.is_complete(spark, f"{merged_dir}/published"):
-        publish_samples(spark, all_reads, f"{out_dir}/per_sample", changed).count()
+        publish_from_aggregates(spark, all_reads, merged, f"{out_dir}/per_sample", changed).count()
         spark.createDataFrame([("done",)], "status string").write.mode("overwrite").parquet(f"{merged_dir}/published")
     return compare_matrices(old, new)
 
@@ -97,6 +97,6 @@ def matrix_upsert(spark: SparkSession, data_dir: str, cut_time: str | None = Non
     if not sinks.is_complete(spark, f"{state_dir}/regions"):
         save_state(spark, matrix.scan_aggregates(old_reads, f"{state_dir}/scan"), state_dir)
     if not sinks.is_complete(spark, f"{out_dir}/per_sample/methylation"):
-        publish_samples(spark, old_reads, f"{out_dir}/per_sample").count()
+        publish_from_aggregates(spark, old_reads, load_state(spark, state_dir), f"{out_dir}/per_sample").count()
     batch_id = "".join(ch for ch in str(cut) if ch.isdigit())
     return merge_new_records(spark, new_reads, reads, sheet, state_dir, out_dir, batch_id)
