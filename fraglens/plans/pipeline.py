@@ -22,7 +22,7 @@ from fraglens.plans.selection import BEST_RECORD_SCHEMA, ModelInputs, _predictio
 from fraglens.sources import sinks
 from fraglens.sources.bam import read_bam
 from fraglens.sources.reads import load_reads, with_sample_id
-from fraglens.sources.sheet import load_sheet_lines
+from fraglens.sources.sheet import load_sheet_csv, load_sheet_lines
 
 
 class Stages:
@@ -54,7 +54,8 @@ class Stages:
 
 
 def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
-             replicates: int = 20, top_n: int = 20, alignment_format: str = "parquet") -> DataFrame:
+             replicates: int = 20, top_n: int = 20, alignment_format: str = "parquet",
+             sheet_format: str = "parquet") -> DataFrame:
     """Every published table of the study; returns (table_name, n_rows).
 
     ``alignments`` is a landed record table (Parquet) or, with
@@ -67,7 +68,7 @@ def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
         reads = with_sample_id(landed)
     else:
         reads = load_reads(spark, alignments)
-    sheet_lines = load_sheet_lines(spark, sheet)
+    sheet_lines = load_sheet_csv(spark, sheet) if sheet_format == "csv" else load_sheet_lines(spark, sheet)
 
     scanned = {}
 
