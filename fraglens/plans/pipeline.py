@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fraglens.operators import cohort, evaluation, insert_sizes, matrix, methylation, models
 from fraglens.operators.folds import stratified_folds
 from fraglens.plans.publish import publish_from_aggregates
-from fraglens.plans.selection import BEST_RECORD_SCHEMA, ModelInputs, _predictions, _set_table
+from fraglens.plans.selection import BEST_RECORD_SCHEMA, ModelInputs, set_predictions, set_table
 from fraglens.sources import sinks
 from fraglens.sources.bam import read_bam
 from fraglens.sources.reads import load_reads, with_sample_id
@@ -99,8 +99,8 @@ def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
     members = matrix.feature_set_members(spark, fm.features)
 
     def selection():
-        preds = _predictions(inputs, folds)
-        return evaluation.selection_summary(evaluation.fold_f1_scores(preds), _set_table(inputs))
+        preds = set_predictions(inputs, folds)
+        return evaluation.selection_summary(evaluation.fold_f1_scores(preds), set_table(inputs))
 
     summary = stages.table("selection_summary", selection, publish=False)
     stages.table("feature_selection_results", lambda: summary.orderBy("ordinal").drop("ordinal"))
@@ -112,7 +112,7 @@ def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
     stages.counts["best_features"] = 1
 
     def classification():
-        preds = _predictions(inputs, folds.filter(F.col("replicate") < replicates), [record["combination"]])
+        preds = set_predictions(inputs, folds.filter(F.col("replicate") < replicates), [record["combination"]])
         return evaluation.replicate_summary(evaluation.pooled_metrics(preds), record["combination"],
                                             len(record["features"]))
 

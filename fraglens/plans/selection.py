@@ -101,8 +101,9 @@ def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None
     return imp
 
 
-def _predictions(inputs: ModelInputs, folds: DataFrame, names: list[str] | None = None,
-                 model_names: tuple[str, ...] = ("rf", "lr")) -> DataFrame:
+def set_predictions(inputs: ModelInputs, folds: DataFrame, names: list[str] | None = None,
+                    model_names: tuple[str, ...] = ("rf", "lr")) -> DataFrame:
+    """Out-of-fold predictions per named set (identical sets are fitted once)."""
     sets, mapping = inputs.distinct_sets(names)
     raw = models.cross_val_predict(inputs.design, folds, sets, model_names)
     return (raw.join(F.broadcast(mapping), "set_key")
@@ -113,7 +114,7 @@ def cross_val_predictions(spark: SparkSession, data_dir: str, replicates: int =
     """Out-of-fold predictions of both models for every set, replicate and sample."""
     inputs = ModelInputs(spark, data_dir)
     folds = persist_table(assign_folds(inputs.samples(), 5, replicates, 42), "folds")
-    return _predictions(inputs, folds)
+    return set_predictions(inputs, folds)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_table(preds)
 
 
-def _set_table(inputs: ModelInputs) -> DataFrame:
+def set_table(inputs: ModelInputs) -> DataFrame:
+    """(ordinal, combination, n_features) of the eleven feature sets."""
     rows = [(o, n, len(m)) for o, n, m in inputs.sets]
     return inputs.spark.createDataFrame(rows, "ordinal int, combination string, n_features int")
 
@@ -136,8 +138,8 @@ def feature_set_selection(spark: SparkSession, data_dir: str, out_dir: str | Non
     inputs = ModelInputs(spark, data_dir)
     out_dir = out_dir or fresh_subdir(spark, "selection")
     folds = _persist_folds(spark, inputs, out_dir, 5, replicates, 42)
-    preds = _predictions(inputs, folds)
-    summary = persist_table(evaluation.selection_summary(evaluation.fold_f1_scores(preds), _set_table(inputs)),
+    preds = set_predictions(inputs, folds)
+    summary = persist_table(evaluation.selection_summary(evaluation.fold_f1_scores(preds), set_table(inputs)),
                             "selection_summary")
     ordered = summary.orderBy("ordinal").drop("ordinal")
     sinks.write_table(ordered, f"{out_dir}/feature_selection_results")
@@ -166,7 +168,7 @@ def best_set_classification(spark: SparkSession, data_dir: str, out_dir: str | N
         folds = spark.read.parquet(stored_folds).filter(F.col("replicate") < replicates)
     else:
         folds = assign_folds(inputs.samples(), 5, replicates, 42)
-    preds = _predictions(inputs, folds, [record["combination"]])
+    preds = set_predictions(inputs, folds, [record["combination"]])
     metrics = evaluation.pooled_metrics(preds)
     table = persist_table(evaluation.replicate_summary(metrics, record["combination"], len(record["features"])),
                           "classification")
