@@ -139,16 +139,19 @@ def scan_aggregates(reads: DataFrame, path: str) -> SampleAggregates:
     """
     spark = reads.sparkSession
     proper, frag = is_proper(), is_fragment()
-    calls = F.array_join(xm_values(), "")
+    # the joined call string gets its own projection, so it is built once per record
+    staged = reads.select("sample_id", "flag", "tlen", "pos", "seq", xm_values().alias("_xm")).select(
+        "sample_id", "flag", "tlen", "pos", "seq", F.array_join("_xm", "").alias("_calls"), F.size("_xm").alias("_n"))
+    calls = F.col("_calls")
     side = F.when(proper & (F.col("tlen") != 0) & (F.length("seq") >= MOTIF_K), end_side())
-    keyed = reads.select(
+    keyed = staged.select(
         "sample_id",
         F.when(frag, F.col("tlen")).alias("insert_size"),
         side.alias("side"),
         F.when(side.isNotNull(), F.substring("seq", 1, MOTIF_K)).alias("motif"),
         *[F.when(proper, count_char(calls, ch)).otherwise(0).cast("bigint").alias(name)
           for name, ch in CALL_LETTERS.items()],
-        F.when(proper, F.size(xm_values())).otherwise(0).cast("bigint").alias("n_tags"),
+        F.when(proper, F.col("_n")).otherwise(0).cast("bigint").alias("n_tags"),
         F.when(frag, region_of(F.col("pos"))).alias("region"),
         F.when(frag, bin_of(F.col("pos"))).alias("bin"),
     )

@@ -17,13 +17,19 @@ SUMMARY_COLUMNS = ["sample_id", "cpg_meth_rate", "chg_meth_rate", "chh_meth_rate
 
 
 def record_calls(reads: DataFrame) -> DataFrame:
-    """Per record: call counts over all its XM tags (0 for non-proper records)."""
+    """Per record: call counts over all its XM tags (0 for non-proper records).
+
+    The joined call string is computed in its own projection first; Spark
+    keeps that projection separate rather than repeat the tag filtering
+    once per counted letter.
+    """
     proper = is_proper()
-    calls = F.array_join(xm_values(), "")
-    cols = [F.when(proper, count_char(calls, ch)).otherwise(0).cast("bigint").alias(name)
+    with_calls = reads.select("sample_id", "flag", xm_values().alias("_xm")).select(
+        "sample_id", "flag", F.array_join("_xm", "").alias("_calls"), F.size("_xm").alias("_n"))
+    cols = [F.when(proper, count_char(F.col("_calls"), ch)).otherwise(0).cast("bigint").alias(name)
             for name, ch in CALL_LETTERS.items()]
-    n_tags = F.when(proper, F.size(xm_values())).otherwise(0).cast("bigint").alias("n_tags")
-    return reads.select("sample_id", *cols, n_tags)
+    n_tags = F.when(proper, F.col("_n")).otherwise(0).cast("bigint").alias("n_tags")
+    return with_calls.select("sample_id", *cols, n_tags)
 
 
 def summarize_calls(calls: DataFrame) -> DataFrame:
