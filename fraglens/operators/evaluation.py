@@ -2,7 +2,7 @@
 
 Predictions are (combination, model, replicate, fold, sample_id, label,
 prediction) with class 1 (the case cohort) positive. Everything here is
-grouped counting, so it runs the same on stand-in or real predictions.
+grouped counting, so it runs the same on any table of predictions.
 """
 
 from __future__ import annotations
