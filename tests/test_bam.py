@@ -50,3 +50,25 @@ def test_round_trip_of_study_records(spark):
     expected = bam_ingest(landed.filter(representable)).drop("landed_at")
     assert decoded.rdd.getNumPartitions() == len(by_file)
     assert_same_rows(rows_of_spark(typed), rows_of_spark(expected))
+
+
+def test_full_run_from_bam_files(spark):
+    from fraglens.plans.pipeline import full_run
+    landed = tables.landed_reads(spark, data_dir("sf0.001"))
+    rows = landed.filter(F.col("seq").rlike("^([ACGTN=]+|\\*)$")
+                         & (F.col("qual").isNull() | (F.length("qual") == F.length("seq")))).collect()
+    root = tempfile.mkdtemp(prefix="bamrun-")
+    by_file: dict[str, list] = {}
+    for r in rows:
+        by_file.setdefault(os.path.basename(r["file_path"]), []).append(tuple(r[c] for c in FIELDS))
+    os.makedirs(f"{root}/bam")
+    for name, recs in by_file.items():
+        refs = sorted({r[2] for r in recs if r[2] != "*"} | {r[6] for r in recs if r[6] not in ("=", "*")})
+        write_bam(f"{root}/bam/{name}", recs, [(n, 46709983) for n in refs])
+    manifest = {r["table_name"]: r["n_rows"] for r in full_run(
+        spark, f"{root}/bam", tables.table_path(data_dir("sf0.001"), "sample_sheet"), f"{root}/out",
+        replicates=1, alignment_format="bam").collect()}
+    samples = {os.path.basename(p).replace(".bam", "").replace(".deduplicated.sorted_ds10mill_chr21", "")
+               for p in by_file}
+    assert manifest["methylation_summary"] == len(samples)
+    assert manifest["feature_selection_results"] == 11 and manifest["classification_results"] == 2
