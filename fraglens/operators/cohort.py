@@ -41,6 +41,7 @@ def cohort_bin_counts(bins: DataFrame, sheet_lines: DataFrame) -> DataFrame:
 
 def zero_filled_density(cohort_bins: DataFrame) -> DataFrame:
     """(cohort, bin, n, pct) for bins 0..B, B the largest bin of any cohort."""
+    # one row per cohort and contig bin (2 x about 47 for chromosome 21), so a global window is cheap
     top = cohort_bins.withColumn("B", F.max("bin").over(Window.partitionBy()))
     grid = (top.groupBy("cohort").agg(F.max("B").alias("B"))
             .select("cohort", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("B"))).alias("bin")))

@@ -125,6 +125,7 @@ def confusion_table(predictions: DataFrame) -> DataFrame:
     grid = counts.sparkSession.createDataFrame([(a, b) for a in (0, 1) for b in (0, 1)], "label int, prediction int")
     filled = grid.join(counts, ["label", "prediction"], "left").select(
         "label", "prediction", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    # the dense grid has four rows
     total = F.sum("n").over(Window.partitionBy())
     correct = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).over(Window.partitionBy())
     return filled.withColumn("accuracy", correct / total)
