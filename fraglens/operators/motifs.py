@@ -71,8 +71,7 @@ def motif_frequencies(counts: DataFrame, vocab: DataFrame, samples: DataFrame) -
     names = [r["feature"] for r in vocabulary_features(vocab).orderBy("ordinal").collect()]
     wide = wide_motif_matrix(freq, vocab, samples, names)
     if not names:
-        return wide.select("sample_id", F.lit(None).cast("string").alias("feature"),
-                           F.lit(None).cast("double").alias("value")).limit(0)
+        return counts.sparkSession.createDataFrame([], "sample_id string, feature string, value double")
     return wide.unpivot("sample_id", names, "feature", "value")
 
 
