@@ -36,12 +36,13 @@ def cumulative_counts(df: DataFrame, keys: list[str], value: str, rows_per_bucke
             .select(*keys, value, "cnt", (F.col("offset") + F.sum("cnt").over(inner)).alias("cum"), "n"))
 
 
-def interpolated_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def interpolated_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                           rows_per_bucket: int = 5_000_000) -> DataFrame:
     """Linearly interpolated quantiles: position (n-1)p on the sorted values.
 
     Returns keys, n and one column per entry of ``probs``.
     """
-    cum = cumulative_counts(df, keys, value)
+    cum = cumulative_counts(df, keys, value, rows_per_bucket)
     aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
         pos = (F.col("n") - 1) * F.lit(p)
