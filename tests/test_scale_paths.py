@@ -57,3 +57,44 @@ def test_downsample_cut_bucket_ranking(spark, bits):
     # the choice is the 13 smallest seeded hashes: independent of the bucket width
     reference = {r["qname"] for r in downsample_templates(reads, 13, 5, 16).collect() if r["sample_id"] == "A"}
     assert per["A"] == reference
+
+
+def test_approx_top_motifs_bounds_with_evictions(spark):
+    from fraglens.operators.motifs import approx_top_motifs
+    rng = np.random.default_rng(11)
+    alphabet = [a + b + c + "T" for a in "ACGT" for b in "ACGT" for c in "ACGT"]
+    weights = rng.pareto(1.2, len(alphabet)) + 0.05
+    picks = rng.choice(len(alphabet), size=3000, p=weights / weights.sum())
+    # made-up reads whose first four bases follow a skewed motif distribution
+    rows = [record(qname=f"q{i}", seq=alphabet[k] + "AAAA") for i, k in enumerate(picks)]
+    reads = reads_df(spark, rows).repartition(6)
+    eps = 0.05
+    got = approx_top_motifs(reads, top_n=10, epsilon=eps).collect()
+    totals = {m: int((picks == i).sum()) for i, m in enumerate(alphabet)}
+    n = len(picks)
+    exact = sorted(totals.values(), reverse=True)
+    tenth = exact[9]
+    assert len(got) == 10
+    for r in got:
+        t = totals[r["motif"]]
+        assert t <= r["est_total"] <= t + eps * n
+        assert t >= tenth - 2 * eps * n
+    listed = {r["motif"] for r in got}
+    assert all(m in listed for m, t in totals.items() if t >= tenth + 2 * eps * n)
+
+
+def test_sample_without_fragments_is_summarised_but_not_in_the_matrix(spark):
+    from fraglens.operators import matrix, methylation, positions
+    rows = [record(sample="S1", qname="a", tags=["XM:Z:Zz"]), record(sample="S1", qname="b", tlen=-150),
+            record(sample="S2", qname="c", flag=97, tags=["XM:Z:ZZ"])]
+    reads = reads_df(spark, rows)
+    sheet = spark.createDataFrame([("S1", "als", None, None, "x", 1), ("S2", "ctrl", None, None, "x", 2)],
+                                  "Run string, disease_status string, age int, sex string, collection_site string, "
+                                  "sheet_line bigint")
+    meth = {r["sample_id"]: r for r in methylation.methylation_summary(reads).collect()}
+    assert meth["S2"]["total_cpg"] == 0 and meth["S1"]["total_cpg"] == 2
+    pos = {r["sample_id"]: r["total_fragments"] for r in positions.position_summary(reads).collect()}
+    assert pos == {"S1": 1, "S2": 0}
+    fm = matrix.build_feature_matrix(reads, sheet)
+    assert {r["sample_id"] for r in fm.long.select("sample_id").distinct().collect()} == {"S1"}
+    assert fm.features[:8] == matrix.INSERT_FEATURES and fm.features[-4:] == matrix.POSITION_FEATURES
