@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,10 +49,6 @@ def read_json_record(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def to_json_text(row: dict) -> str:
-    return json.dumps(row, indent=2)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can write to."""
     jvm = spark.sparkContext._jvm
