@@ -25,6 +25,12 @@ from fraglens.sources.reads import load_reads, with_sample_id
 from fraglens.sources.sheet import load_sheet_csv, load_sheet_lines
 
 
+# Published tables whose row count does not grow with the number of samples.
+BOUNDED_TABLES = {"feature_selection_results", "classification_results", "feature_importances", "confusion_matrix",
+                  "cohort_bin_density", "region_proportions", "region_ttest", "cohort_box_stats", "cohort_ttest",
+                  "discriminative_motifs"}
+
+
 class Stages:
     """Runs named stages once; completed stages are read back instead."""
 
@@ -42,7 +48,7 @@ class Stages:
             sinks.write_parquet(df, stage)
             if publish:
                 stored = self.spark.read.parquet(stage)
-                sinks.write_table(stored, marker, sep=sep)
+                sinks.write_table(stored, marker, sep=sep, single_file=name in BOUNDED_TABLES)
         stored = self.spark.read.parquet(stage)
         if publish:
             self.counts[name] = stored.count()

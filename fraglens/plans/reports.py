@@ -17,7 +17,8 @@ def _write_all(spark: SparkSession, out_dir: str, outputs: dict[str, DataFrame])
     counts = []
     for name, df in outputs.items():
         path = f"{out_dir}/{name}"
-        sinks.write_table(df, path)
+        # every report table is bounded by features, cohorts and bins
+        sinks.write_table(df, path, single_file=True)
         counts.append((name, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 

@@ -97,7 +97,8 @@ def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None
     """Gini importances of one forest on all matrix features; written sorted."""
     inputs = ModelInputs(spark, data_dir)
     imp = models.forest_importances(inputs.design, inputs.features, seed)
-    sinks.write_table(imp.orderBy(F.col("importance").desc(), "feature"), _out(spark, out_dir, "feature_importances"))
+    sinks.write_table(imp.orderBy(F.col("importance").desc(), "feature"), _out(spark, out_dir, "feature_importances"),
+                      single_file=True)
     return imp
 
 
@@ -142,7 +143,7 @@ def feature_set_selection(spark: SparkSession, data_dir: str, out_dir: str | Non
     summary = persist_table(evaluation.selection_summary(evaluation.fold_f1_scores(preds), set_table(inputs)),
                             "selection_summary")
     ordered = summary.orderBy("ordinal").drop("ordinal")
-    sinks.write_table(ordered, f"{out_dir}/feature_selection_results")
+    sinks.write_table(ordered, f"{out_dir}/feature_selection_results", single_file=True)
     members = matrix.feature_set_members(spark, inputs.features)
     best = evaluation.best_combination(summary, members, replicates)
     sinks.write_json_record(spark, best, f"{out_dir}/best_features")
@@ -172,7 +173,7 @@ def best_set_classification(spark: SparkSession, data_dir: str, out_dir: str | N
     metrics = evaluation.pooled_metrics(preds)
     table = persist_table(evaluation.replicate_summary(metrics, record["combination"], len(record["features"])),
                           "classification")
-    sinks.write_table(table, f"{out_dir}/classification_results")
+    sinks.write_table(table, f"{out_dir}/classification_results", single_file=True)
     profile = matrix.dataset_profile(inputs.fm.long).first()
     report = {"samples": profile["n_samples"], "cases": profile["n_case"], "controls": profile["n_control"],
               "feature_set": record["combination"], "features": list(record["features"]),

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = True) -> None:
+def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = False) -> None:
     """A delimited text table with a header.
 
-    Summary tables are small (one row per sample or per feature set); they
-    are written as one file so that they read like the study's text tables.
+    Tables with a bounded number of rows (feature-set results, classifier
+    summaries, cohort statistics) can be written as one file with
+    ``single_file``; per-sample tables are written by as many tasks as hold
+    them, so no single task writes every sample.
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", header).option("sep", sep).csv(path)
