@@ -49,10 +49,12 @@ def strip_suffix(text: Column, suffix: str) -> Column:
 
 
 def has_bits(flag: Column, bits: int) -> Column:
+    """Whether the flag has every bit of ``bits``."""
     return (flag.bitwiseAND(F.lit(bits)) == F.lit(bits))
 
 
 def is_proper(flag: Column | None = None) -> Column:
+    """Flag bit 0x2: the record is part of a properly paired fragment."""
     return has_bits(F.col("flag") if flag is None else flag, PROPER_PAIR_BIT)
 
 
@@ -81,10 +83,12 @@ def region_of(pos: Column, contig_length: int = CHR21_LENGTH) -> Column:
 
 
 def bin_of(pos: Column, bin_size: int = BIN_SIZE) -> Column:
+    """1 Mb bin of a 1-based position: floor(pos / bin_size)."""
     return F.floor(pos / F.lit(bin_size)).cast("bigint")
 
 
 def end_side(tlen: Column | None = None) -> Column:
+    """START for TLEN > 0, END for TLEN < 0, null for 0."""
     tlen = F.col("tlen") if tlen is None else tlen
     return F.when(tlen > 0, F.lit("START")).when(tlen < 0, F.lit("END"))
 

@@ -95,6 +95,7 @@ def two_sample_ttest(values: DataFrame) -> DataFrame:
 
 
 def region_ttest(summary: DataFrame, sheet_lines: DataFrame) -> DataFrame:
+    """t-test of the per-sample regional shares, controls versus cases."""
     shares = region_shares(summary, sheet_lines)
     values = shares.select("cohort", F.posexplode(F.array(*REGION_PROPORTIONS)).alias("i", "value")) \
         .select(F.element_at(F.array(*[F.lit(c) for c in REGION_PROPORTIONS]), F.col("i") + 1).alias("feature"),
@@ -159,6 +160,7 @@ def cohort_box_stats(long: DataFrame, features: list[str] | None = None) -> Data
 
 
 def cohort_ttest(long: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """t-test of matrix features (default: box-plot features), controls versus cases."""
     return two_sample_ttest(_cohort_values(long, features or BOX_FEATURES))
 
 

@@ -20,6 +20,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 def join_per_sample(records: DataFrame, per_sample: DataFrame, how: str = "inner", on: str | list[str] = "sample_id",
                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join records to a per-sample table, broadcasting it when its checked size allows."""
     stored = persist_table(per_sample, "per_sample")
     side = F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
     return records.join(side, on, how)

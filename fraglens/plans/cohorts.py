@@ -16,11 +16,13 @@ def _bins_and_sheet(spark: SparkSession, data_dir: str):
 
 
 def cohort_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fragment-start bin counts pooled by cohort, for samples listed in the sheet."""
     bins, sheet = _bins_and_sheet(spark, data_dir)
     return cohort.cohort_bin_counts(bins, sheet)
 
 
 def cohort_bin_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled 1 Mb bin profile per cohort, as percent of the cohort's fragments."""
     bins, sheet = _bins_and_sheet(spark, data_dir)
     return cohort.zero_filled_density(cohort.cohort_bin_counts(bins, sheet))
 
@@ -32,35 +34,43 @@ def legacy_cohort_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean share of fragment starts per contig third, per cohort."""
     summary = positions.position_summary(tables.reads(spark, data_dir))
     return cohort.region_proportions(summary, tables.sheet_lines(spark, data_dir))
 
 
 def region_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Controls versus cases t-test of the per-sample regional shares."""
     summary = positions.position_summary(tables.reads(spark, data_dir))
     return cohort.region_ttest(summary, tables.sheet_lines(spark, data_dir))
 
 
 def cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and count of every matrix feature in each cohort."""
     return cohort.cohort_means(feature_matrix(spark, data_dir).long)
 
 
 def cohort_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-bucket histograms of every matrix feature over each cohort's own range."""
     return cohort.cohort_histograms(feature_matrix(spark, data_dir).long)
 
 
 def cohort_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics per cohort for the methylation rates and length mean, median, SD."""
     return cohort.cohort_box_stats(feature_matrix(spark, data_dir).long)
 
 
 def cohort_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Controls versus cases t-test of the methylation rates and length mean, median, SD."""
     return cohort.cohort_ttest(feature_matrix(spark, data_dir).long)
 
 
 def motif_order(spark: SparkSession, fm: FeatureMatrix) -> DataFrame:
+    """(ordinal, feature) of the matrix's motif columns."""
     return matrix.feature_order(spark, fm.motif_features)
 
 
 def discriminative_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten motif features with the largest difference of cohort means."""
     fm = feature_matrix(spark, data_dir)
     return cohort.discriminative_motifs(fm.long, motif_order(spark, fm))

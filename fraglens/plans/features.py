@@ -62,22 +62,27 @@ def insert_size_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fragment_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample and fragment length: count and share of the sample."""
     return insert_sizes.fragment_length_histogram(tables.reads(spark, data_dir))
 
 
 def approx_insert_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate per-sample length quartiles in one pass."""
     return insert_sizes.approx_insert_quantiles(tables.reads(spark, data_dir))
 
 
 def fragment_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, bins and contig third of every fragment."""
     return extract.fragment_coordinates(tables.reads(spark, data_dir))
 
 
 def methylation_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """XM call string of every properly paired record (null when absent)."""
     return extract.methylation_tags(tables.reads(spark, data_dir))
 
 
 def read_methylation_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Methylated and unmethylated call counts per XM call string."""
     return extract.methylation_calls(tables.reads(spark, data_dir))
 
 
@@ -98,22 +103,27 @@ def end_motif_counts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def ranked_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End motifs per sample and side with their frequency rank."""
     return motifs.ranked_motifs(motifs.motif_counts(tables.reads(spark, data_dir)))
 
 
 def motif_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-motif counts pooled over all samples, per side."""
     return motifs.motif_totals(motifs.motif_counts(tables.reads(spark, data_dir)))
 
 
 def distinct_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary size per side and the samples contributing to it."""
     return motifs.distinct_motifs(motifs.motif_counts(tables.reads(spark, data_dir)))
 
 
 def top_motifs(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    """The cohort's top_n end motifs per side."""
     return motifs.top_motifs(motifs.motif_totals(motifs.motif_counts(tables.reads(spark, data_dir))), top_n)
 
 
 def approx_top_motifs(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    """Approximate cohort-wide top motifs per side from bounded summaries."""
     return motifs.approx_top_motifs(tables.reads(spark, data_dir), top_n)
 
 
@@ -133,6 +143,7 @@ def motif_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def position_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse fragment-start counts per sample and 1 Mb bin."""
     return positions.position_bins(tables.reads(spark, data_dir))
 
 
@@ -147,18 +158,22 @@ def position_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def sample_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per Run from its latest sheet line, values as typed."""
     return latest_sheet(tables.sheet_lines(spark, data_dir))
 
 
 def sample_sheet_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs entered more than once and whether their status changed."""
     return sheet_conflicts(tables.sheet_lines(spark, data_dir))
 
 
 def sample_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, sheet presence, model label and cohort of every sequenced sample."""
     return matrix.sample_labels(tables.reads(spark, data_dir), tables.sheet_lines(spark, data_dir))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, top_n: int = 20) -> matrix.FeatureMatrix:
+    """The labelled feature matrix of a data folder (long form plus layout)."""
     return matrix.build_feature_matrix(tables.reads(spark, data_dir), tables.sheet_lines(spark, data_dir), top_n)
 
 
@@ -174,18 +189,22 @@ def fragment_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples, cases, controls and feature count of the matrix."""
     return matrix.dataset_profile(feature_matrix(spark, data_dir).long)
 
 
 def feature_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting family of every matrix feature."""
     fm = feature_matrix(spark, data_dir)
     return matrix.feature_families(matrix.feature_order(spark, fm.features))
 
 
 def feature_set_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered members of the eleven feature sets."""
     fm = feature_matrix(spark, data_dir)
     return matrix.feature_set_members(spark, fm.features)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of every matrix feature over all samples."""
     return matrix.standardize(feature_matrix(spark, data_dir).long)

@@ -81,6 +81,7 @@ def _persist_folds(spark, inputs: ModelInputs, out_dir, k, replicates, seed) ->
 
 
 def logistic_regression_fit(spark: SparkSession, data_dir: str, combination: str = DEFAULT_SET) -> DataFrame:
+    """Coefficients of the L2 logistic regression on one feature set, all samples."""
     inputs = ModelInputs(spark, data_dir)
     members = inputs.set_members(combination)
     return models.logistic_coefficients(inputs.subset(members), members)
@@ -88,6 +89,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str, combination: str
 
 def random_forest_fit(spark: SparkSession, data_dir: str, combination: str = DEFAULT_SET,
                       seed: int = 42) -> DataFrame:
+    """Class-1 probability and prediction of a forest fitted on all samples."""
     inputs = ModelInputs(spark, data_dir)
     return models.forest_scores(inputs.subset(inputs.set_members(combination)), seed)
 

@@ -14,10 +14,12 @@ from fraglens.sources.sheet import load_sheet_lines
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def landed_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed record table with its declared schema."""
     return load_landed_reads(spark, table_path(data_dir, "aligned_reads"))
 
 
@@ -27,14 +29,17 @@ def reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample-sheet line with its declared schema."""
     return load_sheet_lines(spark, table_path(data_dir, "sample_sheet"))
 
 
 def bam_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alignment-file header lines."""
     return spark.read.schema("file_path string, line_no int, line string").parquet(
         table_path(data_dir, "bam_headers"))
 
 
 def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of text result files from an earlier run."""
     return spark.read.schema("file_path string, line_no int, line string").parquet(
         table_path(data_dir, "result_lines"))

@@ -35,6 +35,7 @@ def save_state(spark: SparkSession, agg: matrix.SampleAggregates, path: str) ->
 
 
 def load_state(spark: SparkSession, path: str) -> matrix.SampleAggregates:
+    """The stored per-sample aggregates at ``path``."""
     return matrix.SampleAggregates(*[spark.read.parquet(f"{path}/{name}") for name in STATE_TABLES])
 
 

@@ -43,6 +43,7 @@ def load_landed_reads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_sample_id(records: DataFrame, path_col: str = "file_path") -> DataFrame:
+    """Add the sample id derived from the file path."""
     return records.withColumn("sample_id", sample_id_from_path(F.col(path_col)))
 
 

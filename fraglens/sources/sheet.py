@@ -19,6 +19,7 @@ SHEET_COLUMNS = [f.name for f in SHEET_SCHEMA.fields]
 
 
 def load_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Sample-sheet lines from Parquet with the declared schema."""
     return spark.read.schema(SHEET_SCHEMA).parquet(path)
 
 

@@ -18,6 +18,7 @@ def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = True, s
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with ``df`` as Parquet."""
     df.write.mode("overwrite").parquet(path)
 
 
@@ -48,6 +49,7 @@ def write_json_record(spark: SparkSession, record: DataFrame, path: str) -> None
 
 
 def read_json_record(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a stored JSON record with a declared schema."""
     return spark.read.schema(schema).json(path)
 
 

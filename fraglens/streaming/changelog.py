@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 
 def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
+    """Write one micro-batch's changed rows, replacing that batch's folder."""
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/epoch={int(epoch)}")
 
 
