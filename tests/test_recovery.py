@@ -59,3 +59,24 @@ def test_full_run_stopped_midway_resumes_to_the_same_tables(spark, monkeypatch):
         a = spark.read.parquet(f"{clean}/stages/{name}")
         b = spark.read.parquet(f"{stopped}/stages/{name}")
         assert_same_rows(rows_of_spark(b), rows_of_spark(a))
+
+
+def test_upsert_stopped_during_publish_resumes_without_double_counting(spark, monkeypatch):
+    from fraglens.plans import upsert
+    out = tempfile.mkdtemp(prefix="upsert-stop-")
+    real = upsert.publish_from_aggregates
+    calls = {"n": 0}
+
+    def stop_on_second(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated stop while publishing the merged samples")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(upsert, "publish_from_aggregates", stop_on_second)
+    with pytest.raises(RuntimeError):
+        upsert.matrix_upsert(spark, data_dir(SF), out_dir=out)
+    monkeypatch.setattr(upsert, "publish_from_aggregates", real)
+    merged = upsert.matrix_upsert(spark, data_dir(SF), out_dir=out).collect()
+    rebuild = rows_of_duck(duck(data_dir(SF)), sql_features.FRAGMENT_FEATURE_MATRIX)
+    assert_same_rows([(r[0], r[1], r[2], r[3]) for r in merged], rebuild)
