@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fraglens.functions.columns import (
     CALL_LETTERS, MOTIF_K, bin_of, count_char, end_side, feature_family, is_fragment, is_proper, label_of,
@@ -326,11 +325,3 @@ def standardize(long: DataFrame) -> DataFrame:
          .when(F.col("sd") == 0, F.lit(0.0))
          .otherwise((F.col("value") - F.col("mu")) / F.col("sd")))
     return long.join(F.broadcast(stats), "feature").select("sample_id", "feature", z.alias("z"))
-
-
-MATRIX_LONG_SCHEMA = T.StructType([
-    T.StructField("sample_id", T.StringType()),
-    T.StructField("feature", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("disease_status", T.StringType()),
-])
