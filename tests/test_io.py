@@ -35,3 +35,21 @@ def test_wide_matrix_round_trip_and_union(spark):
     first = back.filter(F.col("sample_id") < "CFD0000010")
     rest = back.filter(~(F.col("sample_id") < "CFD0000010"))
     assert_same_rows(rows_of_spark(union_summaries(first, rest)), rows_of_spark(back))
+
+
+def test_published_motif_files_are_in_section_order(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from fraglens.plans import features
+    out = tempfile.mkdtemp(prefix="motifs-")
+    features.end_motif_counts(spark, data_dir("sf0.001"), out).count()
+    folders = glob.glob(f"{out}/end_motifs/sample_id=*")
+    assert folders
+    for folder in folders:
+        files = [f for f in glob.glob(f"{folder}/*.parquet")]
+        assert len(files) == 1
+        rows = pq.read_table(files[0]).to_pylist()
+        keys = [(0 if r["side"] == "START" else 1, -r["n"]) for r in rows]
+        assert keys == sorted(keys)
