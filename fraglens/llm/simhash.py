@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations, islice, repeat
+from itertools import islice, repeat
 from math import ceil, log2
 
 import numpy as np
@@ -39,12 +39,13 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > total).view(">i8")[0])
 
 
-def trie_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i, j) of all pairs left[i], right[j] that differ in at most ``max_distance`` bits.
+def trie_links(left: np.ndarray, right: np.ndarray, max_distance: int, equal_bits: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (i, j) of pairs left[i], right[j] that differ in at most ``max_distance`` bits.
 
     Both arrays are sorted and distinct, so a trie node is a range of positions. Pairs of nodes descend
     together, one bit a step; a pair whose paths already differ in more bits than allowed is dropped,
-    and a pair with few fingerprints left below it is compared directly.
+    and a pair with few fingerprints left below it is compared directly. All pairs whose first
+    ``equal_bits`` bits agree are found; others need not be.
     """
     found = [(np.empty(0, np.int64),) * 2]
     whole = [np.array([x]) for x in (0, len(left), 0, len(right), 0)]
@@ -60,7 +61,8 @@ def trie_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> tuple[
         a, b = _middle(left, a0, a1, bit), _middle(right, b0, b1, bit)
         below = [np.concatenate(x) for x in zip(
             (a0, a, b0, b, differ), (a, a1, b, b1, differ), (a0, a, b, b1, differ + 1), (a, a1, b0, b, differ + 1))]
-        keep = (below[0] < below[1]) & (below[2] < below[3]) & (below[4] <= max_distance)
+        allowed = 0 if bit >= 64 - equal_bits else max_distance
+        keep = (below[0] < below[1]) & (below[2] < below[3]) & (below[4] <= allowed)
         below = [x[keep] for x in below]
         todo += [(bit - 1, [x[k:k + PAIRS_AT_ONCE] for x in below]) for k in range(0, len(below[0]), PAIRS_AT_ONCE)]
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -89,38 +91,35 @@ def _subtree_links(max_distance: int):
         first = np.flatnonzero(~rows["second"].to_numpy())
         second = np.flatnonzero(rows["second"].to_numpy())
         second = second if len(second) else first
-        i, j = trie_links(prints[first], prints[second], max_distance)
+        i, j = trie_links(prints[first], prints[second], max_distance, 64 // (max_distance + 1))
         root = local_roots(len(node), first[i], second[j])
         linked = np.flatnonzero(root != np.arange(len(node)))
         return pd.DataFrame({"a": node[linked], "b": node[root[linked]]})
     return links
 
 
-def linked_fingerprints(nodes: DataFrame, max_distance: int, subtree_rows: int = 1 << 15) -> DataFrame:
+def linked_fingerprints(nodes: DataFrame, max_distance: int, subtree_rows: int = 1 << 13) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints within ``max_distance`` bits.
 
-    ``nodes`` has one row per distinct fingerprint: ``node`` (long) and ``bits`` (long). The trie is cut
-    at a depth where subtrees hold about ``subtree_rows`` fingerprints. Each pair of subtrees whose
-    prefixes differ in few enough bits is one task; a subtree that is much larger is split into parts
-    that are paired the same way. A task returns links that span its groups, not every pair.
+    ``nodes`` has one row per distinct fingerprint: ``node`` (long) and ``bits`` (long). Of
+    ``max_distance`` + 1 equal stretches of bits, two linked fingerprints agree in one at least. So there is
+    a trie for each stretch, which starts with it and goes on around the fingerprint, and each pair is found
+    below a node that both share. Subtrees of about ``subtree_rows`` fingerprints are tasks. A much larger
+    one, as many near copies make, is dealt into parts, and each pair of parts is a task. A task returns
+    links that span its groups, not every pair.
     """
     ship_package(nodes.sparkSession)
-    depth = max(0, ceil(log2(max(1, nodes.count()) / subtree_rows)))
-    masks = [sum(1 << k for k in ks) for n in range(min(depth, max_distance) + 1) for ks in combinations(range(depth), n)]
-    prefix = F.shiftrightunsigned("bits", 64 - depth) if depth else F.lit(0).cast("long")
-    nodes = nodes.withColumn("prefix", prefix)
-    parts = nodes.groupBy("prefix").agg(F.ceil(F.count("*") / (2 * subtree_rows)).cast("int").alias("parts"))
-    blocks = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    other = blocks.select(F.col("prefix").alias("to_prefix"), F.col("part").alias("to_part"))
-    pairs = (blocks.withColumn("mask", F.explode(F.array(*(F.lit(m).cast("long") for m in masks))))
-             .withColumn("to_prefix", F.col("prefix").bitwiseXOR(F.col("mask"))).join(other, "to_prefix")
-             .where("struct(prefix, part) <= struct(to_prefix, to_part)")
-             .withColumn("task", F.struct("prefix", "part", "to_prefix", "to_part")))
-    sides = pairs.select("task", "prefix", "part", F.lit(False).alias("second")).unionByName(
-        pairs.where("struct(prefix, part) != struct(to_prefix, to_part)")
-        .select("task", F.col("to_prefix").alias("prefix"), F.col("to_part").alias("part"), F.lit(True).alias("second")))
-    dealt = nodes.join(parts, "prefix").withColumn("part", F.expr("cast(pmod(hash(node), parts) as int)"))
-    return (dealt.join(sides, ["prefix", "part"]).select("task", "node", "bits", "second")
+    stretch = 64 // (max_distance + 1)
+    depth = min(stretch, max(1, ceil(log2(max(1, nodes.count()) / subtree_rows))))
+    turned = [F.col("bits"), *(F.shiftleft("bits", k * stretch).bitwiseOR(F.shiftrightunsigned("bits", 64 - k * stretch))
+                               for k in range(1, max_distance + 1))]
+    placed = nodes.select("node", F.posexplode(F.array(*turned)).alias("trie", "bits")).withColumn(
+        "prefix", F.shiftrightunsigned("bits", 64 - depth))
+    parts = placed.groupBy("trie", "prefix").agg(F.ceil(F.count("*") / (4 * subtree_rows)).cast("int").alias("parts"))
+    dealt = (placed.join(parts, ["trie", "prefix"]).withColumn("part", F.expr("cast(pmod(hash(node), parts) as int)"))
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))))
+    task = F.struct("trie", "prefix", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return (dealt.select(task.alias("task"), "node", "bits", (F.col("part") > F.col("other")).alias("second"))
             .groupBy("task").applyInPandas(_subtree_links(max_distance), "a long, b long"))
 
 
