@@ -136,7 +136,8 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = [Counter(terms_of(t)) for t in batch["text"]]
         hashes = [[crc32(w.encode()) for w in c] or [0] for c in counts]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "low": [min(h) for h in hashes], "high": [max(h) for h in hashes],
+        again = [[h * 2654435761 % (1 << 32) for h in row] for row in hashes]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "one": [[min(h), max(h)] for h in hashes], "two": [[min(h), max(h)] for h in again],
                             "terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
 
 
@@ -144,14 +145,15 @@ def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_
                  most_terms: int = MOST_TERMS) -> ExampleIndex:
     """Index of at most ``most_examples`` labelled documents over the terms that tell the labels apart.
 
-    Documents that share the lowest or the highest hash of their words, as near copies do, count as one. A term must occur
+    Documents that share the lowest and highest hash of their words, as most near copies do for one of two
+    hashes, count as one. A term must occur
     in several examples and depend on the label by the chi-square statistic. Without labels or without such
     terms every text gets the overall rate.
     """
     ship_package(docs.sparkSession)
     rows = labelled_sample(docs, labels, label, most_examples, "text").mapInPandas(
-        _count_terms, "doc_id long, label int, low long, high long, terms array<string>, counts array<int>")
-    for key in ("low", "high"):
+        _count_terms, "doc_id long, label int, one array<long>, two array<long>, terms array<string>, counts array<int>")
+    for key in ("one", "two"):
         rows = rows.groupBy(key).agg(F.min(F.struct("doc_id", *rows.drop("doc_id", key).columns)).alias("row")).select(key, "row.*")
     rows = persist_table(rows, "examples")
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
