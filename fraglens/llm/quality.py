@@ -18,6 +18,7 @@ WORD_SLOTS = 1 << 14
 LEVELS = 16
 FACTORS = 8
 EPOCHS = 8
+LEAST_STEPS = 400
 ROWS_AT_ONCE = 128
 
 KINDS = np.full(256, 5)
@@ -71,7 +72,8 @@ class FactorisationMachine:
 
     def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.1,
             decay: float = 1e-4, seed: int = 0) -> FactorisationMachine:
-        """Minimise the log loss by AdaGrad over shuffled batches."""
+        """Minimise the log loss by AdaGrad over shuffled batches, in more passes if the rows are few."""
+        epochs = max(epochs, LEAST_STEPS * ROWS_AT_ONCE // max(1, len(rows)))
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         self.bias = float(np.log(share / (1 - share)))
         size, width = self.factors.shape
