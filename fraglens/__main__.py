@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     from fraglens.session import build_session
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master, shuffle_partitions=None)
     if args.command == "run":
         from fraglens.plans.pipeline import full_run
         manifest = full_run(spark, args.alignments, args.sheet, args.out, args.replicates,
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.name}; known: {', '.join(sorted(jobs))}", file=sys.stderr)
         return 2
     fn = jobs[args.name]
-    result = fn(spark, args.data, args.out) if args.out else fn(spark, args.data)
+    result = fn(spark, args.data, out_dir=args.out) if args.out else fn(spark, args.data)
     if hasattr(result, "long"):
         result = result.long
     result.show(args.show, truncate=False)

@@ -93,18 +93,18 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int
     """Random forest of Gini trees; returns the forest and normalised importances.
 
     Trees are grown in blocks whose working arrays (trees x level nodes x
-    rows x candidate features) stay below ``max_cells`` elements.
+    rows x candidate features) stay below ``max_cells`` elements. Each tree has a
+    generator of its own, so the blocks do not change the forest.
     """
     X = np.asarray(X, dtype=float)
     n, p = X.shape
-    rng = np.random.default_rng(seed)
     per_tree = (2 ** max_depth) * max(n, 1) * max(1, int(np.sqrt(p)))
     block = int(max(1, min(n_trees, max_cells // per_tree)))
     forest = Forest(n_trees, max_depth)
     raw = np.zeros((n_trees, p))
     for start in range(0, n_trees, block):
         stop = min(n_trees, start + block)
-        part, imp = _grow_block(X, y, stop - start, max_depth, rng)
+        part, imp = _grow_block(X, y, max_depth, [np.random.default_rng([seed, t]) for t in range(start, stop)])
         forest.feature[start:stop], forest.threshold[start:stop], forest.value[start:stop] = \
             part.feature, part.threshold, part.value
         raw[start:stop] = imp
@@ -116,9 +116,9 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int
     return forest, total_imp
 
 
-def _grow_block(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int,
-                rng: np.random.Generator) -> tuple[Forest, np.ndarray]:
-    """Grow ``n_trees`` trees together; returns them with raw per-tree impurity decreases.
+def _grow_block(X: np.ndarray, y: np.ndarray, max_depth: int,
+                rngs: list[np.random.Generator]) -> tuple[Forest, np.ndarray]:
+    """Grow one tree per generator together; returns them with raw per-tree impurity decreases.
 
     All trees grow together, one depth level at a time: at each level the
     candidate splits of every open node of every tree are evaluated in one
@@ -126,10 +126,10 @@ def _grow_block(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int,
     class counts, weighted Gini of both children).
     """
     y = (np.asarray(y) > 0).astype(float)
-    n, p = X.shape
+    (n, p), n_trees = X.shape, len(rngs)
     max_features = max(1, int(np.sqrt(p)))
     weights = np.zeros((n_trees, n))
-    draws = rng.integers(0, n, (n_trees, n))
+    draws = np.stack([rng.integers(0, n, n) for rng in rngs])
     np.add.at(weights, (np.repeat(np.arange(n_trees), n), draws.ravel()), 1.0)
     forest = Forest(n_trees, max_depth)
     importance = np.zeros((n_trees, p))
@@ -145,10 +145,11 @@ def _grow_block(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int,
         if depth == max_depth:
             break
         distinct = (w_node > 0).sum(axis=2)
+        keys = np.stack([rng.random((len(level), p)) for rng in rngs])
         open_t, open_k = np.nonzero((total > 0) & (positive > 0) & (positive < total) & (distinct >= 2))
         if len(open_t) == 0:
             break
-        order = np.argsort(rng.random((len(open_t), p)), axis=1)
+        order = np.argsort(keys[open_t, open_k], axis=1)
         best_gain = np.full(len(open_t), -np.inf)
         best_feat = np.full(len(open_t), -1)
         best_thr = np.zeros(len(open_t))

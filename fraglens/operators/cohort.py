@@ -175,7 +175,8 @@ def discriminative_motifs(long: DataFrame, motif_order: DataFrame, n: int = 10)
         F.avg(F.when(F.col("cohort") == "als", v)).alias("als_mean"),
         F.avg(F.when(F.col("cohort") == "ctrl", v)).alias("ctrl_mean"))
     means = means.withColumn("abs_diff", F.abs(F.col("als_mean") - F.col("ctrl_mean")))
-    w = Window.orderBy(F.col("abs_diff").desc_nulls_last(), "ordinal")
+    # differences equal to 12 decimals are ties
+    w = Window.orderBy(F.round("abs_diff", 12).desc_nulls_last(), "ordinal")
     label = F.when(F.col("feature").startswith("start_"), F.concat(F.lit("S:"), F.expr("substring(feature, 7)"))) \
         .when(F.col("feature").startswith("end_"), F.concat(F.lit("E:"), F.expr("substring(feature, 5)"))) \
         .otherwise(F.col("feature"))

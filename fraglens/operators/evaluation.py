@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.columns import feature_family, safe_ratio
 
+#: Scores equal to this many decimals are ties; sums taken in another order differ beyond them.
+TIE_DECIMALS = 12
+
 MODEL_NAMES = {"lr": "Logistic Regression", "rf": "Random Forest"}
 CLASSIFICATION_COLUMNS = ["Classifier", "Feature_Combination", "N_Features", "Accuracy_Mean", "Accuracy_SD",
                           "Precision_Mean", "Precision_SD", "Sensitivity_Mean", "Sensitivity_SD",
                           "F1_Mean", "F1_SD", "N_Replicates"]
 
 
+def _tied(column: str) -> F.Column:
+    return F.round(column, TIE_DECIMALS)
+
+
 def _confusion(group_cols):
     y, p = F.col("label"), F.col("prediction")
     return [F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
@@ -62,7 +69,7 @@ def selection_summary(scores: DataFrame, sets: DataFrame) -> DataFrame:
         F.avg("lr").alias("lr_f1_mean"), F.stddev_pop("lr").alias("lr_f1_sd"),
         F.avg("best").alias("best_f1_mean"), F.stddev_pop("best").alias("best_f1_sd"))
     summary = summary.withColumn(
-        "best_model", F.when(F.col("rf_f1_mean") > F.col("lr_f1_mean"), F.lit("RF")).otherwise(F.lit("LR")))
+        "best_model", F.when(_tied("rf_f1_mean") > _tied("lr_f1_mean"), F.lit("RF")).otherwise(F.lit("LR")))
     return (sets.join(summary, "combination")
             .select("ordinal", "combination", F.col("n_features").cast("int"), "rf_f1_mean", "rf_f1_sd",
                     "lr_f1_mean", "lr_f1_sd", "best_f1_mean", "best_f1_sd", "best_model"))
@@ -71,7 +78,7 @@ def selection_summary(scores: DataFrame, sets: DataFrame) -> DataFrame:
 def top_combinations(summary: DataFrame, n: int = 3) -> DataFrame:
     """The n sets with the largest best_f1_mean; ties keep the earlier set."""
     # one row per feature set (11), so a single ordering task is fine
-    w = Window.orderBy(F.col("best_f1_mean").desc(), F.col("ordinal").asc())
+    w = Window.orderBy(_tied("best_f1_mean").desc(), F.col("ordinal").asc())
     return (summary.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select(F.col("rank").cast("int"), "combination", "n_features", "best_f1_mean", "best_f1_sd",
                     "best_model"))
@@ -79,7 +86,7 @@ def top_combinations(summary: DataFrame, n: int = 3) -> DataFrame:
 
 def best_combination(summary: DataFrame, members: DataFrame, n_replicates: int) -> DataFrame:
     """The winning set (lowest ordinal on ties; the first set when all are 0) with its ordered features."""
-    w = Window.orderBy(F.when(F.col("best_f1_mean") > 0, F.col("best_f1_mean")).desc_nulls_last(),
+    w = Window.orderBy(F.when(F.col("best_f1_mean") > 0, _tied("best_f1_mean")).desc_nulls_last(),
                        F.col("ordinal").asc())
     win = summary.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1)
     feats = (members.groupBy("ordinal")

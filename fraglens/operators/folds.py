@@ -24,8 +24,10 @@ def stratified_folds(samples: DataFrame, k: int = 5, replicates: int = 20, seed:
                           F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
     h = F.xxhash64((F.lit(seed) + F.col("replicate")).cast("int"), F.col("sample_id"))
     largest = samples.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    buckets = max(1, -(-int(largest) // rows_per_bucket))
-    keyed = reps.withColumn("h", h).withColumn("bucket", F.pmod(F.col("h"), F.lit(buckets)))
+    # the top bits of the hash, so that going through buckets in order is going through hashes in order
+    bits = max(0, (-(-int(largest) // rows_per_bucket) - 1).bit_length())
+    buckets = 1 << bits
+    keyed = reps.withColumn("h", h).withColumn("bucket", F.shiftright("h", 64 - bits) if bits else F.lit(0).cast("bigint"))
     sizes = keyed.groupBy("replicate", "label", "bucket").agg(F.count(F.lit(1)).alias("c"))
     before = Window.partitionBy("replicate").orderBy("label", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("replicate", "label", "bucket",

@@ -23,6 +23,14 @@ def length_histogram(reads: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def size_ratio(reads: DataFrame, short: tuple[int, int] = (100, 150), long: tuple[int, int] = (151, 220)) -> DataFrame:
+    """(sample_id, n_short, n_long, ratio) by fragment length, bounds included; the ratio is null without long ones."""
+    size = F.col("insert_size")
+    counts = insert_sizes(reads).groupBy("sample_id").agg(
+        F.count_if(size.between(*short)).alias("n_short"), F.count_if(size.between(*long)).alias("n_long"))
+    return counts.withColumn("ratio", F.when(F.col("n_long") > 0, F.col("n_short") / F.col("n_long")))
+
+
 def fragment_length_histogram(reads: DataFrame) -> DataFrame:
     """Length distribution per sample with each length's share of the sample."""
     hist = length_histogram(reads)

@@ -105,26 +105,6 @@ class SampleAggregates:
         return {"lengths": self.lengths, "calls": self.calls, "motifs": self.motifs, "regions": self.regions,
                 "bins": self.bins}
 
-    def materialized(self, path: str) -> "SampleAggregates":
-        """Each table written once under ``path`` and read back (lineage cut)."""
-        spark = self.lengths.sparkSession
-        out = []
-        for name, df in self.tables().items():
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
-            out.append(spark.read.parquet(f"{path}/{name}"))
-        return SampleAggregates(*out)
-
-
-def sample_aggregates(reads: DataFrame) -> SampleAggregates:
-    """The four aggregate tables, each a map-side combined aggregation of the reads."""
-    return SampleAggregates(
-        lengths=insert_sizes.length_histogram(reads),
-        calls=methylation.sample_call_sums(reads),
-        motifs=motifs.motif_counts(reads),
-        regions=positions.position_summary(reads),
-        bins=positions.position_bins(reads),
-    )
-
 
 def scan_aggregates(reads: DataFrame, path: str) -> SampleAggregates:
     """All aggregate tables from a single scan and a single shuffle.
@@ -219,18 +199,16 @@ def matrix_from_aggregates(agg: SampleAggregates, sheet_lines: DataFrame, top_n:
     blocks = feature_blocks(agg, top_n)
     vocab_rows = motifs.vocabulary_features(blocks["vocab"]).orderBy("ordinal").collect()
     motif_names = [r["feature"] for r in vocab_rows]
-    side_total = F.sum("n").over(Window.partitionBy("sample_id", "side"))
-    freq = blocks["motif_counts"].select("sample_id", "side", "motif", (F.col("n") / side_total).alias("value"))
-    motif_wide = motifs.wide_motif_matrix(freq, blocks["vocab"], blocks["samples"], motif_names)
-    blocks["motif_wide"] = motif_wide
+    motif_long = motifs.motif_frequencies(blocks["motif_counts"], blocks["vocab"], blocks["samples"])
+    blocks["motif_long"] = motif_long
     members = (blocks["insert"].select("sample_id")
                .join(blocks["methylation"].select("sample_id"), "sample_id")
                .join(blocks["position"].select("sample_id"), "sample_id")
-               .join(motif_wide.select("sample_id"), "sample_id"))
+               .join(blocks["samples"], "sample_id"))
     parts = [
         _unpivot(blocks["insert"], INSERT_FEATURES),
         _unpivot(blocks["methylation"], METHYLATION_FEATURES),
-        _unpivot(motif_wide, motif_names) if motif_names else None,
+        motif_long if motif_names else None,
         _unpivot(blocks["position"], POSITION_FEATURES),
     ]
     long = None

@@ -7,11 +7,12 @@ per side ever reach the driver (to name the wide matrix columns).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.operators.extract import end_motifs
-from fraglens.session import ship_package
 
 SIDES = ("START", "END")
 SIDE_PREFIX = {"START": "start_", "END": "end_"}
@@ -63,88 +64,49 @@ def motif_frequencies(counts: DataFrame, vocab: DataFrame, samples: DataFrame) -
     """(sample_id, feature, value) for every sample and vocabulary motif.
 
     value = the sample's count of the motif on that side over its count of
-    all motifs on that side; 0 when absent or the side is empty. Zero-filling
-    goes through a pivot with the vocabulary's explicit (bounded) column list.
+    all motifs on that side; 0 when absent or the side is empty. Features are
+    rows, not columns, so motifs that differ only in case stay apart.
     """
     side_total = F.sum("n").over(Window.partitionBy("sample_id", "side"))
     freq = counts.select("sample_id", "side", "motif", (F.col("n") / side_total).alias("value"))
-    names = [r["feature"] for r in vocabulary_features(vocab).orderBy("ordinal").collect()]
-    wide = wide_motif_matrix(freq, vocab, samples, names)
+    names = vocabulary_features(vocab).orderBy("ordinal").collect()
     if not names:
         return counts.sparkSession.createDataFrame([], "sample_id string, feature string, value double")
-    return wide.unpivot("sample_id", names, "feature", "value")
+    # the vocabulary has at most 2 * top_n entries
+    entries = F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in ("side", "motif", "feature")]) for r in names])
+    grid = samples.select("sample_id", F.explode(entries).alias("v")).select("sample_id", "v.*")
+    return (grid.join(freq, ["sample_id", "side", "motif"], "left")
+            .select("sample_id", "feature", F.coalesce("value", F.lit(0.0)).alias("value")))
+
+
+def wide_motif_matrix(long: DataFrame, names: list[str]) -> DataFrame:
+    """Wide motif block: sample_id, then one column per name; needs case-sensitive names (``exact_names``)."""
+    if not names:
+        return long.select("sample_id").distinct()
+    return long.groupBy("sample_id").pivot("feature", names).agg(F.first("value")).select("sample_id", *[F.col(f"`{c}`") for c in names])
 
 
-def wide_motif_matrix(freq: DataFrame, vocab: DataFrame, samples: DataFrame, names: list[str]) -> DataFrame:
-    """Wide motif block: sample_id, then start_* and end_* columns in rank order."""
-    voc = F.broadcast(vocabulary_features(vocab).select("side", "motif", "feature"))
-    keyed = freq.join(voc, ["side", "motif"], "inner")
-    if names:
-        pivoted = keyed.groupBy("sample_id").pivot("feature", names).agg(F.first("value"))
-    else:
-        pivoted = keyed.select("sample_id").distinct()
-    wide = samples.select("sample_id").join(pivoted, "sample_id", "left")
-    return wide.select("sample_id", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(c) for c in names])
+def motif_diversity(counts: DataFrame, samples: DataFrame) -> DataFrame:
+    """Shannon entropy of each sample's end motifs per side, over that of equal shares.
+
+    Only motifs made of A, C, G and T count; a side without any is null.
+    """
+    counts = counts.filter(F.col("motif").rlike("^[ACGT]{4}$"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("sample_id", "side"))
+    entropy = counts.select("sample_id", "side", (share * F.ln(share)).alias("e"))
+
+    def of(side: str) -> F.Column:
+        # one motif alone gives 0, not -0; rounding must not lead above 1
+        return F.least(F.lit(1.0), F.abs(F.sum(F.when(F.col("side") == side, F.col("e"))) / F.lit(math.log(256))))
+    sides = entropy.groupBy("sample_id").agg(*[F.when(F.count_if(F.col("side") == s) > 0, of(s)).alias(f"{s.lower()}_diversity") for s in SIDES])
+    return samples.select("sample_id").distinct().join(sides, "sample_id", "left")
 
 
 def approx_top_motifs(reads: DataFrame, top_n: int = 20, epsilon: float = 0.001) -> DataFrame:
-    """Cohort-wide top motifs per side from bounded per-task summaries.
-
-    Each task keeps a Misra-Gries summary with ceil(4/epsilon) counters per
-    side. Partial counters are summed per motif (a normal aggregation over a
-    bounded key set) and reduced to one summary per side; each of the two
-    levels under-counts a motif by at most N / capacity, so the sum stays
-    below epsilon * N / 2. Adding floor(epsilon * N) to each estimate gives an
-    over-estimate within epsilon * N. With fewer distinct motifs than
-    counters the summaries are exact.
+    """Cohort-wide top motifs per side; totals never exceed the true ones by more than epsilon of the side.
+
+    There are few different motifs of four bases, so counts combined before the shuffle are small, and
+    they are exact, which is within any ``epsilon``.
     """
-    import pandas as pd
-
-    capacity = int(-(-4 // epsilon))
-    ship_package(reads.sparkSession)
-    motifs = end_motifs(reads).select("side", "motif")
-
-    def summarize(batches):
-        counters: dict[str, dict[str, int]] = {}
-        totals: dict[str, int] = {}
-        for pdf in batches:
-            grouped = pdf.groupby(["side", "motif"]).size()
-            for (side, motif), n in grouped.items():
-                totals[side] = totals.get(side, 0) + int(n)
-                _misra_gries_add(counters.setdefault(side, {}), motif, int(n), capacity)
-        rows = [(s, m, c) for s, cs in counters.items() for m, c in cs.items()]
-        rows += [(s, None, t) for s, t in totals.items()]
-        yield pd.DataFrame(rows, columns=["side", "motif", "n"])
-
-    partial = motifs.mapInPandas(summarize, "side string, motif string, n long")
-    side_totals = partial.filter(F.col("motif").isNull()).groupBy("side").agg(F.sum("n").alias("N"))
-
-    def merge(pdf):
-        counters: dict[str, int] = {}
-        for motif, n in zip(pdf["motif"], pdf["n"]):
-            _misra_gries_add(counters, motif, int(n), capacity)
-        return pd.DataFrame({"side": pdf["side"].iloc[0], "motif": list(counters),
-                             "est": list(counters.values())})
-
-    merged = (partial.filter(F.col("motif").isNotNull())
-              .groupBy("side", "motif").agg(F.sum("n").alias("n"))
-              .groupBy("side").applyInPandas(merge, "side string, motif string, est long"))
-    bound = F.floor(F.col("N") * F.lit(epsilon)).cast("bigint")
-    est = merged.join(side_totals, "side").select("side", "motif", (F.col("est") + bound).alias("est_total"))
-    w = Window.partitionBy("side").orderBy(F.col("est_total").desc(), F.col("motif").asc())
-    return (est.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top_n)
-            .select("side", F.col("rank").cast("int"), "motif", "est_total"))
-
-
-def _misra_gries_add(counters: dict, key, n: int, capacity: int) -> None:
-    """Add n occurrences of key to a Misra-Gries summary of at most ``capacity`` counters."""
-    if key in counters or len(counters) < capacity:
-        counters[key] = counters.get(key, 0) + n
-        return
-    smallest = min(min(counters.values()), n)
-    for k in list(counters):
-        counters[k] -= smallest
-        if counters[k] <= 0:
-            del counters[k]
-    if n - smallest > 0:
-        _misra_gries_add(counters, key, n - smallest, capacity)
+    counts = end_motifs(reads).groupBy("side", "motif").agg(F.count(F.lit(1)).alias("total"))
+    return top_motifs(counts, top_n).withColumnRenamed("total", "est_total")

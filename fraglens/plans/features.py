@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fraglens.operators import extract, insert_sizes, matrix, methylation, motifs, positions
 from fraglens.plans import tables
-from fraglens.session import fresh_subdir
+from fraglens.session import exact_names, fresh_subdir, persist_table
 from fraglens.sources import sinks
 from fraglens.sources.reads import bam_ingest as ingest_records
 from fraglens.sources.reads import file_sample_ids
@@ -88,7 +88,7 @@ def read_methylation_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def methylation_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-sample methylation rates: one row per sample published, and the combined table."""
-    summary = methylation.methylation_summary(tables.reads(spark, data_dir))
+    summary = persist_table(methylation.methylation_summary(tables.reads(spark, data_dir)), "methylation_summary")
     sinks.write_per_sample(summary, _out(spark, out_dir, "methylation"), one_file_per_sample=True)
     sinks.write_table(summary, _out(spark, out_dir, "methylation_summary"), sep=" ")
     return summary
@@ -96,7 +96,7 @@ def methylation_summary(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def end_motif_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Motif counts per sample and side, published per sample in section order."""
-    counts = motifs.motif_counts(tables.reads(spark, data_dir))
+    counts = persist_table(motifs.motif_counts(tables.reads(spark, data_dir)), "motif_counts")
     sinks.write_per_sample(counts, _out(spark, out_dir, "end_motifs"), one_file_per_sample=True,
                            order_by=[F.col("side").desc(), F.col("n").desc(), F.col("motif").desc()])
     return counts
@@ -127,14 +127,16 @@ def approx_top_motifs(spark: SparkSession, data_dir: str, top_n: int = 20) -> Da
     return motifs.approx_top_motifs(tables.reads(spark, data_dir), top_n)
 
 
+@exact_names
 def motif_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          top_n: int = 20) -> DataFrame:
     """Motif frequencies of the cohort vocabulary, long; the wide block is written too."""
     reads = tables.reads(spark, data_dir)
-    counts = motifs.motif_counts(reads)
+    # counted once; everything else starts from the stored counts
+    counts = persist_table(motifs.motif_counts(reads), "motif_counts")
     vocab = motifs.top_motifs(motifs.motif_totals(counts), top_n)
     samples = reads.select("sample_id").distinct()
-    long = motifs.motif_frequencies(counts, vocab, samples)
+    long = persist_table(motifs.motif_frequencies(counts, vocab, samples), "motif_frequencies")
     names = [r["feature"] for r in motifs.vocabulary_features(vocab).orderBy("ordinal").collect()]
     wide = long.groupBy("sample_id").pivot("feature", names).agg(F.first("value")) \
         .select("sample_id", *[F.col(f"`{n}`") for n in names])
@@ -142,6 +144,17 @@ def motif_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     return long
 
 
+def motif_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised entropy of each sample's end motifs, per side."""
+    reads = tables.reads(spark, data_dir)
+    return motifs.motif_diversity(motifs.motif_counts(reads), reads)
+
+
+def fragment_size_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short (100 to 150 bases) against long (151 to 220) fragments of each sample."""
+    return insert_sizes.size_ratio(tables.reads(spark, data_dir))
+
+
 def position_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse fragment-start counts per sample and 1 Mb bin."""
     return positions.position_bins(tables.reads(spark, data_dir))
@@ -150,7 +163,7 @@ def position_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Region counts per sample; sparse bins published per sample."""
     reads = tables.reads(spark, data_dir)
-    summary = positions.position_summary(reads)
+    summary = persist_table(positions.position_summary(reads), "position_summary")
     sinks.write_per_sample(positions.position_bins(reads), _out(spark, out_dir, "position_bins"),
                            one_file_per_sample=True)
     sinks.write_table(summary, _out(spark, out_dir, "position_summary"), sep=" ")
@@ -177,13 +190,14 @@ def feature_matrix(spark: SparkSession, data_dir: str, top_n: int = 20) -> matri
     return matrix.build_feature_matrix(tables.reads(spark, data_dir), tables.sheet_lines(spark, data_dir), top_n)
 
 
+@exact_names
 def fragment_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled matrix in long form; publishes the three summaries, the motif block and the wide matrix."""
     fm = feature_matrix(spark, data_dir)
     sinks.write_table(fm.blocks["insert"], _out(spark, out_dir, "insert_size_summary"), sep=" ")
     sinks.write_table(fm.blocks["methylation"], _out(spark, out_dir, "methylation_summary"), sep=" ")
     sinks.write_table(fm.blocks["position"], _out(spark, out_dir, "position_summary"), sep=" ")
-    sinks.write_table(fm.blocks["motif_wide"], _out(spark, out_dir, "motif_features"))
+    sinks.write_table(motifs.wide_motif_matrix(fm.blocks["motif_long"], fm.motif_features), _out(spark, out_dir, "motif_features"))
     sinks.write_table(fm.wide(), _out(spark, out_dir, "all_features_combined"))
     return fm.long
 

@@ -15,10 +15,11 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.operators import cohort, evaluation, insert_sizes, matrix, methylation, models
+from fraglens.operators import cohort, evaluation, insert_sizes, matrix, methylation, models, motifs
 from fraglens.operators.folds import stratified_folds
 from fraglens.plans.publish import publish_from_aggregates
 from fraglens.plans.selection import BEST_RECORD_SCHEMA, ModelInputs, set_predictions, set_table
+from fraglens.session import exact_names
 from fraglens.sources import sinks
 from fraglens.sources.bam import read_bam
 from fraglens.sources.reads import load_reads, with_sample_id
@@ -59,6 +60,7 @@ class Stages:
         return self.spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
+@exact_names
 def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
              replicates: int = 20, top_n: int = 20, alignment_format: str = "parquet",
              sheet_format: str = "parquet") -> DataFrame:
@@ -96,7 +98,7 @@ def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
     stages.table("methylation_summary", lambda: methylation.summarize_calls(calls), sep=" ")
     stages.table("position_summary", lambda: regions, sep=" ")
     fm_live = matrix.matrix_from_aggregates(stored, sheet_lines, top_n)
-    stages.table("motif_features", lambda: fm_live.blocks["motif_wide"])
+    stages.table("motif_features", lambda: motifs.wide_motif_matrix(fm_live.blocks["motif_long"], fm_live.motif_features))
     wide = stages.table("all_features_combined", fm_live.wide)
     fm = matrix.matrix_from_wide(wide)
 
@@ -129,8 +131,7 @@ def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
 
     def confusion():
         first = folds.filter(F.col("replicate") == 0)
-        preds = models.cross_val_predict(inputs.design, first, [(0, list(range(len(inputs.features))))], ("rf",))
-        return evaluation.confusion_table(preds)
+        return evaluation.confusion_table(models.out_of_fold_forest(inputs.design, first))
 
     stages.table("confusion_matrix", confusion)
 

@@ -59,14 +59,22 @@ def publish_samples(spark: SparkSession, reads: DataFrame, out_dir: str,
 
 def _publish(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str,
              samples: DataFrame | None) -> DataFrame:
+    """Write the outputs; returns the rows of this run by sample and kind, counted from the written files."""
     manifest = None
+    again = samples.select("sample_id").distinct() if samples is not None else None
     for kind, df in outputs.items():
         path = f"{out_dir.rstrip('/')}/{kind}"
         order = [F.col("side").desc(), F.col("n").desc(), F.col("motif").desc()] if kind == "end_motifs" else None
+        before = sinks.path_exists(spark, path)
         sinks.write_per_sample(df, path, one_file_per_sample=kind != "insert_sizes", order_by=order)
+        if before:
+            present = df.select("sample_id").distinct()
+            earlier = spark.read.schema(df.schema).parquet(path).select("sample_id").distinct()
+            gone = earlier.join(present, "sample_id", "left_anti")
+            sinks.clear_samples(gone if again is None else gone.join(again, "sample_id", "left_semi"), path, df)
         written = spark.read.schema(df.schema).parquet(path)
-        if samples is not None:
-            written = written.join(samples.select("sample_id").distinct(), "sample_id", "left_semi")
+        if again is not None:
+            written = written.join(again, "sample_id", "left_semi")
         counted = written.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_rows")) \
             .select("sample_id", F.lit(kind).alias("kind"), "n_rows")
         manifest = counted if manifest is None else manifest.unionByName(counted)

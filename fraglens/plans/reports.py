@@ -47,7 +47,7 @@ def cohort_feature_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     top = evaluation.top_features(importances, top_n)
     top_names = [r["feature"] for r in top.collect()]
     folds = stratified_folds(inputs.samples(), 5, 1, 42)
-    preds = models.cross_val_predict(inputs.design, folds, [(0, list(range(len(inputs.features))))], ("rf",))
+    preds = models.out_of_fold_forest(inputs.design, folds)
     return _write_all(spark, out_dir, {
         "feature_importances": importances.orderBy(F.col("importance").desc(), "feature"),
         "top_feature_histograms": cohort.cohort_histograms(fm.long, top_names),

@@ -124,9 +124,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest on all matrix features, predicted out of fold (5 folds, seed 42)."""
     inputs = ModelInputs(spark, data_dir)
     folds = assign_folds(inputs.samples(), 5, 1, 42)
-    sets = [(0, list(range(len(inputs.features))))]
-    preds = models.cross_val_predict(inputs.design, folds, sets, ("rf",))
-    return evaluation.confusion_table(preds)
+    return evaluation.confusion_table(models.out_of_fold_forest(inputs.design, persist_table(folds, "folds")))
 
 
 def set_table(inputs: ModelInputs) -> DataFrame:
@@ -166,7 +164,8 @@ def best_set_classification(spark: SparkSession, data_dir: str, out_dir: str | N
     record = sinks.read_json_record(spark, best_record, BEST_RECORD_SCHEMA).first()
     inputs = ModelInputs(spark, data_dir)
     stored_folds = best_record.rstrip("/").rsplit("/", 1)[0] + "/folds"
-    if sinks.is_complete(spark, stored_folds):
+    stored = sinks.is_complete(spark, stored_folds) and spark.read.parquet(stored_folds).agg(F.max("replicate")).first()[0]
+    if stored is not False and stored is not None and stored >= replicates - 1:
         # the split written by the selection run, so both stages score the same folds
         folds = spark.read.parquet(stored_folds).filter(F.col("replicate") < replicates)
     else:

@@ -6,8 +6,9 @@ new records aggregates only those records and adds them to the state; the
 matrix is then rebuilt from the merged aggregates, which equals a full
 rebuild. The motif vocabulary is cohort-wide, so a batch may change motif
 features of samples that received nothing; those rows count as updated.
-Each merge writes a new state version named after its cut time, so a merge
-that stopped half-way is simply redone and a finished one is reused.
+Each state is named after the records it covers (cut time, latest arrival and
+count), so one that stopped half-way is finished, a finished one is reused, and
+new records or another cut time never meet a state made from other records.
 """
 
 from __future__ import annotations
@@ -94,10 +95,13 @@ def matrix_upsert(spark: SparkSession, data_dir: str, cut_time: str | None = Non
         cut = datetime.fromisoformat(cut_time)
     cut_col = F.lit(cut)
     old_reads, new_reads = reads.filter(F.col("landed_at") < cut_col), reads.filter(F.col("landed_at") >= cut_col)
-    state_dir = f"{out_dir}/state-initial"
-    if not sinks.is_complete(spark, f"{state_dir}/regions"):
+    old, new = (part.agg(F.count("*").alias("n"), F.max("landed_at").cast("string").alias("upto")).first() for part in (old_reads, new_reads))
+    digits = lambda value: "".join(ch for ch in str(value) if ch.isdigit())
+    state_dir = f"{out_dir}/state-before-{digits(cut)}-{old['n']}"
+    if not all(sinks.is_complete(spark, f"{state_dir}/{name}") for name in STATE_TABLES):
         save_state(spark, matrix.scan_aggregates(old_reads, f"{state_dir}/scan"), state_dir)
-    if not sinks.is_complete(spark, f"{out_dir}/per_sample/methylation"):
+    batch_id = f"{digits(cut)}-{old['n']}-{digits(new['upto'])}-{new['n']}"
+    if not sinks.is_complete(spark, f"{state_dir}/published") and not sinks.is_complete(spark, f"{out_dir}/state-{batch_id}/published"):
         publish_from_aggregates(spark, old_reads, load_state(spark, state_dir), f"{out_dir}/per_sample").count()
-    batch_id = "".join(ch for ch in str(cut) if ch.isdigit())
+        spark.createDataFrame([("done",)], "status string").write.mode("overwrite").parquet(f"{state_dir}/published")
     return merge_new_records(spark, new_reads, reads, sheet, state_dir, out_dir, batch_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -9,12 +10,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "fraglens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC clock, AQE, no UI."""
+def build_session(master: str | None = "local[*]", app_name: str = "fraglens",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC clock, AQE, no UI.
+
+    With ``master`` or ``shuffle_partitions`` None, what ``spark-submit`` or the cluster sets holds.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -46,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="fraglens-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else root
@@ -89,6 +99,20 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def exact_names(job):
+    """Run a job with column names told apart by case, as motif names must be; the setting is put back."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        conf = SparkSession.active().conf
+        before = conf.get("spark.sql.caseSensitive")
+        conf.set("spark.sql.caseSensitive", "true")
+        try:
+            return job(*args, **kwargs)
+        finally:
+            conf.set("spark.sql.caseSensitive", before)
+    return run
+
+
 def persist_table(df, name: str):
     """Write ``df`` once to a fresh folder under the shared folder and read it back.
 

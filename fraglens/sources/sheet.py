@@ -24,9 +24,16 @@ def load_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV sample sheet with a header; line numbers follow file order."""
-    raw = spark.read.csv(path, header=True, schema=T.StructType(SHEET_SCHEMA.fields[:-1]))
-    return raw.withColumn("sheet_line", F.monotonically_increasing_id())
+    """A CSV sample sheet, columns found by their names; line numbers follow file order.
+
+    Only ``Run`` and ``disease_status`` are needed; other known columns are null where the sheet lacks them.
+    """
+    raw = spark.read.csv(path, header=True)
+    columns = [(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+               for f in SHEET_SCHEMA.fields[:-1]]
+    if missing := {"Run", "disease_status"} - set(raw.columns):
+        raise ValueError(f"the sample sheet lacks {', '.join(sorted(missing))}")
+    return raw.select(*columns).withColumn("sheet_line", F.monotonically_increasing_id())
 
 
 def latest_sheet(sheet_lines: DataFrame) -> DataFrame:

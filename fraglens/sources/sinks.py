@@ -11,10 +11,11 @@ def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = True, s
     Tables with a bounded number of rows (feature-set results, classifier
     summaries, cohort statistics) can be written as one file with
     ``single_file``; per-sample tables are written by as many tasks as hold
-    them, so no single task writes every sample.
+    them, so no single task writes every sample. Values are written as they are, blanks at their ends included.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", header).option("sep", sep).csv(path)
+    (out.write.mode("overwrite").option("header", header).option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -43,6 +44,19 @@ def write_per_sample(df: DataFrame, path: str, one_file_per_sample: bool = False
         .format(fmt).save(path))
 
 
+def clear_samples(samples: DataFrame, path: str, empty: DataFrame) -> None:
+    """Replace what an earlier run wrote for ``samples`` by the empty table ``empty``.
+
+    For samples that are published again but have no rows of this kind any more; there are few of them.
+    """
+    spark = samples.sparkSession
+    name = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for row in samples.select("sample_id").distinct().toLocalIterator():
+        folder = f"{path}/{name('sample_id', row['sample_id'])}"
+        if path_exists(spark, folder):
+            empty.drop("sample_id").limit(0).write.mode("overwrite").parquet(folder)
+
+
 def write_json_record(spark: SparkSession, record: DataFrame, path: str) -> None:
     """Store a one-row table as a single JSON document."""
     record.coalesce(1).write.mode("overwrite").json(path)

@@ -248,13 +248,17 @@ def test_result_files_round_trip(spark):
         tables.result_lines(spark, data_dir("sf0.001")))))
 
 
-def test_cross_val_falls_back_to_distributed_fits_for_large_groups(spark):
+def test_predictions_do_not_depend_on_chunks(spark):
     from fraglens.operators import models
     from fraglens.operators.folds import stratified_folds
     inputs = selection.ModelInputs(spark, data_dir("sf0.001"))
     folds = stratified_folds(inputs.samples(), 5, 1, 42)
     regions = [inputs.features.index(f) for f in ("region1_count", "region2_count", "region3_count")]
-    preds = models.cross_val_predict(inputs.design, folds, [(4, regions)], ("lr",), max_group_values=0).collect()
+    rows = lambda **sizes: sorted(models.cross_val_predict(inputs.design, folds, [(4, regions)], ("lr", "rf"), **sizes).collect())
+    assert rows() == rows(chunk_samples=3)
+    bounded = rows(max_fit_samples=12)
+    assert bounded == rows(max_fit_samples=12, chunk_samples=3) and len(bounded) == len(rows())
+    preds = models.cross_val_predict(inputs.design, folds, [(4, regions)], ("lr",)).collect()
     expected = {r["sample_id"]: r["fold"] for r in folds.collect()}
     assert sorted(r["sample_id"] for r in preds) == sorted(expected)
     assert all(r["fold"] == expected[r["sample_id"]] and r["prediction"] in (0, 1) for r in preds)
