@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -88,7 +89,7 @@ class Vocabulary:
         self.piece, self.score = np.array(self.piece), np.array(self.score)
         keys = sorted((node << 21 | c, to) for (node, c), to in edges.items())
         self.edges, self.to = (np.array(x, np.int64) for x in zip(*keys))
-        self.usual = np.zeros((len(self.piece), USUAL), np.int32)
+        self.usual = np.zeros((len(self.piece), USUAL), np.min_scalar_type(len(self.piece)))
         node, code = self.edges >> 21, self.edges & (1 << 21) - 1
         self.usual[node[code < USUAL], code[code < USUAL]] = self.to[code < USUAL]
 
@@ -332,7 +333,7 @@ def encode(docs: DataFrame, model_path: str, samples: int = 2, seed: int = 0) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum([len(t or "") for t in batch["text"].to_pylist()]) // CHARS_AT_ONCE
+            sizes = np.cumsum(pc.utf8_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // CHARS_AT_ONCE
             for part in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(sizes)) + 1):
                 if len(part):
                     yield _encoded(shared.value, batch.slice(part[0], len(part)), samples)
