@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fraglens.functions.columns import pooled_cohort, strict_cohort
 from fraglens.functions.stats import t_pvalue
 from fraglens.operators.quantiles import interpolated_quantiles
-from fraglens.session import ship_package
+from fraglens.session import persist_table, ship_package
 from fraglens.sources.sheet import latest_sheet
 
 # Features the study plots as box plots and tests between cohorts.
@@ -183,3 +183,22 @@ def discriminative_motifs(long: DataFrame, motif_order: DataFrame, n: int = 10)
     # motif features are bounded by the vocabulary size, so one ordering task is fine
     return (means.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select(F.col("rank").cast("int"), "feature", label.alias("label"), "als_mean", "ctrl_mean", "abs_diff"))
+
+
+def differential_methylation(calls: DataFrame, sheet_lines: DataFrame) -> DataFrame:
+    """t-test of the samples' CpG methylation rates in every bin, with p-values adjusted for the number of tests.
+
+    ``calls`` is (sample_id, rname, bin, meth, unmeth). The adjustment is that of Benjamini and Hochberg
+    over all bins with a p-value; q is null for the others.
+    """
+    rates = (calls.where("meth + unmeth > 0").join(_status(sheet_lines), "sample_id")
+             .select(F.struct("rname", "bin").alias("feature"), strict_cohort(F.col("disease_status")).alias("cohort"),
+                     (F.col("meth") / (F.col("meth") + F.col("unmeth"))).alias("value")).where("cohort is not null"))
+    tested = persist_table(two_sample_ttest(rates), "bin_tests")
+    # one row per bin of the genome, a few thousand, so one ordering task is fine
+    by_p = Window.orderBy("p", "feature")
+    from_last = Window.orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scaled = F.col("p") * F.count(F.lit(1)).over(Window.partitionBy()) / F.col("rank")
+    adjusted = (tested.where("p is not null").select("feature", "p", F.row_number().over(by_p).alias("rank"))
+                .withColumn("scaled", scaled).select("feature", F.min("scaled").over(from_last).alias("q")))
+    return tested.join(adjusted, "feature", "left").select("feature.*", "n_ctrl", "n_als", "mean_ctrl", "mean_als", "t", "p", "q")

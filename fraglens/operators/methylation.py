@@ -7,10 +7,10 @@ string functions; the per-sample sums are a map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraglens.functions.columns import CALL_LETTERS, count_char, is_proper, safe_ratio, xm_values
+from fraglens.functions.columns import BIN_SIZE, CALL_LETTERS, bin_of, count_char, is_proper, safe_ratio, xm_values
 
 SUMMARY_COLUMNS = ["sample_id", "cpg_meth_rate", "chg_meth_rate", "chh_meth_rate", "overall_meth_rate",
                    "total_cpg", "total_chg", "total_chh", "n_reads"]
@@ -57,3 +57,33 @@ def sample_call_sums(reads: DataFrame) -> DataFrame:
 def methylation_summary(reads: DataFrame) -> DataFrame:
     """One row per sample in the reads (zeros when it has no calls)."""
     return summarize_calls(sample_call_sums(reads))
+
+
+def placed_calls(reads: DataFrame, bin_size: int = BIN_SIZE) -> DataFrame:
+    """(sample_id, rname, bin, meth, unmeth): CpG calls per bin of the place that the CIGAR aligns them to.
+
+    Calls of inserted and clipped bases do not count, nor do tags whose length differs from the CIGAR's
+    number of read bases. A tag is cut into its aligned stretches, and these at bin borders, so a record
+    gives a row or two instead of one for every base.
+    """
+    tags = (reads.where(is_proper() & F.col("cigar").rlike(r"^([0-9]{1,9}[MIDNSHP=X])+$"))
+            .select("sample_id", "rname", "pos", "cigar", F.explode(xm_values()).alias("xm")))
+    start = F.expr("named_struct('read', 1L, 'place', pos, 'found', cast(array() as array<struct<read:bigint,place:bigint,length:bigint>>))")
+
+    def step(s: Column, part: Column) -> Column:
+        length, kind = F.regexp_extract(part, "^[0-9]+", 0).cast("long"), F.right(part, F.lit(1))
+        stretch = F.struct(s["read"].alias("read"), s["place"].alias("place"), length.alias("length"))
+        return F.struct((s["read"] + F.when(kind.isin(*"MIS=X"), length).otherwise(0)).alias("read"),
+                        (s["place"] + F.when(kind.isin(*"MDN=X"), length).otherwise(0)).alias("place"),
+                        F.when(kind.isin(*"M=X"), F.concat(s["found"], F.array(stretch))).otherwise(s["found"]).alias("found"))
+    aligned = tags.withColumn("aligned", F.aggregate(F.regexp_extract_all("cigar", F.lit("[0-9]+[A-Z=]"), F.lit(0)), start, step))
+    stretches = (aligned.where(F.length("xm") == F.col("aligned.read") - 1)
+                 .select("sample_id", "rname", "xm", F.inline("aligned.found")).where("length > 0"))
+    last = F.col("place") + F.col("length") - 1
+    cut = stretches.withColumn("bin", F.explode(F.sequence(bin_of(F.col("place"), bin_size), bin_of(last, bin_size))))
+    low = F.greatest(F.col("place"), F.col("bin") * bin_size)
+    high = F.least(last, (F.col("bin") + 1) * bin_size - 1)
+    calls = F.col("xm").substr((F.col("read") + low - F.col("place")).cast("int"), (high - low + 1).cast("int"))
+    return (cut.select("sample_id", "rname", "bin", calls.alias("calls"))
+            .groupBy("sample_id", "rname", "bin").agg(*[F.sum(count_char(F.col("calls"), CALL_LETTERS[name])).cast("long").alias(alias)
+                                                       for name, alias in (("cpg_meth", "meth"), ("cpg_unmeth", "unmeth"))]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.columns import has_bits, is_fragment, is_proper, xm_values
 from fraglens.operators.joins import join_per_sample
+from fraglens.sources.reads import READ_COLUMNS
 
 DUPLICATE_BIT = 0x400
 UNMAPPED_BIT = 0x4
@@ -149,3 +150,23 @@ def downsample_templates(reads: DataFrame, max_templates: int = 5_000_000, seed:
     chosen = whole.select("sample_id", "qname").unionByName(edge_kept.select("sample_id", "qname"))
     return (reads.join(chosen, ["sample_id", "qname"], "left_semi")
             .select("sample_id", "qname", "flag", "pos", "tlen", "seq", "tags"))
+
+
+def fragment_copies(reads: DataFrame) -> DataFrame:
+    """One row per original fragment: how many templates and records are copies of it, and the template kept.
+
+    Copies agree in sample, contig, start, length and strand, whatever their names, bases or duplicate
+    mark. The template with the smallest name is kept.
+    """
+    strand = F.when(has_bits(F.col("flag"), 0x40), "+").otherwise("-")
+    copies = reads.where(is_fragment()).select(
+        "sample_id", "rname", F.col("pos").alias("start"), F.col("tlen").alias("length"), strand.alias("strand"), "qname")
+    keys = ["sample_id", "rname", "start", "length", "strand"]
+    return (copies.groupBy(*keys, "qname").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys)
+            .agg(F.count("qname").alias("n_templates"), F.sum("n").alias("n_records"), F.min("qname").alias("kept_qname")))
+
+
+def kept_records(reads: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Both mates of every template that ``fragments`` keeps, each record once however often it was delivered."""
+    kept = fragments.select("sample_id", F.col("kept_qname").alias("qname"))
+    return reads.select(*READ_COLUMNS).join(kept, ["sample_id", "qname"], "left_semi").select(*READ_COLUMNS).distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraglens.operators import cohort, matrix, positions
+from fraglens.operators import cohort, matrix, methylation, positions, protection
 from fraglens.operators.matrix import FeatureMatrix
 from fraglens.plans import tables
 from fraglens.plans.features import feature_matrix
@@ -74,3 +74,13 @@ def discriminative_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten motif features with the largest difference of cohort means."""
     fm = feature_matrix(spark, data_dir)
     return cohort.discriminative_motifs(fm.long, motif_order(spark, fm))
+
+
+def differential_methylation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins of the genome whose CpG methylation differs between cases and controls."""
+    return cohort.differential_methylation(methylation.placed_calls(tables.reads(spark, data_dir)), tables.sheet_lines(spark, data_dir))
+
+
+def nucleosome_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window protection score along the contigs, for cases and for controls."""
+    return protection.protection_track(tables.reads(spark, data_dir), tables.sheet_lines(spark, data_dir))

@@ -131,7 +131,45 @@ COHORT_TTEST = f"""WITH {MATRIX_CTE},{COHORT_VALUES},
 tvals AS (SELECT feature, cohort, value FROM cv WHERE value IS NOT NULL AND feature IN {BOX_FEATURES}),
 {COHORT_STATS}{TTEST_TAIL}"""
 
+# every base of every call string on its own row, placed by the CIGAR part it belongs to
+DIFFERENTIAL_METHYLATION = f"""WITH {READS},{SHEET_CTE},
+tag AS (SELECT row_number() OVER () AS id, * FROM (
+    SELECT sample_id, rname, pos, regexp_extract_all(cigar, '[0-9]+[A-Z=]') AS ops, unnest(list_filter(tags, lambda t: starts_with(t, 'XM:Z:')))[6:] AS xm
+    FROM r WHERE flag & 2 = 2 AND regexp_full_match(cigar, '([0-9]+[MIDNSHP=X])+'))),
+part AS (SELECT id, unnest(ops) AS op, unnest(range(1, len(ops) + 1)) AS k FROM tag),
+sized AS (SELECT id, k, op[-1] AS kind, op[:-2]::BIGINT AS n FROM part),
+placed AS (SELECT *, sum(CASE WHEN kind IN ('M', 'I', 'S', '=', 'X') THEN n ELSE 0 END) OVER w AS read_end,
+                  sum(CASE WHEN kind IN ('M', 'D', 'N', '=', 'X') THEN n ELSE 0 END) OVER w AS place_end
+           FROM sized WINDOW w AS (PARTITION BY id ORDER BY k)),
+fitting AS (SELECT id FROM placed JOIN tag USING (id) GROUP BY id, xm HAVING max(read_end) = length(xm)),
+base AS (SELECT id, unnest(range((read_end - n)::BIGINT, read_end::BIGINT)) AS i, place_end - read_end AS shift
+         FROM placed SEMI JOIN fitting USING (id) WHERE kind IN ('M', '=', 'X')),
+call AS (SELECT sample_id, rname, floor((pos + i + shift) / 1000000)::BIGINT AS bin, xm[i + 1] AS letter FROM base JOIN tag USING (id)),
+rate AS (SELECT sample_id, rname, bin, count(*) FILTER (letter = 'Z') / count(*) AS value FROM call WHERE letter IN ('Z', 'z') GROUP BY ALL),
+tvals AS (SELECT rname || ' ' || bin AS feature, disease_status AS cohort, value FROM rate JOIN sheet ON Run = sample_id
+          WHERE disease_status IN ('als', 'ctrl')),
+{COHORT_STATS}
+test AS (WITH {TTEST_TAIL}),
+ranked AS (SELECT feature, p * count(*) OVER () / row_number() OVER (ORDER BY p, feature) AS scaled, row_number() OVER (ORDER BY p, feature) AS k
+           FROM test WHERE p IS NOT NULL),
+adjusted AS (SELECT feature, min(scaled) OVER (ORDER BY k DESC) AS q FROM ranked)
+SELECT split_part(feature, ' ', 1) AS rname, split_part(feature, ' ', 2)::BIGINT AS bin, n_ctrl, n_als, mean_ctrl, mean_als, t, p, q
+FROM test LEFT JOIN adjusted USING (feature)"""
+
+# every position near every fragment on its own row, then neighbours with equal scores joined
+NUCLEOSOME_TRACK = f"""WITH {READS},{SHEET_CTE},
+fragment AS (SELECT disease_status AS cohort, rname, pos, pos + tlen - 1 AS last FROM r JOIN sheet ON Run = sample_id
+             WHERE flag & 2 = 2 AND tlen BETWEEN 120 AND 180 AND disease_status IN ('als', 'ctrl')),
+near AS (SELECT *, unnest(range(pos - 59, last + 61)) AS x FROM fragment),
+scored AS (SELECT cohort, rname, x, sum(CASE WHEN x - 60 >= pos AND x + 59 <= last THEN 1 ELSE -1 END)::BIGINT AS score
+           FROM near WHERE x >= 1 GROUP BY ALL HAVING score <> 0)
+SELECT cohort, rname, min(x) AS start, max(x) AS "end", score
+FROM (SELECT *, x - row_number() OVER (PARTITION BY cohort, rname, score ORDER BY x) AS run FROM scored)
+GROUP BY cohort, rname, score, run"""
+
 ORACLES = {
+    "differential_methylation": DIFFERENTIAL_METHYLATION,
+    "nucleosome_track": NUCLEOSOME_TRACK,
     "region_ttest": REGION_TTEST,
     "cohort_ttest": COHORT_TTEST,
     "cohort_bin_counts": COHORT_BIN_COUNTS,

@@ -138,7 +138,13 @@ SELECT sample_id, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS
        count(*) FILTER (WHERE flag & 2 = 2 AND tlen > 0) AS n_fragments
 FROM r GROUP BY ALL"""
 
+DEDUPLICATE_READS = f"""WITH {READS}
+SELECT sample_id, rname, pos AS start, tlen AS length, CASE WHEN flag & 64 = 64 THEN '+' ELSE '-' END AS strand,
+       count(DISTINCT qname) AS n_templates, count(*) AS n_records, min(qname) AS kept_qname
+FROM r WHERE flag & 2 = 2 AND tlen > 0 GROUP BY ALL"""
+
 ORACLES = {
+    "deduplicate_reads": DEDUPLICATE_READS,
     "legacy_motif_ingest": LEGACY_MOTIF_INGEST,
     "legacy_position_ingest": LEGACY_POSITION_INGEST,
     "legacy_motif_features": LEGACY_MOTIF_FEATURES,
