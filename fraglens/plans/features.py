@@ -15,6 +15,7 @@ from fraglens.operators import extract, insert_sizes, matrix, methylation, motif
 from fraglens.plans import tables
 from fraglens.session import exact_names, fresh_subdir, persist_table
 from fraglens.sources import sinks
+from fraglens.sources.bam import decode_files
 from fraglens.sources.reads import bam_ingest as ingest_records
 from fraglens.sources.reads import file_sample_ids
 from fraglens.sources.sheet import latest_sheet, sheet_conflicts
@@ -38,6 +39,16 @@ def bam_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.schema(typed.schema).parquet(path).select(*cols)
 
 
+def bam_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode a delivery of BAM files into the typed read table, partitioned by sample_id; damaged files are listed apart."""
+    files = tables.bam_files(spark, data_dir).withColumn("landed_at", F.current_timestamp())
+    landed, damaged = decode_files(files)
+    sinks.write_table(damaged, _out(spark, out_dir, "damaged_files"))
+    typed, path = ingest_records(landed).drop("landed_at"), _out(spark, out_dir, "decoded_reads")
+    sinks.write_per_sample(typed, path)
+    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
+
+
 def proper_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Properly paired records (flag bit 0x2), written as the filtered read table."""
     kept = extract.proper_pairs(tables.reads(spark, data_dir))

@@ -1,7 +1,7 @@
 """Where the study's tables live inside a data folder.
 
 A data folder holds one Parquet table per name: ``aligned_reads``,
-``sample_sheet``, ``bam_headers`` and ``result_lines``. Jobs take the
+``sample_sheet``, ``bam_headers``, ``bam_files`` and ``result_lines``. Jobs take the
 folder as an argument; nothing here names a particular folder.
 """
 
@@ -39,6 +39,11 @@ def bam_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "bam_headers"))
 
 
+def bam_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary alignment files of a delivery, one row per file."""
+    return spark.read.schema("file_path string, content binary").parquet(table_path(data_dir, "bam_files"))
+
+
 def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of text result files from an earlier run."""
     return spark.read.schema("file_path string, line_no int, line string").parquet(

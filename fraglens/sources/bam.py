@@ -1,24 +1,23 @@
-"""Alignment files (BAM) as a Spark data source.
-
-``spark.read.format("bam").load(folder)`` lands every record of every
-``*.bam`` file under ``folder`` as one row of the landed record table
-(file_path, the SAM fields, tags as 'TAG:TYPE:VALUE' strings, and the
-file's modification time as ``landed_at``). Each file is one input
-partition, decoded on an executor as a stream: BAM is a series of gzip
-members (BGZF blocks) holding a binary header and little-endian records,
-so no file is ever held in memory whole. Positions are 0-based on disk and
-1-based in the table.
+"""Alignment files (BAM) as landed records.
+
+A BAM file is a series of gzip members holding a header and little-endian records, which run across the
+members' borders; the last member is empty. Positions are 0-based on disk and 1-based in the table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import gzip
+import io
 import struct
+import zlib
+from collections.abc import Iterator
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fraglens.operators.joins import join_per_sample
+from fraglens.session import persist_table, ship_package
 from fraglens.sources.reads import LANDED_READ_SCHEMA
 
 # 4-bit base codes of the BAM format, in code order.
@@ -28,22 +27,46 @@ CIGAR_OPS = "MIDNSHP=X"
 # Array element types of 'B' tags and their struct codes.
 ARRAY_TYPES = {"c": "b", "C": "B", "s": "h", "S": "H", "i": "i", "I": "I", "f": "f"}
 INTEGER_TYPES = {"c": "b", "C": "B", "s": "h", "S": "H", "i": "i", "I": "I"}
+PIECE_BYTES = 1 << 17
+RUN_BYTES = 1 << 20
+PAIRS = [a + b for a in SEQ_CODES for b in SEQ_CODES]
+PRINTED_QUALITY = bytes(min(q + 33, 255) for q in range(256))
+
+
+def _unpacked(raw) -> Iterator[bytes]:
+    """The content of each compressed block; zlib tests its checksum and length."""
+    data = raw.read(PIECE_BYTES)
+    while data:
+        block, parts = zlib.decompressobj(31), []
+        while not block.eof:
+            if not data:
+                raise ValueError("cut off inside a block")
+            parts.append(block.decompress(data))
+            data = block.unused_data or raw.read(PIECE_BYTES)
+        yield b"".join(parts)
 
 
 class _Stream:
-    """Exact-length reads from a decompressing stream."""
+    """Reads of exact length across the blocks of a file."""
 
     def __init__(self, raw):
-        self.raw = raw
+        self.blocks, self.held, self.at, self.last = _unpacked(raw), b"", 0, None
 
     def read(self, n: int) -> bytes:
-        data = self.raw.read(n)
-        while len(data) < n:
-            more = self.raw.read(n - len(data))
-            if not more:
-                break
-            data += more
-        return data
+        while len(self.held) - self.at < n and (block := next(self.blocks, None)) is not None:
+            self.held, self.at, self.last = self.held[self.at:] + block, 0, block
+        if len(self.held) - self.at < n:
+            raise ValueError("cut off inside the header or a record")
+        self.at += n
+        return self.held[self.at - n:self.at]
+
+    def ended(self) -> bool:
+        """Whether nothing is left; a whole file ends in an empty block."""
+        while self.at == len(self.held) and (block := next(self.blocks, None)) is not None:
+            self.held, self.at, self.last = block, 0, block
+        if self.at == len(self.held) and self.last != b"":
+            raise ValueError("the closing empty block is missing")
+        return self.at == len(self.held)
 
 
 def _read_header(stream: _Stream) -> list[str]:
@@ -105,80 +128,87 @@ def decode_record(buf: bytes, refs: list[str]):
     cigar = "".join(f"{op >> 4}{CIGAR_OPS[op & 15]}" for op in ops) or "*"
     at += 4 * n_cigar
     packed = buf[at:at + (l_seq + 1) // 2]
-    seq = "".join(SEQ_CODES[b >> 4] + SEQ_CODES[b & 15] for b in packed)[:l_seq] or "*"
+    seq = "".join(map(PAIRS.__getitem__, packed))[:l_seq] or "*"
     at += (l_seq + 1) // 2
     qual_bytes = buf[at:at + l_seq]
-    qual = None if l_seq == 0 or qual_bytes[0] == 0xFF else "".join(chr(q + 33) for q in qual_bytes)
+    qual = None if l_seq == 0 or qual_bytes[0] == 0xFF else qual_bytes.translate(PRINTED_QUALITY).decode("latin-1")
     at += l_seq
     rname = refs[ref_id] if ref_id >= 0 else "*"
     rnext = "*" if next_ref < 0 else ("=" if next_ref == ref_id else refs[next_ref])
     return (qname, flag, rname, pos + 1, mapq, cigar, rnext, next_pos + 1, tlen, seq, qual, _tags(buf, at))
 
 
-def read_bam_records(path: str, opener=open):
-    """Yield (qname, flag, ..., tags) for every record of one BAM file, streaming."""
-    with opener(path, "rb") as raw, gzip.GzipFile(fileobj=raw) as unzipped:
-        stream = _Stream(unzipped)
-        refs = _read_header(stream)
-        while True:
-            size_bytes = stream.read(4)
-            if len(size_bytes) < 4:
-                return
-            (size,) = struct.unpack("<i", size_bytes)
-            yield decode_record(stream.read(size), refs)
-
-
-class _FilePartition(InputPartition):
-    def __init__(self, path: str, mtime_us: int):
-        super().__init__(path)
-        self.path = path
-        self.mtime_us = mtime_us
-
-
-class _BamReader(DataSourceReader):
-    def __init__(self, files):
-        self.files = files
-
-    def partitions(self):
-        return [_FilePartition(p, m) for p, m in self.files]
-
-    def read(self, partition):
-        from pyarrow import fs as pafs
-        filesystem, local = pafs.FileSystem.from_uri(partition.path) if "://" in partition.path \
-            else (pafs.LocalFileSystem(), partition.path)
-        landed = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=partition.mtime_us)
-
-        def opener(path, mode):
-            return filesystem.open_input_stream(path)
-
-        for fields in read_bam_records(local, opener):
-            yield (partition.path, *fields, landed)
-
-
-class BamDataSource(DataSource):
-    """``format("bam")``: the landed record table from a folder of BAM files."""
-
-    @classmethod
-    def name(cls):
-        return "bam"
-
-    def schema(self):
-        return LANDED_READ_SCHEMA
-
-    def reader(self, schema):
-        from pyarrow import fs as pafs
-        root = self.options.get("path")
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
-        scheme = root.split("://")[0] + "://" if "://" in root else ""
-        files = sorted((scheme + i.path, int(i.mtime.timestamp() * 1_000_000)) for i in infos
-                       if i.type == pafs.FileType.File and i.path.endswith(".bam"))
-        return _BamReader(files)
-
-
-def read_bam(spark: SparkSession, folder: str):
-    """Landed record table of every BAM file under ``folder`` (one partition per file)."""
-    from fraglens.session import ship_package
-    ship_package(spark)
-    spark.dataSource.register(BamDataSource)
-    return spark.read.format("bam").load(folder)
+def record_runs(raw) -> Iterator[tuple[list[str], bytes]]:
+    """Contig names and about ``RUN_BYTES`` of whole records at a time; ValueError where a file is damaged."""
+    stream = _Stream(raw)
+    contigs, run, held = _read_header(stream), [], 0
+    while not stream.ended():
+        size = stream.read(4)
+        (length,) = struct.unpack("<i", size)
+        if length < 32:
+            raise ValueError("a record is too short")
+        run += [size, stream.read(length)]
+        held += length
+        if held >= RUN_BYTES:
+            yield contigs, b"".join(run)
+            run, held = [], 0
+    if run:
+        yield contigs, b"".join(run)
+
+
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of records of every file, and a row with the reason for a damaged one."""
+    for batch in batches:
+        for file in batch.itertuples(index=False):
+            row = {"file_path": file.file_path, "landed_at": file.landed_at, "contigs": None, "run": None, "damage": None}
+            try:
+                with _opened(file) as raw:
+                    for contigs, run in record_runs(raw):
+                        yield pd.DataFrame([row | {"contigs": contigs, "run": run}])
+            except (ValueError, zlib.error) as e:
+                yield pd.DataFrame([row | {"damage": str(e)}])
+
+
+def _opened(file):
+    if hasattr(file, "content"):
+        return io.BytesIO(file.content or b"")
+    from pyarrow import fs
+    filesystem, path = fs.FileSystem.from_uri(quote(file.file_path, safe="/:@"))
+    return filesystem.open_input_stream(path)
+
+
+def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [f.name for f in LANDED_READ_SCHEMA]
+    for batch in batches:
+        for path, landed, contigs, run in batch.itertuples(index=False, name=None):
+            rows, at = [], 0
+            while at < len(run):
+                (length,) = struct.unpack_from("<i", run, at)
+                rows.append((path, *decode_record(run[at + 4:at + 4 + length], contigs), landed))
+                at += 4 + length
+            yield pd.DataFrame(rows, columns=names)
+
+
+def decode_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of alignment files as landed records, and the damaged files with the reason.
+
+    ``files`` has ``file_path``, ``landed_at`` and, unless the files are to be opened by their paths,
+    ``content``. A file that is cut off, fails a checksum or lacks its closing block gives no records.
+
+    Files are first unpacked and cut into runs of whole records, which takes one task for a file but is
+    quick; the slow part, decoding, then runs on the stored runs, so a large file is shared by many tasks.
+    """
+    ship_package(files.sparkSession)
+    # Spark hands rows to Python in batches of bounded bytes (spark.sql.execution.arrow.maxBytesPerBatch)
+    runs = persist_table(files.mapInPandas(
+        _cut, "file_path string, landed_at timestamp, contigs array<string>, run binary, damage string"), "record_runs")
+    damaged = runs.where("damage is not null").select("file_path", "damage")
+    whole = join_per_sample(runs.where("run is not null").select("file_path", "landed_at", "contigs", "run"), damaged, "left_anti", "file_path")
+    return whole.mapInPandas(_decode, LANDED_READ_SCHEMA), damaged
+
+
+def read_bam(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed records of every whole BAM file under ``folder``, which may be on any file system."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.bam").option("recursiveFileLookup", True).load(folder)
+             .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("landed_at")))
+    return decode_files(files)[0]

@@ -48,6 +48,11 @@ def encode_record(row, refs: list[str]) -> bytes:
     return struct.pack("<i", len(body)) + body
 
 
+def blocks(data: bytes, size: int = 5000) -> bytes:
+    """Compressed blocks that cut across records, and the closing empty one."""
+    return b"".join(gzip.compress(data[k:k + size]) for k in range(0, len(data), size)) + gzip.compress(b"")
+
+
 def write_bam(path: str, rows, refs: list[tuple[str, int]]) -> None:
     names = [n for n, _ in refs]
     header = b"@HD\tVN:1.6\tSO:coordinate\n"
@@ -55,5 +60,5 @@ def write_bam(path: str, rows, refs: list[tuple[str, int]]) -> None:
     for name, length in refs:
         data += struct.pack("<i", len(name) + 1) + name.encode() + b"\x00" + struct.pack("<i", length)
     data += b"".join(encode_record(r, names) for r in rows)
-    with gzip.open(path, "wb") as fh:
-        fh.write(data)
+    with open(path, "wb") as fh:
+        fh.write(blocks(data))

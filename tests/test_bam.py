@@ -1,7 +1,8 @@
-"""The BAM data source: a hand-built record, and a round trip of the study records."""
+"""Reading BAM files: a hand-built record, and a round trip of the study records."""
 
 from __future__ import annotations
 
+import gzip
 import os
 import struct
 import tempfile
@@ -9,7 +10,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fraglens.plans import tables
-from fraglens.sources.bam import decode_record, read_bam
+from fraglens.plans.features import bam_decode
+from fraglens.sources.bam import decode_files, decode_record, read_bam
 from fraglens.sources.reads import bam_ingest
 from tests.bam_writer import write_bam
 from tests.compare import assert_same_rows, rows_of_spark
@@ -45,13 +47,50 @@ def test_round_trip_of_study_records(spark):
         os.makedirs(os.path.dirname(local), exist_ok=True)
         refs = sorted({r[2] for r in recs if r[2] != "*"} | {r[6] for r in recs if r[6] not in ("=", "*")})
         write_bam(local, recs, [(name, 46709983) for name in refs])
-    decoded = read_bam(spark, root).withColumn("file_path", F.regexp_replace("file_path", "^" + root, ""))
+    decoded = read_bam(spark, root)
     typed = bam_ingest(decoded).drop("landed_at")
     expected = bam_ingest(landed.filter(representable)).drop("landed_at")
-    assert decoded.rdd.getNumPartitions() == len(by_file)
+    assert decoded.select("file_path").distinct().count() == len(by_file)
     assert_same_rows(rows_of_spark(typed), rows_of_spark(expected))
 
 
+def test_damaged_files_give_no_records(spark):
+    # made-up files: one record longer than a run, cut and damaged in several ways
+    row = ("r1", 99, "chr21", 100, 42, "4M", "=", 200, 150, "ACGT", None, ["XM:Z:" + "z" * 9000, "ZI:i:7"])
+    path = f"{tempfile.mkdtemp(prefix='bam-')}/a.bam"
+    write_bam(path, [row] * 300, [("chr21", 46709983)])
+    whole = open(path, "rb").read()
+    flipped = bytearray(whole)
+    flipped[len(whole) // 2] ^= 255
+    closing = len(gzip.compress(b""))
+    write_bam(path, [], [("chr21", 46709983)])
+    files = {"whole": whole, "no records": open(path, "rb").read(), "cut": whole[:-closing - 9], "not closed": whole[:-closing],
+             "flipped": bytes(flipped), "empty": b"", "missing": None, "other": b"text"}
+    table = spark.createDataFrame(list(files.items()), "file_path string, content binary").withColumn("landed_at", F.current_timestamp())
+    landed, damaged = decode_files(table)
+    assert {r["file_path"] for r in damaged.collect()} == set(files) - {"whole", "no records"}
+    assert [tuple(r) for r in landed.groupBy("file_path", *FIELDS).count().collect()] == [("whole", *row, 300)]
+
+
+def test_decode_job_sets_cut_files_aside(spark):
+    files = tables.bam_files(spark, data_dir("sf0.01"))
+    expected = 0
+    for file in files.collect():
+        try:
+            data = gzip.decompress(file["content"])
+        except EOFError:
+            continue
+        at = 12 + struct.unpack_from("<i", data, 4)[0]
+        for _ in range(struct.unpack_from("<i", data, at - 4)[0]):
+            at += 8 + struct.unpack_from("<i", data, at)[0]
+        while at < len(data):
+            at += 4 + struct.unpack_from("<i", data, at)[0]
+            expected += 1
+    decoded = bam_decode(spark, data_dir("sf0.01"))
+    assert decoded.count() == expected > 0
+    assert decoded.where("rname not in ('chr21', 'chr7', '*') or pos < 0 or length(seq) != length(qual)").isEmpty()
+
+
 def test_full_run_from_bam_files(spark):
     from fraglens.plans.pipeline import full_run
     landed = tables.landed_reads(spark, data_dir("sf0.001"))
