@@ -42,9 +42,8 @@ def fold_f1_scores(predictions: DataFrame) -> DataFrame:
     return per_fold.groupBy(*keys).agg(F.avg(_f1()).alias("f1"))
 
 
-def pooled_metrics(predictions: DataFrame) -> DataFrame:
-    """Accuracy, precision, sensitivity and F1 pooled over all folds of a replicate."""
-    keys = ["combination", "model", "replicate"]
+def pooled_metrics(predictions: DataFrame, keys: tuple[str, ...] = ("combination", "model", "replicate")) -> DataFrame:
+    """Accuracy, precision, sensitivity and F1 over all predictions with the same keys."""
     c = predictions.groupBy(*keys).agg(*_confusion(keys))
     n = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
     return c.select(*keys,

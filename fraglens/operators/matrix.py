@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import (
@@ -292,14 +292,15 @@ def feature_set_lists(features: list[str]) -> list[tuple[int, str, list[str]]]:
     return [(o, n, [f for g in parts for f in groups[g]]) for o, n, parts in FEATURE_SETS]
 
 
-def standardize(long: DataFrame) -> DataFrame:
-    """(sample_id, feature, z): z-scores with population SD over all samples.
+def standardize(long: DataFrame, training: Column | None = None) -> DataFrame:
+    """(sample_id, feature, z): z-scores by mean and population SD of the samples that ``training`` marks (default: all).
 
-    A feature with SD 0 gives 0; a null value stays null. The per-feature
-    statistics have one row per feature, a bounded table that is broadcast.
+    A feature with SD 0 gives 0; a null value stays null, as does a feature without training values. The
+    per-feature statistics have one row per feature, a bounded table that is broadcast.
     """
-    stats = long.groupBy("feature").agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"))
+    fitted = long if training is None else long.where(training)
+    stats = fitted.groupBy("feature").agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"))
     z = (F.when(F.col("value").isNull(), F.lit(None).cast("double"))
          .when(F.col("sd") == 0, F.lit(0.0))
          .otherwise((F.col("value") - F.col("mu")) / F.col("sd")))
-    return long.join(F.broadcast(stats), "feature").select("sample_id", "feature", z.alias("z"))
+    return long.join(F.broadcast(stats), "feature", "left").select("sample_id", "feature", z.alias("z"))

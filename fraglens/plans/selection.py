@@ -97,10 +97,12 @@ def random_forest_fit(spark: SparkSession, data_dir: str, combination: str = DEF
 def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         seed: int = 42) -> DataFrame:
     """Gini importances of one forest on all matrix features; written sorted."""
-    inputs = ModelInputs(spark, data_dir)
+    return write_importances(ModelInputs(spark, data_dir), _out(spark, out_dir, "feature_importances"), seed)
+
+
+def write_importances(inputs: ModelInputs, path: str, seed: int = 42) -> DataFrame:
     imp = models.forest_importances(inputs.design, inputs.features, seed)
-    sinks.write_table(imp.orderBy(F.col("importance").desc(), "feature"), _out(spark, out_dir, "feature_importances"),
-                      single_file=True)
+    sinks.write_table(imp.orderBy(F.col("importance").desc(), "feature"), path, single_file=True)
     return imp
 
 
@@ -136,8 +138,12 @@ def set_table(inputs: ModelInputs) -> DataFrame:
 def feature_set_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           replicates: int = 20) -> DataFrame:
     """Rank the eleven sets by repeated 5-fold CV F1; write the table and the best-set record."""
-    inputs = ModelInputs(spark, data_dir)
-    out_dir = out_dir or fresh_subdir(spark, "selection")
+    return select_feature_set(ModelInputs(spark, data_dir), out_dir or fresh_subdir(spark, "selection"), replicates)
+
+
+def select_feature_set(inputs: ModelInputs, out_dir: str, replicates: int = 20) -> DataFrame:
+    """``feature_set_selection`` for a matrix at hand."""
+    spark = inputs.spark
     folds = _persist_folds(spark, inputs, out_dir, 5, replicates, 42)
     preds = set_predictions(inputs, folds)
     summary = persist_table(evaluation.selection_summary(evaluation.fold_f1_scores(preds), set_table(inputs)),
@@ -161,8 +167,13 @@ def best_set_classification(spark: SparkSession, data_dir: str, out_dir: str | N
     if best_record is None:
         feature_set_selection(spark, data_dir, out_dir, replicates)
         best_record = f"{out_dir}/best_features"
+    return classify_best_set(ModelInputs(spark, data_dir), out_dir, best_record, replicates)
+
+
+def classify_best_set(inputs: ModelInputs, out_dir: str, best_record: str, replicates: int = 20) -> DataFrame:
+    """``best_set_classification`` for a matrix at hand."""
+    spark = inputs.spark
     record = sinks.read_json_record(spark, best_record, BEST_RECORD_SCHEMA).first()
-    inputs = ModelInputs(spark, data_dir)
     stored_folds = best_record.rstrip("/").rsplit("/", 1)[0] + "/folds"
     stored = sinks.is_complete(spark, stored_folds) and spark.read.parquet(stored_folds).agg(F.max("replicate")).first()[0]
     if stored is not False and stored is not None and stored >= replicates - 1:
