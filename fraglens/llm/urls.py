@@ -38,8 +38,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], patterns: li
     """Allow or block every page by its URL.
 
     ``rules`` are (action, host, path): one fits the host and its subdomains if the path starts with the
-    rule's, and the longest that fits decides. Where none does, a fitting pattern blocks and all else is
-    allowed. Each rule is filed under the one of its tokens that is rarest among all URLs; a URL is tested
+    rule's, which begins with ``/`` and may end inside a word; the longest that fits decides. Where none
+    does, a fitting pattern blocks and all else is allowed. Each rule is filed under the one of its tokens that is rarest among all URLs; a URL is tested
     only against rules filed under its own tokens.
 
     Takes ``page_id`` and ``url`` and returns one row per input row: ``page_id``, ``host``, ``path``,
@@ -48,7 +48,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], patterns: li
     """
     spark = pages.sparkSession
     listed = [(f"{host}{path}", None, action, r"^([^/]*\.)?" + re.escape(host + path), len(host + path),
-               [t for t in re.split(r"[\W_]+", f"{host}{path}".lower()) if t]) for action, host, path in rules]
+               re.findall(r"[^\W_]+(?=[\W_])", f"{host}{path}".lower())) for action, host, path in rules]
     filters = [(None, p, "block", p, 0, tokens) for p, tokens in patterns]
     known = F.broadcast(spark.createDataFrame(
         listed + filters, "rule string, pattern string, action string, test string, length int, tokens array<string>")

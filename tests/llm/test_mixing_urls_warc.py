@@ -45,6 +45,8 @@ def test_url_rules(spark):
         "http://x.com": ("x.com", "", None, "allow"), "http://best-casino.org/#a": ("best-casino.org", "/", None, "block"),
         "http://casinox.org/a\nb": ("casinox.org", "/a\nb", None, "allow"), "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow"),
     }
+    rules = [*rules, ("block", "words.org", "/eng")]
+    cases["http://words.org/english"] = ("words.org", "/english", "words.org/eng", "block")
     pages = spark.createDataFrame([(k, u, "x") for k, u in enumerate(cases)] + [(0, next(iter(cases)), "x")], "page_id long, url string, rule string")
     found = urls.judge_urls(pages, rules).collect()
     assert sorted((r.page_id, r.host, r.path, r.rule or "", r.verdict) for r in found) == sorted(
