@@ -35,12 +35,9 @@ def failed_checks(reads: DataFrame) -> DataFrame:
     return reads.withColumn("reasons", F.array_compact(F.array(*checks)))
 
 
-def quarantine(reads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(failures, clean): one failure row per record and failed check; clean records."""
-    checked = failed_checks(reads)
-    failures = checked.select("sample_id", "qname", "flag", "pos", F.explode("reasons").alias("reason"))
-    clean = checked.filter(F.size("reasons") == 0).drop("reasons")
-    return failures, clean
+def failures(checked: DataFrame) -> DataFrame:
+    """One row per record and failed check."""
+    return checked.select("sample_id", "qname", "flag", "pos", F.explode("reasons").alias("reason"))
 
 
 def mate_pair_check(reads: DataFrame) -> DataFrame:
@@ -125,30 +122,26 @@ def downsample_templates(reads: DataFrame, max_templates: int = 5_000_000, seed:
 
     Each template (sample_id, qname) gets a seeded 64-bit hash; a sample
     keeps the templates with the smallest hashes, which is a uniform choice
-    of exactly ``max_templates`` of them. The cut-off is found without
-    sorting a sample: templates are counted per hash bucket (2^bucket_bits
-    buckets per sample), the bucket holding the cut-off is located from
-    running counts, and only that one bucket is ranked row by row.
+    of exactly ``max_templates`` of them. So one template per deep sample,
+    the last one kept, is all that records are compared with. It is found
+    without sorting a sample: templates are counted per hash bucket
+    (2^bucket_bits buckets per sample) and only the bucket that holds it is
+    ranked. Samples without more records than that take no part in the search.
     """
-    templates = reads.select("sample_id", "qname").distinct() \
-        .withColumn("u", F.xxhash64(F.lit(seed), "sample_id", "qname")) \
-        .withColumn("bucket", F.shiftright(F.col("u"), 64 - bucket_bits))
-    per_bucket = templates.groupBy("sample_id", "bucket").agg(F.count(F.lit(1)).alias("c"))
+    hashed = F.xxhash64(F.lit(seed), "sample_id", "qname")
+    deep = reads.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_templates).select("sample_id")
+    templates = (join_per_sample(reads.select("sample_id", "qname"), deep, "left_semi")
+                 .withColumn("u", hashed).withColumn("bucket", F.shiftright("u", 64 - bucket_bits)))
     upto = Window.partitionBy("sample_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_bucket.select("sample_id", "bucket", "c", F.sum("c").over(upto).alias("cum"),
-                            F.sum("c").over(Window.partitionBy("sample_id")).alias("total"))
-    k = F.lit(max_templates)
-    cut = (cum.filter((F.col("total") > k) & (F.col("cum") >= k) & (F.col("cum") - F.col("c") < k))
-           .select("sample_id", F.col("bucket").alias("cut_bucket"), (k - (F.col("cum") - F.col("c"))).alias("need")))
-    per_sample = (cum.select("sample_id", "total").distinct()
-                  .join(cut, "sample_id", "left"))
-    marked = join_per_sample(templates, per_sample)
-    whole = marked.filter((F.col("total") <= k) | (F.col("bucket") < F.col("cut_bucket")))
-    edge = marked.filter(F.col("bucket") == F.col("cut_bucket"))
+    counts = templates.distinct().groupBy("sample_id", "bucket").agg(F.count(F.lit(1)).alias("c"))
+    edge = (counts.withColumn("need", max_templates - F.sum("c").over(upto) + F.col("c"))
+            .filter(F.col("need").between(1, F.col("c"))).drop("c"))
     in_bucket = Window.partitionBy("sample_id", "bucket").orderBy("u", "qname")
-    edge_kept = edge.withColumn("r", F.row_number().over(in_bucket)).filter(F.col("r") <= F.col("need"))
-    chosen = whole.select("sample_id", "qname").unionByName(edge_kept.select("sample_id", "qname"))
-    return (reads.join(chosen, ["sample_id", "qname"], "left_semi")
+    last = (join_per_sample(templates, edge, on=["sample_id", "bucket"]).distinct()
+            .withColumn("r", F.row_number().over(in_bucket)).filter(F.col("r") == F.col("need"))
+            .select("sample_id", F.struct("u", "qname").alias("last")))
+    kept = F.col("last").isNull() | (F.struct(hashed.alias("u"), "qname") <= F.col("last"))
+    return (join_per_sample(reads, last, "left").filter(kept)
             .select("sample_id", "qname", "flag", "pos", "tlen", "seq", "tags"))
 
 

@@ -67,7 +67,7 @@ def insert_size_extraction(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def insert_size_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-sample length summary, written as one space-delimited table."""
-    stats = insert_sizes.insert_size_stats(tables.reads(spark, data_dir))
+    stats = persist_table(insert_sizes.insert_size_stats(tables.reads(spark, data_dir)), "insert_size_stats")
     sinks.write_table(stats, _out(spark, out_dir, "insert_size_summary"), sep=" ")
     return stats
 
