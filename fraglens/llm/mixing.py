@@ -47,8 +47,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, rows: int | None = None, se
     change when others are added to the source at the same rate. Documents without doc_id are told apart
     by their text. A null source is a source of its own; sources without a positive weight go.
 
-    Columns stay as they are; ``copy_column`` adds the number of the copy, from 1. Rows are dealt to
-    partitions and sorted inside them by a hash of document and copy.
+    Columns stay as they are, whatever their names; ``copy_column`` adds the number of the copy, from 1, and
+    replaces a column of that name. Rows are dealt to partitions and sorted inside them by a hash of document
+    and copy.
     """
     sizes = docs.groupBy("source").agg(F.count("*").alias("_size")).withColumnRenamed("source", "_source")
     weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("_weight"))
@@ -56,12 +57,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, rows: int | None = None, se
     total = sizes.agg(F.sum("_weight").alias("w")).first()["w"] or 1.0
     rows = docs.count() if rows is None else rows
     rates = sizes.select(F.struct("_source").alias("_key"), (F.col("_weight") * (rows / total) / F.col("_size")).alias("_rate"))
-    who = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    who = F.coalesce(F.col("doc.doc_id"), F.xxhash64("doc.text"))
     uniform = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(seed), who, i), 11) / F.lit(float(1 << 53))
     times = poisson(F.col("_rate"), uniform)
-    mixed = (join_per_sample(docs.withColumn("_key", F.struct(F.col("source").alias("_source"))), rates, on="_key")
+    mixed = (join_per_sample(docs.select(F.struct("*").alias("doc"), F.struct(F.col("source").alias("_source")).alias("_key")), rates, on="_key")
              .withColumn("_times", times).where("_times > 0")
              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
              .withColumn("_order", F.xxhash64(F.lit(~seed), who, "_copy")))
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c != copy_column]
     copy = [F.col("_copy").alias(copy_column)] if copy_column else []
-    return mixed.repartition("_order").sortWithinPartitions("_order").select(*docs.columns, *copy)
+    return mixed.repartition("_order").sortWithinPartitions("_order").select(*columns, *copy)

@@ -35,6 +35,16 @@ def test_sources_get_their_share(spark):
     assert mixing.mix_sources(docs.where("false"), weights).count() == 0
 
 
+def test_mixing_leaves_columns_of_any_name_alone(spark):
+    docs = documents(spark, ["a", None, ""]).selectExpr("*", "'x' `_copy`", "'y' `_rate`", "'z' `a.b`", "'w' copy")
+    rates = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    rows = mixing.mix_sources(docs, rates, rows=60)
+    assert rows.columns == docs.columns
+    assert {(r["_copy"], r["_rate"], r["a.b"], r["copy"]) for r in rows.collect()} == {("x", "y", "z", "w")}
+    copies = mixing.mix_sources(docs, rates, rows=60, copy_column="copy").collect()
+    assert len(copies) == rows.count() and {type(r["copy"]) for r in copies} == {int}
+
+
 def test_url_rules(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/")]
     cases = {
