@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.llm.examples import labelled_sample
-from fraglens.session import persist_table, ship_package
+from fraglens.session import ship_package
 
 MOST_EXAMPLES = 12_000
-MOST_TERMS = 512
-LEAST_EXAMPLES_OF_TERM = 4
-LEAST_CHI_SQUARE = 20.0
+TELLING_CHI_SQUARE = 20.0
+COMMON_SHARE = 1 / 8
 NEIGHBOURS = 15
 BLOCK = 64
+TEXTS_AT_ONCE = 64
 WORD = re.compile(r"\w+")
 
 
@@ -30,67 +30,124 @@ def terms_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if isinstance(text, str) else []
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of several half-open ranges in a row, and the size of each range."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+
 class ExampleIndex:
     """Inverted index over TF-IDF vectors of labelled examples, cut into blocks with maximum weights.
 
-    ``examples`` has rows of (id, label, {term: count}). Examples that share their heaviest term stand
-    together, so that most blocks have low maxima for any one query.
+    ``examples`` has rows of (id, label, {term: count}). Every term is indexed; those that depend on the
+    label weigh more, by their chi-square statistic. Examples that share their heaviest term stand
+    together, so that most blocks have low maxima for any one query. Terms of many examples would be in
+    every block, so their part of the cosines is computed for all examples at once and enters the bounds
+    exactly.
     """
 
-    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], neighbours: int = NEIGHBOURS):
-        found = Counter(t for _, _, counts in examples for t in counts)
-        self.terms = {t: k for k, t in enumerate(sorted(found))}
-        self.idf = np.array([np.log(1 + len(examples) / found[t]) for t in self.terms])
-        vectors = [self._vector({self.terms[t]: n for t, n in counts.items()}) for _, _, counts in examples]
-        order = sorted(range(len(examples)), key=lambda k: (
-            (int(vectors[k][0][vectors[k][1].argmax()]), -vectors[k][1].max()) if len(vectors[k][0]) else (-1, 0), examples[k][0]))
-        self.ids = np.array([examples[k][0] for k in order], np.int64)
-        self.labels = np.array([examples[k][1] for k in order], np.float64)
-        self.blocks, self.neighbours = -(-len(order) // BLOCK), neighbours
-        rows = [(t, at, w) for at, k in enumerate(order) for t, w in zip(*vectors[k])]
-        rows.sort(key=lambda r: r[:2])
-        term, self.at, self.weight = (np.array(x) for x in zip(*rows)) if rows else (np.empty(0, int),) * 3
-        cell = term * self.blocks + self.at // BLOCK
-        self.start = np.searchsorted(cell, np.arange(len(self.terms) * self.blocks + 1))
-        self.highest = np.zeros(len(self.terms) * self.blocks)
-        np.maximum.at(self.highest, cell, self.weight)
-        self.highest = self.highest.reshape(len(self.terms), self.blocks)
-        self.cached = lru_cache(1 << 16)(self.nearest)
-        self._calibrate()
-
-    def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "cached"}
-
-    def __setstate__(self, state):
-        self.__dict__.update(state)
-        self.cached = lru_cache(1 << 16)(self.nearest)
-
-    def _vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, examples: Iterable[tuple[int, int, dict[str, int]]], neighbours: int = NEIGHBOURS):
+        self.terms, self.neighbours = {}, neighbours
+        ids, labels, sizes, terms, counts = (array("q") for _ in range(5))
+        for name, label, found in examples:
+            ids.append(name)
+            labels.append(label)
+            sizes.append(len(found))
+            terms.extend(self.terms.setdefault(t, len(self.terms)) for t in found)
+            counts.extend(found.values())
+        ids, labels, sizes, terms, counts = (np.array(x, np.int64) for x in (ids, labels, sizes, terms, counts))
+        at = np.repeat(np.arange(len(ids)), sizes)
+        self.weigh_terms(np.bincount(terms, minlength=len(self.terms)), np.bincount(terms, labels[at], len(self.terms)), len(ids), labels.sum())
+        weights = (1 + np.log(counts)) * self.worth[terms]
+        weights /= np.sqrt(np.bincount(at, weights ** 2, len(ids)))[at]
+        heaviest, most = np.full(len(ids), -1), np.zeros(len(ids))
+        rising = np.argsort(weights, kind="stable")
+        heaviest[at[rising]], most[at[rising]] = terms[rising], weights[rising]
+        order = np.lexsort((ids, -most, heaviest))
+        self.ids, self.labels = ids[order], labels[order].astype(np.float64)
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        self._file(terms, place[at], weights)
+        ends = np.cumsum(sizes)
+        self._calibrate([(place[k], terms[ends[k] - sizes[k]:ends[k]], weights[ends[k] - sizes[k]:ends[k]]) for k in order])
+
+    def weigh_terms(self, spread: np.ndarray, toxic: np.ndarray, examples: int, all_toxic: int) -> None:
+        """Inverse document frequency of each term, times its chi-square statistic where that is telling."""
+        fine, all_fine = spread - toxic, examples - all_toxic
+        chi_square = examples * (toxic * (all_fine - fine) - fine * (all_toxic - toxic)) ** 2 / np.maximum(
+            1.0 * spread * (examples - spread) * all_toxic * all_fine, 1)
+        self.worth = np.log(1 + examples / spread) * np.maximum(1, chi_square / TELLING_CHI_SQUARE)
+        self.unseen = np.log(1 + examples)
+        common = np.flatnonzero(spread > examples * COMMON_SHARE)
+        self.common = np.full(len(spread), -1, np.int32)
+        self.common[common] = np.arange(len(common))
+
+    def _file(self, terms: np.ndarray, at: np.ndarray, weights: np.ndarray) -> None:
+        """Lay out the weights: common terms as full rows, the others by term and block with maxima."""
+        self.blocks, row = -(-len(self.ids) // BLOCK), self.common[terms]
+        self.rows = np.zeros((self.common.max(initial=-1) + 1, self.blocks * BLOCK))
+        self.rows[row[row >= 0], at[row >= 0]] = weights[row >= 0]
+        order = np.lexsort((at, terms))
+        order = order[row[order] < 0]
+        terms, self.at, self.weight = terms[order], at[order].astype(np.int32), weights[order]
+        first = np.flatnonzero(np.diff(terms * self.blocks + self.at // BLOCK, prepend=-1))
+        self.cell_block = self.at[first] // BLOCK
+        self.cell_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.cell_start = np.append(first, len(terms)).astype(np.int32)
+        self.term_start = np.searchsorted(terms[first], np.arange(len(self.terms) + 1)).astype(np.int32)
+
+    def _vector(self, counts: dict[int, int], unseen: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of a text; ``unseen`` counts its words that no example has, which add to its length only."""
         terms = np.array(sorted(counts), np.int64)
-        weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights) if len(terms) else weights
-
-    def nearest(self, counts: tuple[tuple[int, int], ...], without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples with a term in common; ties to the smaller id.
-
-        Blocks are visited by falling bound; the search ends when no further block can hold a nearer one.
+        weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.worth[terms]
+        others = (1 + np.log(np.array([*unseen], np.float64))) * self.unseen
+        return terms, weights / np.sqrt(weights @ weights + others @ others) if len(terms) else weights
+
+    def nearest(self, counts: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the nearest examples with a term in common; ties to the smaller id."""
+        return next(self._nearest([self._vector(dict(counts))]))
+
+    def _nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], without: Iterable[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Nearest examples of each vector, if wanted without one position each."""
+        common = np.zeros((len(vectors), len(self.rows)))
+        for k, (terms, weights) in enumerate(vectors):
+            row = self.common[terms]
+            common[k, row[row >= 0]] = weights[row >= 0]
+        for (terms, weights), scores, left_out in zip(vectors, common @ self.rows, without or [-1] * len(vectors)):
+            rare = self.common[terms] < 0
+            yield self._search(terms[rare], weights[rare], scores, left_out)
+
+    def _search(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray, without: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the rare terms to the scores of the common ones, block by block.
+
+        Blocks are visited by falling bound, more at a time as the search goes on; it ends when no further
+        block can hold a nearer example.
         """
-        terms, weights = self._vector(dict(counts))
-        bound = weights @ self.highest[terms]
-        best, cosine = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            worst = cosine[-1] if len(best) == self.neighbours else 0.0
-            if bound[block] <= 0 or bound[block] < worst - 1e-12:
+        cells, sizes = _ranges(self.term_start[terms], self.term_start[terms + 1])
+        block, weights = self.cell_block[cells], np.repeat(weights, sizes)
+        bound = scores.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, weights * self.cell_most[cells], self.blocks)
+        order = np.argsort(-bound, kind="stable")
+        best, cosine, done, step = np.empty(0, np.int64), np.empty(0), 0, 4
+        while done < self.blocks:
+            worst = cosine[-1] - 1e-12 if len(best) == self.neighbours else 0.0
+            now = order[done:done + step]
+            now = now[(bound[now] > 0) & (bound[now] >= worst)]
+            if not len(now):
                 break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(terms, weights):
-                cell = slice(*self.start[t * self.blocks + block:][:2])
-                scores[self.at[cell] % BLOCK] += w * self.weight[cell]
-            hit = np.flatnonzero(scores > 0)
-            hit = hit[hit + block * BLOCK != without]
-            best, cosine = np.concatenate([best, hit + block * BLOCK]), np.concatenate([cosine, scores[hit].round(12)])
-            order = np.lexsort((self.ids[best], -cosine))[:self.neighbours]
-            best, cosine = best[order], cosine[order]
+            visited = np.zeros(self.blocks, bool)
+            visited[now] = True
+            chosen = visited[block]
+            found, sizes = _ranges(self.cell_start[cells[chosen]], self.cell_start[cells[chosen] + 1])
+            total = scores + np.bincount(self.at[found], np.repeat(weights[chosen], sizes) * self.weight[found], len(scores))
+            hit = (now[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            hit = hit[(total[hit] > 0) & (total[hit] >= worst) & (hit != without)]
+            best, cosine = np.concatenate([best, hit]), np.concatenate([cosine, total[hit].round(12)])
+            if len(best) > self.neighbours:
+                near = cosine >= np.partition(cosine, -self.neighbours)[-self.neighbours]
+                best, cosine = best[near], cosine[near]
+            order_found = np.lexsort((self.ids[best], -cosine))[:self.neighbours]
+            best, cosine = best[order_found], cosine[order_found]
+            done, step = done + step, step * 4
         return best, cosine
 
     def _vote(self, best: np.ndarray, cosine: np.ndarray) -> float:
@@ -98,19 +155,16 @@ class ExampleIndex:
         near = 1 / (1.1 - np.minimum(cosine, 1))
         return float((near @ self.labels[best] + self.rate) / (near.sum() + 1))
 
-    def _calibrate(self) -> None:
+    def _calibrate(self, examples: list[tuple[int, np.ndarray, np.ndarray]]) -> None:
         """Fit votes of left-out examples to their labels by logistic regression."""
         self.rate = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
         self.slope, self.offset, self.unknown = 1.0, 0.0, self.rate
-        counts = [[] for _ in self.ids]
-        for cell, at in enumerate(self.at):
-            counts[at].append(cell)
-        term = np.repeat(np.arange(len(self.terms)), np.diff(self.start[::self.blocks])) if len(self.terms) else []
         votes = np.full(len(self.ids), np.nan)
-        for k, cells in enumerate(counts):
-            best, cosine = self.nearest(tuple((int(term[c]), 1) for c in cells), k) if cells else ((), ())
-            if len(best):
-                votes[k] = self._vote(best, cosine)
+        for k in range(0, len(examples), TEXTS_AT_ONCE):
+            at, *vectors = zip(*examples[k:k + TEXTS_AT_ONCE])
+            for place, (best, cosine) in zip(at, self._nearest([*zip(*vectors)], at)):
+                if len(best):
+                    votes[place] = self._vote(best, cosine)
         known = ~np.isnan(votes)
         self.unknown = (self.labels[~known].sum() + self.rate) / ((~known).sum() + 1)
         if known.any():
@@ -122,14 +176,20 @@ class ExampleIndex:
                 fit = fit - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(2), x.T @ (p - self.labels[known]) + pull)
             self.slope, self.offset = np.clip(fit, [0.1, -5], [5, 5])
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability that a text is toxic, and the ids of the examples that say so."""
-        found = Counter(t for w in terms_of(text) if (t := self.terms.get(w)) is not None)
-        best, cosine = self.cached(tuple(sorted(found.items()))) if found else ((), ())
-        if not len(best):
-            return float(self.unknown), []
-        vote = self._vote(best, cosine)
-        return float(1 / (1 + np.exp(-(self.slope * np.log(vote / (1 - vote)) + self.offset)))), self.ids[best].tolist()
+    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text the probability that it is toxic, and the ids of the examples that say so."""
+        texts = list(texts)
+        for k in range(0, len(texts), TEXTS_AT_ONCE):
+            vectors = []
+            for words in map(Counter, map(terms_of, texts[k:k + TEXTS_AT_ONCE])):
+                found = {self.terms[w]: n for w, n in words.items() if w in self.terms}
+                vectors.append(self._vector(found, (n for w, n in words.items() if w not in self.terms)))
+            for best, cosine in self._nearest(vectors):
+                if len(best):
+                    vote = self._vote(best, cosine)
+                    yield float(1 / (1 + np.exp(-(self.slope * np.log(vote / (1 - vote)) + self.offset)))), self.ids[best].tolist()
+                else:
+                    yield float(self.unknown), []
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,46 +201,32 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_examples: int = MOST_EXAMPLES,
-                 most_terms: int = MOST_TERMS) -> ExampleIndex:
-    """Index of at most ``most_examples`` labelled documents over the terms that tell the labels apart.
+def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_examples: int = MOST_EXAMPLES) -> ExampleIndex:
+    """Index of at most ``most_examples`` labelled documents over all their words.
 
     Documents that share the lowest and highest hash of their words, as most near copies do for one of two
-    hashes, count as one. A term must occur
-    in several examples and depend on the label by the chi-square statistic. Without labels or without such
-    terms every text gets the overall rate.
+    hashes, count as one. Without labels every text gets the overall rate.
     """
     ship_package(docs.sparkSession)
     rows = labelled_sample(docs, labels, label, most_examples, "text").mapInPandas(
         _count_terms, "doc_id long, label int, one array<long>, two array<long>, terms array<string>, counts array<int>")
     for key in ("one", "two"):
         rows = rows.groupBy(key).agg(F.min(F.struct("doc_id", *rows.drop("doc_id", key).columns)).alias("row")).select(key, "row.*")
-    rows = persist_table(rows, "examples")
-    n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    a, b = F.col("toxic"), F.col("n") - F.col("toxic")
-    c, d = F.lit(float(toxic)) - a, F.lit(float(n - toxic)) - b
-    chi_square = n * F.pow(a * d - b * c, F.lit(2)) / F.greatest((a + b) * (c + d) * toxic * (n - toxic), F.lit(1.0))
-    pairs = rows.select("doc_id", "label", F.explode(F.arrays_zip("terms", "counts")).alias("pair")).select("doc_id", "label", "pair.*")
-    telling = (pairs.groupBy("terms").agg(F.count("*").cast("double").alias("n"), F.sum("label").alias("toxic"))
-               .where(F.col("n") >= LEAST_EXAMPLES_OF_TERM).withColumn("chi_square", chi_square)
-               .where(F.col("chi_square") >= LEAST_CHI_SQUARE).orderBy(F.desc("chi_square"), "terms").limit(most_terms))
-    kept = pairs.join(F.broadcast(telling.select("terms")), "terms").groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("terms", "counts"))).alias("counts"))
-    found = rows.select("doc_id", "label").join(kept, "doc_id", "left").collect()
-    return ExampleIndex([(r["doc_id"], r["label"], r["counts"] or {}) for r in found])
+    found = rows.select("doc_id", "label", "terms", "counts").toArrow().sort_by("doc_id")
+    return ExampleIndex((r["doc_id"], r["label"], dict(zip(r["terms"], r["counts"]))) for b in found.to_batches(256) for r in b.to_pylist())
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``doc_id``, ``toxicity`` (0 to 1) and ``evidence`` (ids of the nearest examples) of every row.
 
-    Whole texts are scored, and nothing but the text. Null and empty texts, and texts without any telling
-    term, get the rate of toxic examples among such texts and no evidence.
+    Whole texts are scored, and nothing but the text. Null and empty texts, and texts that share no
+    word with any example, get the rate of toxic examples among such texts and no evidence.
     """
     ship_package(docs.sparkSession)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores, evidence = zip(*map(index.score, batch["text"])) if len(batch) else ((), ())
+            scores, evidence = zip(*index.score(batch["text"])) if len(batch) else ((), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxicity": scores, "evidence": evidence})
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, toxicity double, evidence array<long>")
@@ -189,5 +235,5 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 def drop_toxic(docs: DataFrame, index: ExampleIndex, least: float = 0.3) -> DataFrame:
     """The documents whose toxicity is below ``least``, all columns unchanged; null texts are scored as empty."""
     ship_package(docs.sparkSession)
-    toxicity = F.pandas_udf(lambda texts: texts.map(lambda t: index.score(t)[0]).astype("float64"), "double")
+    toxicity = F.pandas_udf(lambda texts: pd.Series([s for s, _ in index.score(texts)], dtype="float64"), "double")
     return docs.where(toxicity("text") < least)

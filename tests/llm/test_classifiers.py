@@ -36,6 +36,30 @@ def test_neighbours_are_exact():
         assert index.ids[index.nearest(counts)[0]].tolist() == expected
 
 
+def test_neighbours_by_rare_words_are_exact():
+    random = np.random.default_rng(2)
+    texts = [{f"t{int(t)}": int(n) for t, n in zip(random.zipf(1.3, 30) % 5000, random.integers(1, 4, 30))} for _ in range(1500)]
+    index = toxicity.ExampleIndex([(k, int(k % 5 == 0), counts) for k, counts in enumerate(texts)], 9)
+    assert 0 < len(index.rows) < len(index.terms) == len(set().union(*texts))
+    rows = np.zeros((len(texts), len(index.terms)))
+    for row, counts in zip(rows, texts):
+        terms, weights = index._vector({index.terms[t]: n for t, n in counts.items()})
+        row[terms] = weights
+    for query in range(0, 1500, 50):
+        cosine = (rows @ rows[query]).round(12)
+        expected = [k for k in np.lexsort((np.arange(1500), -cosine)) if cosine[k] > 0][:9]
+        best, found = index.nearest(tuple((index.terms[t], n) for t, n in texts[query].items()))
+        assert index.ids[best].tolist() == expected and np.allclose(found, cosine[expected])
+
+
+def test_a_text_is_found_by_words_of_one_example(spark):
+    texts = [f"a{k} b{k} c{k}" for k in range(40)]
+    docs = documents(spark, texts + texts)
+    labels = spark.createDataFrame([(k + 1, int(k % 4 == 0)) for k in range(40)], "doc_id long, label int")
+    rows = toxicity.score_toxicity(docs, toxicity.fit_examples(docs, labels, "label")).where("doc_id > 40").collect()
+    assert len(rows) == 40 and all(r.evidence[0] == r.doc_id - 40 for r in rows)
+
+
 def test_toxic_texts_are_found(spark):
     docs, labels, held_out = labelled(spark, ["fine", "kind", "calm"], ["vile", "nasty", "foul"])
     index = toxicity.fit_examples(docs, labels, "label")
