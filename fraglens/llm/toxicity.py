@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from zlib import crc32
+from functools import lru_cache
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -18,9 +20,11 @@ from fraglens.session import ship_package
 
 MOST_EXAMPLES = 12_000
 TELLING_CHI_SQUARE = 20.0
-COMMON_SHARE = 1 / 8
+COMMON_SHARE = 1 / 16
+FEW_EXAMPLES = 32
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 8
 TEXTS_AT_ONCE = 64
 WORD = re.compile(r"\w+")
 
@@ -36,40 +40,56 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
 
+def _alike(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Order in which similar rows stand together: halved along the widest direction down to single blocks."""
+    if len(order) <= BLOCK or not rows.shape[1]:
+        return order
+    part = rows[order] - rows[order].mean(axis=0)
+    spread = part.T @ part
+    widest = spread[spread.diagonal().argmax()]
+    for _ in range(8):
+        widest = spread @ (widest / max(np.linalg.norm(widest), 1e-30))
+    order = order[np.argsort(part @ widest, kind="stable")]
+    half = -(-len(order) // BLOCK) // 2 * BLOCK
+    return np.concatenate([_alike(rows, order[:half]), _alike(rows, order[half:])])
+
+
 class ExampleIndex:
     """Inverted index over TF-IDF vectors of labelled examples, cut into blocks with maximum weights.
 
     ``examples`` has rows of (id, label, {term: count}). Every term is indexed; those that depend on the
-    label weigh more, by their chi-square statistic. Examples that share their heaviest term stand
-    together, so that most blocks have low maxima for any one query. Terms of many examples would be in
-    every block, so their part of the cosines is computed for all examples at once and enters the bounds
-    exactly.
+    label weigh more, by their chi-square statistic. Examples with similar common words, as
+    those of one language, stand together, so that many blocks have low maxima for any one query. Terms of
+    many examples would be in every block, so their part of the cosines is computed for all examples at
+    once and enters the bounds exactly, as does that of terms of few examples.
     """
 
     def __init__(self, examples: Iterable[tuple[int, int, dict[str, int]]], neighbours: int = NEIGHBOURS):
         self.terms, self.neighbours = {}, neighbours
-        ids, labels, sizes, terms, counts = (array("q") for _ in range(5))
+        ids, labels, sizes, terms, counts = map(array, "qiiii")
         for name, label, found in examples:
             ids.append(name)
             labels.append(label)
             sizes.append(len(found))
             terms.extend(self.terms.setdefault(t, len(self.terms)) for t in found)
             counts.extend(found.values())
-        ids, labels, sizes, terms, counts = (np.array(x, np.int64) for x in (ids, labels, sizes, terms, counts))
-        at = np.repeat(np.arange(len(ids)), sizes)
-        self.weigh_terms(np.bincount(terms, minlength=len(self.terms)), np.bincount(terms, labels[at], len(self.terms)), len(ids), labels.sum())
-        weights = (1 + np.log(counts)) * self.worth[terms]
-        weights /= np.sqrt(np.bincount(at, weights ** 2, len(ids)))[at]
-        heaviest, most = np.full(len(ids), -1), np.zeros(len(ids))
-        rising = np.argsort(weights, kind="stable")
-        heaviest[at[rising]], most[at[rising]] = terms[rising], weights[rising]
-        order = np.lexsort((ids, -most, heaviest))
-        self.ids, self.labels = ids[order], labels[order].astype(np.float64)
-        place = np.empty(len(ids), np.int64)
+        ids, labels, sizes, terms, counts = (np.frombuffer(x, x.typecode) for x in (ids, labels, sizes, terms, counts))
+        at = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        self._file(ids, labels, terms, at, counts)
+        order = _alike(self.rows.T.astype(np.float32), np.argsort(ids, kind="stable"))
+        place = np.empty(len(ids), np.int32)
         place[order] = np.arange(len(ids))
-        self._file(terms, place[at], weights)
-        ends = np.cumsum(sizes)
-        self._calibrate([(place[k], terms[ends[k] - sizes[k]:ends[k]], weights[ends[k] - sizes[k]:ends[k]]) for k in order])
+        at = place[at]
+        filed = np.lexsort((at, terms))
+        found = ids[order], labels[order], terms[filed], at[filed], counts[filed]
+        self._file(*found)
+        small = (x if x.min(initial=0) < 0 else x.astype(np.min_scalar_type(x.max(initial=0))) for x in found)
+        self.packed = compress(pickle.dumps((list(self.terms), neighbours, *small)), 1)
+        self.rate = (labels.sum() + 0.5) / (len(labels) + 1)
+        self.slope, self.offset, self.unknown = 1.0, 0.0, self.rate
+
+    def __reduce__(self):
+        return _unpacked, (self.packed, (self.rate, self.slope, self.offset, self.unknown))
 
     def weigh_terms(self, spread: np.ndarray, toxic: np.ndarray, examples: int, all_toxic: int) -> None:
         """Inverse document frequency of each term, times its chi-square statistic where that is telling."""
@@ -82,19 +102,26 @@ class ExampleIndex:
         self.common = np.full(len(spread), -1, np.int32)
         self.common[common] = np.arange(len(common))
 
-    def _file(self, terms: np.ndarray, at: np.ndarray, weights: np.ndarray) -> None:
-        """Lay out the weights: common terms as full rows, the others by term and block with maxima."""
-        self.blocks, row = -(-len(self.ids) // BLOCK), self.common[terms]
+    def _file(self, ids: np.ndarray, labels: np.ndarray, terms: np.ndarray, at: np.ndarray, counts: np.ndarray) -> None:
+        """Lay out the weights: common terms as full rows, the others by term, and by block with maxima unless few have them."""
+        self.ids, self.labels = ids, labels.astype(np.float64)
+        self.weigh_terms(np.bincount(terms, minlength=len(self.terms)), np.bincount(terms, labels[at], len(self.terms)), len(ids), labels.sum())
+        weights = (1 + np.log(counts)) * self.worth[terms]
+        weights /= np.sqrt(np.bincount(at, weights ** 2, len(ids)))[at]
+        self.blocks, row = -(-len(ids) // BLOCK), self.common[terms]
         self.rows = np.zeros((self.common.max(initial=-1) + 1, self.blocks * BLOCK))
         self.rows[row[row >= 0], at[row >= 0]] = weights[row >= 0]
-        order = np.lexsort((at, terms))
-        order = order[row[order] < 0]
-        terms, self.at, self.weight = terms[order], at[order].astype(np.int32), weights[order]
-        first = np.flatnonzero(np.diff(terms * self.blocks + self.at // BLOCK, prepend=-1))
-        self.cell_block = self.at[first] // BLOCK
-        self.cell_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
-        self.cell_start = np.append(first, len(terms)).astype(np.int32)
-        self.term_start = np.searchsorted(terms[first], np.arange(len(self.terms) + 1)).astype(np.int32)
+        order = np.flatnonzero(row < 0)
+        order = order[np.argsort(terms[order], kind="stable")]
+        terms, self.at, self.weight = terms[order], at[order], weights[order]
+        self.term_start = np.searchsorted(terms, np.arange(len(self.terms) + 1))
+        middle = np.flatnonzero(np.diff(self.term_start) > FEW_EXAMPLES)
+        self.middle = np.full(len(self.terms), -1, np.int32)
+        self.middle[middle] = np.arange(len(middle))
+        cell, row = terms.astype(np.int64) * self.blocks + self.at // BLOCK, self.middle[terms]
+        self.cell_start = np.searchsorted(cell, middle[:, None] * self.blocks + np.arange(self.blocks + 1)).astype(np.int32)
+        self.highest = np.zeros((len(middle), self.blocks))
+        np.maximum.at(self.highest, (row[row >= 0], self.at[row >= 0] // BLOCK), self.weight[row >= 0])
 
     def _vector(self, counts: dict[int, int], unseen: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a text; ``unseen`` counts its words that no example has, which add to its length only."""
@@ -118,53 +145,59 @@ class ExampleIndex:
             yield self._search(terms[rare], weights[rare], scores, left_out)
 
     def _search(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray, without: int) -> tuple[np.ndarray, np.ndarray]:
-        """Add the rare terms to the scores of the common ones, block by block.
+        """Add the other terms to the scores of the common ones, block by block.
 
-        Blocks are visited by falling bound, more at a time as the search goes on; it ends when no further
-        block can hold a nearer example.
+        Blocks are visited by falling bound, first a few and then all that can hold a nearer example.
         """
-        cells, sizes = _ranges(self.term_start[terms], self.term_start[terms + 1])
-        block, weights = self.cell_block[cells], np.repeat(weights, sizes)
-        bound = scores.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, weights * self.cell_most[cells], self.blocks)
+        few = self.middle[terms] < 0
+        scores = scores + self._products(self.term_start[terms[few]], self.term_start[terms[few] + 1], weights[few])
+        rows, weights = self.middle[terms[~few]], weights[~few]
+        starts, bound = self.cell_start[rows], scores.reshape(-1, BLOCK).max(axis=1) + weights @ self.highest[rows]
         order = np.argsort(-bound, kind="stable")
-        best, cosine, done, step = np.empty(0, np.int64), np.empty(0), 0, 4
-        while done < self.blocks:
+        best, cosine = np.empty(0, np.int64), np.empty(0)
+        for now in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
             worst = cosine[-1] - 1e-12 if len(best) == self.neighbours else 0.0
-            now = order[done:done + step]
-            now = now[(bound[now] > 0) & (bound[now] >= worst)]
-            if not len(now):
-                break
-            visited = np.zeros(self.blocks, bool)
-            visited[now] = True
-            chosen = visited[block]
-            found, sizes = _ranges(self.cell_start[cells[chosen]], self.cell_start[cells[chosen] + 1])
-            total = scores + np.bincount(self.at[found], np.repeat(weights[chosen], sizes) * self.weight[found], len(scores))
+            now = np.sort(now[(bound[now] > 0) & (bound[now] >= worst)])
+            total = scores + self._products(starts[:, now].ravel(), starts[:, now + 1].ravel(), np.repeat(weights, len(now)))
             hit = (now[:, None] * BLOCK + np.arange(BLOCK)).ravel()
             hit = hit[(total[hit] > 0) & (total[hit] >= worst) & (hit != without)]
             best, cosine = np.concatenate([best, hit]), np.concatenate([cosine, total[hit].round(12)])
             if len(best) > self.neighbours:
                 near = cosine >= np.partition(cosine, -self.neighbours)[-self.neighbours]
                 best, cosine = best[near], cosine[near]
-            order_found = np.lexsort((self.ids[best], -cosine))[:self.neighbours]
-            best, cosine = best[order_found], cosine[order_found]
-            done, step = done + step, step * 4
+            nearest = np.lexsort((self.ids[best], -cosine))[:self.neighbours]
+            best, cosine = best[nearest], cosine[nearest]
         return best, cosine
 
+    def _products(self, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each position the sum of its filed weights in the given stretches, times the weight of each stretch."""
+        found, sizes = _ranges(starts, ends)
+        return np.bincount(self.at[found], np.repeat(weights, sizes) * self.weight[found], self.rows.shape[1])
+
     def _vote(self, best: np.ndarray, cosine: np.ndarray) -> float:
         """Share of toxic neighbours, near ones counting more, drawn towards the overall rate."""
         near = 1 / (1.1 - np.minimum(cosine, 1))
         return float((near @ self.labels[best] + self.rate) / (near.sum() + 1))
 
-    def _calibrate(self, examples: list[tuple[int, np.ndarray, np.ndarray]]) -> None:
+    def left_out_votes(self, block: int) -> Iterator[tuple[int, float]]:
+        """Position and vote of each example of a block, judged by the others; no vote without neighbours."""
+        places = range(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
+        inside = np.flatnonzero(self.at // BLOCK == block)
+        rare = np.searchsorted(self.term_start, inside, "right") - 1
+        common = np.flatnonzero(self.common >= 0)
+        vectors = []
+        for place in places:
+            mine, row = self.at[inside] == place, self.rows[:, place]
+            vectors.append((np.concatenate([common[row > 0], rare[mine]]), np.concatenate([row[row > 0], self.weight[inside[mine]]])))
+        for place, (best, cosine) in zip(places, self._nearest(vectors, places)):
+            if len(best):
+                yield place, self._vote(best, cosine)
+
+    def calibrate(self, found: Iterable[tuple[int, float]]) -> None:
         """Fit votes of left-out examples to their labels by logistic regression."""
-        self.rate = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
-        self.slope, self.offset, self.unknown = 1.0, 0.0, self.rate
         votes = np.full(len(self.ids), np.nan)
-        for k in range(0, len(examples), TEXTS_AT_ONCE):
-            at, *vectors = zip(*examples[k:k + TEXTS_AT_ONCE])
-            for place, (best, cosine) in zip(at, self._nearest([*zip(*vectors)], at)):
-                if len(best):
-                    votes[place] = self._vote(best, cosine)
+        for place, vote in found:
+            votes[place] = vote
         known = ~np.isnan(votes)
         self.unknown = (self.labels[~known].sum() + self.rate) / ((~known).sum() + 1)
         if known.any():
@@ -192,28 +225,41 @@ class ExampleIndex:
                     yield float(self.unknown), []
 
 
+@lru_cache(1)
+def _unpacked(packed: bytes, fit: tuple[float, float, float, float]) -> ExampleIndex:
+    """The index from its packed word counts, laid out once in each process."""
+    index = ExampleIndex.__new__(ExampleIndex)
+    terms, index.neighbours, ids, *found = pickle.loads(decompress(packed))
+    index.terms = {t: k for k, t in enumerate(terms)}
+    index._file(ids.astype(np.int64), *(x.astype(np.int32) for x in found))
+    index.rate, index.slope, index.offset, index.unknown = fit
+    return index
+
+
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = [Counter(terms_of(t)) for t in batch["text"]]
-        hashes = [[crc32(w.encode()) for w in c] or [0] for c in counts]
-        again = [[h * 2654435761 % (1 << 32) for h in row] for row in hashes]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "one": [[min(h), max(h)] for h in hashes], "two": [[min(h), max(h)] for h in again],
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
                             "terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_examples: int = MOST_EXAMPLES) -> ExampleIndex:
     """Index of at most ``most_examples`` labelled documents over all their words.
 
-    Documents that share the lowest and highest hash of their words, as most near copies do for one of two
-    hashes, count as one. Without labels every text gets the overall rate.
+    Copies count as often as they occur. Without labels every text gets the overall rate.
     """
     ship_package(docs.sparkSession)
     rows = labelled_sample(docs, labels, label, most_examples, "text").mapInPandas(
-        _count_terms, "doc_id long, label int, one array<long>, two array<long>, terms array<string>, counts array<int>")
-    for key in ("one", "two"):
-        rows = rows.groupBy(key).agg(F.min(F.struct("doc_id", *rows.drop("doc_id", key).columns)).alias("row")).select(key, "row.*")
-    found = rows.select("doc_id", "label", "terms", "counts").toArrow().sort_by("doc_id")
-    return ExampleIndex((r["doc_id"], r["label"], dict(zip(r["terms"], r["counts"]))) for b in found.to_batches(256) for r in b.to_pylist())
+        _count_terms, "doc_id long, label int, terms array<string>, counts array<int>")
+    index = ExampleIndex((r["doc_id"], r["label"], dict(zip(r["terms"], r["counts"])))
+                         for b in rows.toArrow().sort_by("doc_id").to_batches(256) for r in b.to_pylist())
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch["id"]:
+                yield pd.DataFrame(index.left_out_votes(block), columns=["place", "vote"])
+    index.calibrate(sorted(docs.sparkSession.range(index.blocks).mapInPandas(judge, "place long, vote double").collect()))
+    return index
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:

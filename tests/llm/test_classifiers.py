@@ -60,6 +60,12 @@ def test_a_text_is_found_by_words_of_one_example(spark):
     assert len(rows) == 40 and all(r.evidence[0] == r.doc_id - 40 for r in rows)
 
 
+def test_examples_with_common_words_are_all_kept(spark):
+    docs = documents(spark, [f"a{k} b{k} c{k} and so on" for k in range(40)])
+    labels = spark.createDataFrame([(k + 1, int(k % 4 == 0)) for k in range(40)], "doc_id long, label int")
+    assert sorted(toxicity.fit_examples(docs, labels, "label").ids.tolist()) == list(range(1, 41))
+
+
 def test_toxic_texts_are_found(spark):
     docs, labels, held_out = labelled(spark, ["fine", "kind", "calm"], ["vile", "nasty", "foul"])
     index = toxicity.fit_examples(docs, labels, "label")
