@@ -13,6 +13,7 @@ from fraglens.llm.components import connected_components, local_roots
 from fraglens.session import persist_table, ship_package
 
 PASSES = 32
+FURTHER_PASSES = 16
 WINDOW = 48
 HASH_BITS = 64
 ROWS_AT_ONCE = 1 << 14
@@ -32,20 +33,31 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def sort_keys(rows: np.ndarray, passes: int) -> np.ndarray:
-    """For each row and pass, the signs of random projections joined to one sortable number."""
-    planes = np.random.default_rng(rows.shape[1]).standard_normal((rows.shape[1], passes * HASH_BITS))
+def sort_keys(rows: np.ndarray, passes: int, turn: int = 0) -> np.ndarray:
+    """For each row and pass, the signs of random projections joined to one sortable number; new ones each turn."""
+    planes = np.random.default_rng([rows.shape[1], turn]).standard_normal((rows.shape[1], passes * HASH_BITS))
     bits = (rows @ planes > 0).reshape(len(rows), passes, HASH_BITS)
     return np.packbits(bits, axis=2).view(">i8").reshape(len(rows), passes).astype(np.int64)
 
 
-def _add_keys(passes: int):
+def _centres(groups: DataFrame) -> dict[int, np.ndarray]:
+    """Mean direction of the vectors of each length."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for width, part in batch.groupby("width"):
+                yield pd.DataFrame({"width": width, "at": range(width), "total": unit_rows(part["vector"]).sum(axis=0), "n": len(part)})
+    found = (groups.select("vector", "width").mapInPandas(add_up, "width int, at int, total double, n long")
+             .groupBy("width", "at").agg((F.sum("total") / F.sum("n")).alias("mean")).toPandas().sort_values("at"))
+    return {int(width): part["mean"].to_numpy().round(9) for width, part in found.groupby("width")}
+
+
+def _add_keys(passes: int, turn: int, centres: dict[int, np.ndarray]):
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, part in batch.groupby(batch["vector"].map(len)):
+            for width, part in batch.groupby("width"):
                 for k in range(0, len(part), ROWS_AT_ONCE // 4):
                     chunk = part.iloc[k:k + ROWS_AT_ONCE // 4]
-                    yield chunk.assign(sort_keys=list(sort_keys(unit_rows(chunk["vector"]), passes)))
+                    yield chunk.assign(sort_keys=list(sort_keys(unit_rows(chunk["vector"]) - centres[width], passes, turn)))
     return add
 
 
@@ -88,11 +100,12 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
                            least_cosine: float = 0.9, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
     """Near-duplicate group and number of partners of every vector.
 
-    In each pass the distinct vectors are sorted by a string of random projection signs, and each is
-    compared with the next ``window`` vectors. Pairs whose cosine in double precision is at least
+    In each pass the distinct vectors are sorted by a string of random projection signs, taken from their
+    mean so that vectors of one narrow direction are told apart, and each is compared with the next
+    ``window`` vectors. After the first ``passes`` further ones follow until several in a row join nothing new. Pairs whose cosine in double precision is at least
     ``least_cosine`` are links; links of all passes are joined to components. Inside a component all
     pairs are then verified in blocks, so a group larger than the window still counts every partner.
-    Pairs that no pass brings together are missed; more passes find more.
+    Pairs that no pass brings together are missed.
 
     Returns one row per input row: ``node`` (the id), ``n_links`` (other vectors linked directly,
     copies included), ``component_id`` (smallest id reachable) and ``kept`` (whether that is the row's
@@ -106,14 +119,18 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
         rows.where(linkable).withColumn("vector", F.transform("vector", lambda x: x + F.lit(0).cast("float")))
         .groupBy("vector").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
         .withColumn("width", F.size("vector")), "distinct_vectors")
-    keyed = groups.select("node", "vector", "width").mapInPandas(
-        _add_keys(passes), groups.select("node", "vector", "width").withColumn(
-            "sort_keys", F.array(F.lit(0).cast("long"))).schema)
-    order = ["pass", "width", "sort_key", "node"]
-    links = (keyed.select("node", "vector", "width", F.posexplode("sort_keys").alias("pass", "sort_key"))
-             .repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInPandas(_window_links(least_cosine, window), "a long, b long"))
-    component = persist_table(connected_components(links), "vector_components")
+    centres, turn = _centres(groups), 0
+    component = connected_components(_pass_links(groups, centres, passes, turn, least_cosine, window))
+    while True:
+        turn += 1
+        links = _pass_links(groups, centres, FURTHER_PASSES, turn, least_cosine, window)
+        for end in ("a", "b"):
+            links = (links.join(component.select(F.col("node").alias(end), F.col("component").alias("root")), end, "left")
+                     .withColumn(end, F.coalesce("root", end)).drop("root"))
+        links = persist_table(links.where("a != b").distinct(), "new_links")
+        if links.isEmpty():
+            break
+        component = connected_components(links.unionByName(component.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     member = persist_table(
         groups.join(component, "node").unionByName(
             groups.join(component.select(F.col("component").alias("node")).distinct(), "node")
@@ -129,6 +146,16 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
             .withColumn("kept", F.expr("node <=> component_id")))
 
 
+def _pass_links(groups: DataFrame, centres: dict[int, np.ndarray], passes: int, turn: int, least_cosine: float, window: int) -> DataFrame:
+    """Links that one turn of sorted passes finds."""
+    rows = groups.select("node", "vector", "width")
+    keyed = rows.mapInPandas(_add_keys(passes, turn, centres), rows.withColumn("sort_keys", F.array(F.lit(0).cast("long"))).schema)
+    order = ["pass", "width", "sort_key", "node"]
+    return (keyed.select("node", "vector", "width", F.posexplode("sort_keys").alias("pass", "sort_key"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInPandas(_window_links(least_cosine, window), "a long, b long"))
+
+
 def _partners(member: DataFrame, least_cosine: float) -> DataFrame:
     """Partners of each component member, all pairs compared in blocks of bounded size."""
     blocks = member.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))

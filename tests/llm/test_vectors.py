@@ -34,6 +34,22 @@ def test_links_match_all_pairs(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k, _ in ODD)
 
 
+def narrow_pairs(count, pairs):
+    """Vectors with a mean cosine of 0.7 to each other, the last ``pairs`` near to the first."""
+    random = np.random.default_rng(5)
+    rows = random.standard_normal((count, 64)) / 8
+    rows[-pairs:] = rows[:pairs] + random.standard_normal((pairs, 64)) / 25
+    return (rows * 0.3 ** 0.5 + 0.7 ** 0.5 / 8).astype(np.float32)
+
+
+def test_pairs_in_a_narrow_group_are_found(spark):
+    rows = narrow_pairs(3000, 300)
+    found = vectors.near_duplicate_vectors(table(spark, [(k, v.tolist()) for k, v in enumerate(rows)]), passes=4, window=2)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(rows)
+    assert links >= 600 and 0.98 * links <= found.agg({"n_links": "sum"}).first()[0] <= links
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicate_vectors(table(spark, [])).count() == 0
 
