@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.llm import examples, mixing, privacy, quality, search, simhash, tokens, toxicity, urls, vectors, warc
+from fraglens.llm import (divergence, examples, licenses, mixing, privacy, quality, search, simhash, tokens, toxicity, urls,
+                          vectors, warc, whitening)
 from fraglens.plans.tables import table_path
 from fraglens.session import fresh_subdir
 
 HOST_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
               ("block", "net", "/es/"), ("block", "net", "/fr/")]
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +102,28 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document, with their inclusion scores."""
     return tokens.encode(table(spark, data_dir, "documents"), tokens.default_model())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 16 leading components of the table, uncorrelated and of unit variance."""
+    # whole numbers, moved away from zero, make the sums exact
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double") + 1_000_000)
+    rows = table(spark, data_dir, "embeddings").where(vectors.usable("embedding")).select(F.col("vec_id").alias("node"), whole.alias("vector"))
+    return whitening.whiten(rows, whitening.fit_whitening(rows)).select(
+        F.col("node").alias("vec_id"), "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language by their words, and the words by which each source stands out."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document, by number, place and label."""
+    found = licenses.scan_licenses(table(spark, data_dir, "documents"), LICENSE_PHRASES).withColumn("base", F.filter("spans", lambda s: s["phrase"]))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform("base", lambda s: s["start"].cast("long"))
+    return found.select("doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels("base").alias("base_labels"), labels("spans").alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
