@@ -36,6 +36,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def plain_path(uri: Column) -> Column:
+    """A path as it was written, from the URL-encoded form in which Spark states a row's file."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def sample_id_from_path(path: Column) -> Column:
     """Sample id of an alignment file: base name, without a final '.bam',
     with every occurrence of the study suffix removed."""

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraglens.functions.columns import PROPER_PAIR_BIT, has_bits
 from fraglens.operators import extract, insert_sizes, matrix, methylation, motifs, positions
 from fraglens.plans import tables
 from fraglens.session import exact_names, fresh_subdir, persist_table
 from fraglens.sources import sinks
-from fraglens.sources.bam import decode_files
+from fraglens.sources.bam import bam_folder, decode_files
 from fraglens.sources.reads import bam_ingest as ingest_records
-from fraglens.sources.reads import file_sample_ids
+from fraglens.sources.reads import file_sample_ids, with_sample_id
 from fraglens.sources.sheet import latest_sheet, sheet_conflicts
 
 
@@ -39,16 +40,35 @@ def bam_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.schema(typed.schema).parquet(path).select(*cols)
 
 
-def bam_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delivered_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The BAM files of a delivery: those under ``folder``, or the table ``bam_files`` of the data folder."""
+    return bam_folder(spark, folder) if folder else tables.bam_files(spark, data_dir).withColumn("landed_at", F.current_timestamp())
+
+
+def bam_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
     """Decode a delivery of BAM files into the typed read table, partitioned by sample_id; damaged files are listed apart."""
-    files = tables.bam_files(spark, data_dir).withColumn("landed_at", F.current_timestamp())
-    landed, damaged = decode_files(files)
+    landed, damaged = decode_files(delivered_files(spark, data_dir, folder))
     sinks.write_table(damaged, _out(spark, out_dir, "damaged_files"))
     typed, path = ingest_records(landed).drop("landed_at"), _out(spark, out_dir, "decoded_reads")
     sinks.write_per_sample(typed, path)
     return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
+def bam_selection(spark: SparkSession, data_dir: str, samples: list[str] | None = None, flags: int = PROPER_PAIR_BIT,
+                  fields: tuple[str, ...] = ("sample_id", "flag", "pos", "tlen", "seq", "tags"),
+                  out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+    """Chosen fields of the records that have every bit of ``flags``, from the files of the chosen samples (all: None).
+
+    Files of other samples are not opened. Damaged ones among the files read are listed apart.
+    """
+    files = with_sample_id(delivered_files(spark, data_dir, folder))
+    if samples is not None:
+        files = files.where(F.col("sample_id").isin(samples))
+    landed, damaged = decode_files(files.drop("sample_id"), ["flag", *(f for f in fields if f not in ("sample_id", "flag"))])
+    sinks.write_table(damaged, _out(spark, out_dir, "damaged_files"))
+    return with_sample_id(landed).where(has_bits(F.col("flag"), flags)).select(*fields)
+
+
 def proper_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Properly paired records (flag bit 0x2), written as the filtered read table."""
     kept = extract.proper_pairs(tables.reads(spark, data_dir))
@@ -173,9 +193,8 @@ def position_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Region counts per sample; sparse bins published per sample."""
-    reads = tables.reads(spark, data_dir)
-    summary = persist_table(positions.position_summary(reads), "position_summary")
-    sinks.write_per_sample(positions.position_bins(reads), _out(spark, out_dir, "position_bins"),
+    summary, bins = positions.summary_and_bins(tables.reads(spark, data_dir))
+    sinks.write_per_sample(bins, _out(spark, out_dir, "position_bins"),
                            one_file_per_sample=True)
     sinks.write_table(summary, _out(spark, out_dir, "position_summary"), sep=" ")
     return summary

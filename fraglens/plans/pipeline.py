@@ -10,6 +10,7 @@ seeded, so a resumed run gives the same tables as an uninterrupted one.
 
 from __future__ import annotations
 
+import functools
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,11 +69,14 @@ def full_run(spark: SparkSession, alignments: str, sheet: str, out_dir: str,
 
     ``alignments`` is a landed record table (Parquet) or, with
     ``alignment_format="bam"``, a folder of BAM files, which is first landed
-    as a Parquet stage so later stages never decode BAM again.
+    as a Parquet stage so later stages never decode BAM again; ``damaged_files``
+    lists those that gave no records, with the reason.
     """
     stages = Stages(spark, out_dir)
     if alignment_format == "bam":
-        landed = stages.table("landed_reads", lambda: read_bam(spark, alignments), publish=False)
+        decoded = functools.cache(lambda: read_bam(spark, alignments))
+        landed = stages.table("landed_reads", lambda: decoded()[0], publish=False)
+        stages.table("damaged_files", lambda: decoded()[1])
         reads = with_sample_id(landed)
     else:
         reads = load_reads(spark, alignments)

@@ -9,7 +9,7 @@ from fraglens.operators import cohort, evaluation, matrix, models, positions
 from fraglens.operators.folds import stratified_folds
 from fraglens.plans import tables
 from fraglens.plans.selection import ModelInputs
-from fraglens.session import fresh_subdir, persist_table
+from fraglens.session import fresh_subdir
 from fraglens.sources import sinks
 
 
@@ -26,11 +26,10 @@ def _write_all(spark: SparkSession, out_dir: str, outputs: dict[str, DataFrame])
 def position_cohort_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bin density profiles, regional shares and their tests; returns (table_name, n_rows)."""
     out_dir = out_dir or fresh_subdir(spark, "position_report")
-    reads = tables.reads(spark, data_dir)
     sheet = tables.sheet_lines(spark, data_dir)
-    summary = persist_table(positions.position_summary(reads), "position_summary")
+    summary, bins = positions.summary_and_bins(tables.reads(spark, data_dir))
     return _write_all(spark, out_dir, {
-        "cohort_bin_density": cohort.zero_filled_density(cohort.cohort_bin_counts(positions.position_bins(reads), sheet)),
+        "cohort_bin_density": cohort.zero_filled_density(cohort.cohort_bin_counts(bins, sheet)),
         "region_proportions": cohort.region_proportions(summary, sheet),
         "region_ttest": cohort.region_ttest(summary, sheet),
     })

@@ -10,6 +10,7 @@ import io
 import struct
 import zlib
 from collections.abc import Iterator
+from types import SimpleNamespace
 from urllib.parse import quote
 
 import pandas as pd
@@ -29,6 +30,8 @@ ARRAY_TYPES = {"c": "b", "C": "B", "s": "h", "S": "H", "i": "i", "I": "I", "f":
 INTEGER_TYPES = {"c": "b", "C": "B", "s": "h", "S": "H", "i": "i", "I": "I"}
 PIECE_BYTES = 1 << 17
 RUN_BYTES = 1 << 20
+PART_BYTES = 1 << 22
+MOST_BLOCK_BYTES = 1 << 16
 PAIRS = [a + b for a in SEQ_CODES for b in SEQ_CODES]
 PRINTED_QUALITY = bytes(min(q + 33, 255) for q in range(256))
 
@@ -51,6 +54,7 @@ class _Stream:
 
     def __init__(self, raw):
         self.blocks, self.held, self.at, self.last = _unpacked(raw), b"", 0, None
+        self.passed = 0
 
     def read(self, n: int) -> bytes:
         while len(self.held) - self.at < n and (block := next(self.blocks, None)) is not None:
@@ -58,6 +62,7 @@ class _Stream:
         if len(self.held) - self.at < n:
             raise ValueError("cut off inside the header or a record")
         self.at += n
+        self.passed += n
         return self.held[self.at - n:self.at]
 
     def ended(self) -> bool:
@@ -156,17 +161,64 @@ def record_runs(raw) -> Iterator[tuple[list[str], bytes]]:
         yield contigs, b"".join(run)
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of records of every file, and a row with the reason for a damaged one."""
-    for batch in batches:
-        for file in batch.itertuples(index=False):
-            row = {"file_path": file.file_path, "landed_at": file.landed_at, "contigs": None, "run": None, "damage": None}
-            try:
-                with _opened(file) as raw:
-                    for contigs, run in record_runs(raw):
-                        yield pd.DataFrame([row | {"contigs": contigs, "run": run}])
-            except (ValueError, zlib.error) as e:
-                yield pd.DataFrame([row | {"damage": str(e)}])
+def _block_size(data: bytes, at: int) -> int:
+    """The size that a compressed block states in its header (extra field 'BC'); 0 if none starts here."""
+    if data[at:at + 4] != b"\x1f\x8b\x08\x04" or at + 12 > len(data):
+        return 0
+    field, end = at + 12, at + 12 + int.from_bytes(data[at + 10:at + 12], "little")
+    while field + 4 <= min(end, len(data)):
+        length = int.from_bytes(data[field + 2:field + 4], "little")
+        if data[field:field + 2] == b"BC" and length == 2:
+            return int.from_bytes(data[field + 4:field + 6], "little") + 1
+        field += 4 + length
+    return 0
+
+
+def unpack_part(data: bytes, size: int, first: bool, last: bool) -> tuple[int, int, bytes]:
+    """Unpack the blocks that start in the first ``size`` bytes of a part of a file.
+
+    Returns where the first of them starts, where the next part's first must start, and their content.
+    ValueError if they are damaged or state no sizes.
+    """
+    at = 0
+    if not first:
+        at = data.find(b"\x1f\x8b\x08\x04")
+        while at >= 0 and not ((step := _block_size(data, at)) and (_block_size(data, at + step) or at + step == len(data))):
+            at = data.find(b"\x1f\x8b\x08\x04", at + 1)
+    start, content = at, [b""]
+    while 0 <= at < size:
+        step = _block_size(data, at)
+        if not step or at + step > len(data):
+            raise ValueError("a block is cut off or states no size")
+        block = zlib.decompressobj(31)
+        content.append(block.decompress(data[at:at + step]))
+        if not block.eof or block.unused_data:
+            raise ValueError("a block does not end where its size says")
+        at += step
+    if start < 0 or last and (at != len(data) or content[-1]):
+        raise ValueError("no block, or no closing one")
+    return start, at, b"".join(content)
+
+
+def _likely(data: bytes, at: int, contigs: int) -> int:
+    """Where the record at ``at`` would end, or -1 if no record can start there."""
+    if at + 36 > len(data):
+        return -1
+    size, contig, _, name, _, _, operations, _, bases, mate, _ = struct.unpack_from("<iiiBBHHHiii", data, at)
+    fixed = 32 + name + 4 * operations + (bases + 1) // 2 + bases
+    closed = at + 35 + name >= len(data) or data[at + 35 + name] == 0
+    return at + 4 + size if name and bases >= 0 and closed and -1 <= contig < contigs and -1 <= mate < contigs and fixed <= size else -1
+
+
+def first_record(data: bytes, contigs: int) -> int:
+    """The first place from which likely records follow each other up to the end; the length of ``data`` if there is none."""
+    for start in range(max(len(data) - 35, 0)):
+        at = start
+        while 0 <= at <= len(data) - 36:
+            at = _likely(data, at, contigs)
+        if at >= 0:
+            return start
+    return len(data)
 
 
 def _opened(file):
@@ -174,41 +226,165 @@ def _opened(file):
         return io.BytesIO(file.content or b"")
     from pyarrow import fs
     filesystem, path = fs.FileSystem.from_uri(quote(file.file_path, safe="/:@"))
-    return filesystem.open_input_stream(path)
-
-
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in LANDED_READ_SCHEMA]
-    for batch in batches:
-        for path, landed, contigs, run in batch.itertuples(index=False, name=None):
-            rows, at = [], 0
-            while at < len(run):
-                (length,) = struct.unpack_from("<i", run, at)
-                rows.append((path, *decode_record(run[at + 4:at + 4 + length], contigs), landed))
-                at += 4 + length
-            yield pd.DataFrame(rows, columns=names)
+    return filesystem.open_input_file(path)
+
 
+def _parts(part_bytes: int):
+    """Parts of every file, with the contig names and, for the first one, the length of the header.
 
-def decode_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    Only files given by their content have it cut up here; of others the tasks that unpack them read their part.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch.itertuples(index=False):
+                row = {"file_path": file.file_path, "landed_at": file.landed_at, "part": -1, "size": 0, "skip": 0, "contigs": None, "content": None}
+                with _opened(file) as raw:
+                    total = raw.seek(0, 2) if isinstance(raw, io.BytesIO) else raw.size()
+                    raw.seek(0)
+                    try:
+                        stream = _Stream(raw)
+                        row["contigs"], row["skip"] = _read_header(stream), stream.passed
+                    except (ValueError, zlib.error):
+                        total = 0
+                    if not total:
+                        yield pd.DataFrame([row])
+                    for part in range(-(-total // part_bytes)):
+                        row |= {"part": part, "size": total}
+                        if hasattr(file, "content"):
+                            raw.seek(part * part_bytes)
+                            row["content"] = raw.read(part_bytes + MOST_BLOCK_BYTES)
+                        yield pd.DataFrame([row])
+    return cut
+
+
+def _frames(file_path: str, landed_at, contigs: list[str], data: bytes, start: int = 0) -> Iterator[pd.DataFrame]:
+    """Records that follow each other in ``data``, some at a time; ValueError at a malformed one."""
+    names, rows, at, sent = [f.name for f in LANDED_READ_SCHEMA], [], start, start
+    while at < len(data):
+        (length,) = struct.unpack_from("<i", data, at)
+        if length < 32 or at + 4 + length > len(data):
+            raise ValueError("a record does not fit")
+        try:
+            rows.append((file_path, *decode_record(data[at + 4:at + 4 + length], contigs), landed_at))
+        except (ValueError, LookupError, struct.error) as e:
+            raise ValueError(f"malformed record: {e}") from e
+        at += 4 + length
+        if at - sent >= RUN_BYTES or at == len(data):
+            yield pd.DataFrame(rows, columns=names)
+            rows, sent = [], at
+
+
+def _read_parts(part_bytes: int, columns: list[str]):
+    """Records inside every part, and one row with what is left at its borders."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                border = {"file_path": row.file_path, "landed_at": row.landed_at, "contigs": row.contigs, "part": row.part, "again": True}
+                if row.part >= 0:
+                    base, data = row.part * part_bytes, row.content
+                    last = base + part_bytes >= row.size
+                    if data is None:
+                        with _opened(SimpleNamespace(file_path=row.file_path)) as raw:
+                            raw.seek(base)
+                            data = raw.read(part_bytes + MOST_BLOCK_BYTES)
+                    try:
+                        begin, end, content = unpack_part(data, len(data) if last else part_bytes, not row.part, last)
+                        start = row.skip if not row.part else first_record(content, len(row.contigs))
+                        at = stop = min(start, len(content))
+                        while at + 4 <= len(content) and (at := at + 4 + int.from_bytes(content[at:at + 4], "little")) <= len(content):
+                            stop = at
+                        for frame in _frames(row.file_path, row.landed_at, row.contigs, content[:stop], start):
+                            yield frame[columns]
+                        border |= {"again": start > len(content), "begin": base + begin, "end": base + end, "last": last,
+                                   "head": content[:start] if row.part else b"", "found": start < len(content) or not row.part, "tail": content[stop:]}
+                    except (ValueError, zlib.error):
+                        pass
+                yield pd.DataFrame([border])
+    return read
+
+
+def _join_borders(columns: list[str]):
+    """Records that cross the borders of a file's parts; a row with ``again`` if the parts do not fit together."""
+    def join(parts: pd.DataFrame) -> pd.DataFrame:
+        parts, found = parts.sort_values("part"), []
+        path, landed, contigs = parts.iloc[0][["file_path", "landed_at", "contigs"]]
+        try:
+            if parts["again"].any() or (parts["end"].to_numpy()[:-1] != parts["begin"].to_numpy()[1:]).any():
+                raise ValueError
+            held = []
+            for part in parts.itertuples():
+                held.append(part.head)
+                if part.found:
+                    found += _frames(path, landed, contigs, b"".join(held))
+                    held = [part.tail]
+            if any(held):
+                raise ValueError
+        except ValueError:
+            found = [pd.DataFrame({"file_path": [path], "again": [True]})]
+        found = pd.concat(found or [pd.DataFrame({"file_path": []}, dtype=object)])
+        return found.assign(**{c: None for c in [*columns, "again"] if c not in found})[[*columns, "again"]]
+    return join
+
+
+def _read_in_order(columns: list[str]):
+    """Records of whole files, and a row with the reason for a damaged one."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file in batch.itertuples(index=False):
+                try:
+                    with _opened(file) as raw:
+                        for contigs, run in record_runs(raw):
+                            for frame in _frames(file.file_path, file.landed_at, contigs, run):
+                                yield frame[columns]
+                except (ValueError, zlib.error) as e:
+                    yield pd.DataFrame([{"file_path": file.file_path, "damage": str(e)}])
+    return read
+
+
+def decode_files(files: DataFrame, columns: list[str] | None = None, part_bytes: int = PART_BYTES) -> tuple[DataFrame, DataFrame]:
     """The records of alignment files as landed records, and the damaged files with the reason.
 
     ``files`` has ``file_path``, ``landed_at`` and, unless the files are to be opened by their paths,
-    ``content``. A file that is cut off, fails a checksum or lacks its closing block gives no records.
+    ``content``. A file that is cut off, fails a checksum, lacks its closing block or holds a malformed record
+    gives no records. ``columns`` names the columns wanted, ``file_path`` always among them.
 
-    Files are first unpacked and cut into runs of whole records, which takes one task for a file but is
-    quick; the slow part, decoding, then runs on the stored runs, so a large file is shared by many tasks.
+    A file is cut into parts of ``part_bytes``, which many tasks unpack and decode. Each task finds the first block and the
+    first record that start in its part; what lies before and after its records is joined with the neighbours' in one
+    small step per file, which also tests that the parts fit together. Files where they do not, as damaged ones and those
+    whose blocks state no size, are read again in order, which gives the reason.
     """
-    ship_package(files.sparkSession)
-    # Spark hands rows to Python in batches of bounded bytes (spark.sql.execution.arrow.maxBytesPerBatch)
-    runs = persist_table(files.mapInPandas(
-        _cut, "file_path string, landed_at timestamp, contigs array<string>, run binary, damage string"), "record_runs")
-    damaged = runs.where("damage is not null").select("file_path", "damage")
-    whole = join_per_sample(runs.where("run is not null").select("file_path", "landed_at", "contigs", "run"), damaged, "left_anti", "file_path")
-    return whole.mapInPandas(_decode, LANDED_READ_SCHEMA), damaged
-
-
-def read_bam(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed records of every whole BAM file under ``folder``, which may be on any file system."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.bam").option("recursiveFileLookup", True).load(folder)
-             .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("landed_at")))
-    return decode_files(files)[0]
+    spark = files.sparkSession
+    ship_package(spark)
+    columns = ["file_path", *(c for c in columns or LANDED_READ_SCHEMA.names if c != "file_path")]
+    wanted = ", ".join(f"{c} {LANDED_READ_SCHEMA[c].dataType.simpleString()}" for c in columns)
+    border = "contigs array<string>, part int, again boolean, begin long, end long, last boolean, head binary, found boolean, tail binary"
+    landing = "" if "landed_at" in columns else ", landed_at timestamp"
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))) * 4
+    parts = files.mapInPandas(_parts(part_bytes), "file_path string, landed_at timestamp, part int, size long, skip int, contigs array<string>, content binary").repartition(tasks)
+    read = persist_table(parts.mapInPandas(_filled(_read_parts(part_bytes, columns), f"{wanted}{landing}, {border}"), f"{wanted}{landing}, {border}"), "decoded_parts")
+    joined = persist_table(read.where("part is not null").select("file_path", "landed_at", *(c.split()[0] for c in border.split(", ")))
+                           .groupBy("file_path").applyInPandas(_join_borders(columns), f"{wanted}, again boolean"), "joined_borders")
+    again = joined.where("again").select("file_path")
+    whole = join_per_sample(files, again, "left_semi", "file_path")
+    ordered = persist_table(whole.mapInPandas(_filled(_read_in_order(columns), f"{wanted}, damage string"), f"{wanted}, damage string"), "read_in_order")
+    damaged = ordered.where("damage is not null").select("file_path", "damage")
+    landed = join_per_sample(read.where("part is null").select(*columns), again, "left_anti", "file_path")
+    in_order = join_per_sample(ordered.where("damage is null").select(*columns), damaged.select("file_path"), "left_anti", "file_path")
+    return landed.unionByName(joined.where("again is null").select(*columns)).unionByName(in_order), damaged
+
+
+def _filled(read, schema: str):
+    """Frames with all columns of a schema, null where a frame lacks them."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    return lambda batches: (frame.assign(**{c: None for c in names if c not in frame})[names] for frame in read(batches))
+
+
+def bam_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The BAM files under ``folder``, to be opened by their paths; nothing is read yet."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.bam").option("recursiveFileLookup", True).load(folder)
+            .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("landed_at")))
+
+
+def read_bam(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Landed records of every whole BAM file under ``folder``, which may be on any file system, and the damaged files."""
+    return decode_files(bam_folder(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraglens.functions.columns import sample_id_from_path
+from fraglens.functions.columns import plain_path, sample_id_from_path
 
 # Landed alignment records, one row per record.
 LANDED_READ_SCHEMA = T.StructType([
@@ -94,7 +94,7 @@ def parse_sam_lines(lines: DataFrame) -> DataFrame:
 def read_sam_text(spark: SparkSession, path: str) -> DataFrame:
     """Typed read table from a folder of SAM text files (one file per sample)."""
     lines = (spark.read.text(path)
-             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path")))
+             .select(F.col("value").alias("line"), plain_path(F.col("_metadata.file_path")).alias("file_path")))
     return parse_sam_lines(lines)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraglens.functions.columns import plain_path
+
 
 def read_feature_table(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | str | None = None) -> DataFrame:
     """A delimited table with a header; a declared schema avoids inference."""
@@ -29,7 +31,7 @@ def read_result_files(spark: SparkSession, path: str, pattern: str | None = None
     reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("file_path"),
+    files = reader.text(path).select(plain_path(F.col("_metadata.file_path")).alias("file_path"),
                                      F.split(F.col("value"), "\n", -1).alias("parts"))
     lines = files.select("file_path", F.size("parts").alias("n"), F.posexplode("parts").alias("i", "line"))
     # a final newline leaves one empty element after the last line

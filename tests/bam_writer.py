@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import gzip
 import struct
+import zlib
 
 from fraglens.sources.bam import CIGAR_OPS, SEQ_CODES
 
@@ -48,9 +48,17 @@ def encode_record(row, refs: list[str]) -> bytes:
     return struct.pack("<i", len(body)) + body
 
 
+def block(data: bytes) -> bytes:
+    """One compressed block that states its size in the extra field 'BC'."""
+    packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+    packed = packer.compress(data) + packer.flush()
+    head = bytes.fromhex("1f8b08040000000000ff0600424302 00") + struct.pack("<H", len(packed) + 25)
+    return head + packed + struct.pack("<II", zlib.crc32(data), len(data))
+
+
 def blocks(data: bytes, size: int = 5000) -> bytes:
     """Compressed blocks that cut across records, and the closing empty one."""
-    return b"".join(gzip.compress(data[k:k + size]) for k in range(0, len(data), size)) + gzip.compress(b"")
+    return b"".join(block(data[k:k + size]) for k in range(0, len(data), size)) + block(b"")
 
 
 def write_bam(path: str, rows, refs: list[tuple[str, int]]) -> None:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import struct
 import tempfile
 
 from pyspark.sql import functions as F
 
 from fraglens.plans import tables
-from fraglens.plans.features import bam_decode
-from fraglens.sources.bam import decode_files, decode_record, read_bam
+from fraglens.plans.features import bam_decode, bam_selection
+from fraglens.sources.bam import bam_folder, decode_files, decode_record, read_bam
 from fraglens.sources.reads import bam_ingest
-from tests.bam_writer import write_bam
+from tests.bam_writer import block, blocks, encode_record, write_bam
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
@@ -47,7 +48,8 @@ def test_round_trip_of_study_records(spark):
         os.makedirs(os.path.dirname(local), exist_ok=True)
         refs = sorted({r[2] for r in recs if r[2] != "*"} | {r[6] for r in recs if r[6] not in ("=", "*")})
         write_bam(local, recs, [(name, 46709983) for name in refs])
-    decoded = read_bam(spark, root)
+    decoded, damaged = read_bam(spark, root)
+    assert damaged.isEmpty()
     typed = bam_ingest(decoded).drop("landed_at")
     expected = bam_ingest(landed.filter(representable)).drop("landed_at")
     assert decoded.select("file_path").distinct().count() == len(by_file)
@@ -62,14 +64,38 @@ def test_damaged_files_give_no_records(spark):
     whole = open(path, "rb").read()
     flipped = bytearray(whole)
     flipped[len(whole) // 2] ^= 255
-    closing = len(gzip.compress(b""))
+    closing = len(block(b""))
     write_bam(path, [], [("chr21", 46709983)])
-    files = {"whole": whole, "no records": open(path, "rb").read(), "cut": whole[:-closing - 9], "not closed": whole[:-closing],
+    bad = row[:11] + (["XM:Z:z"],)
+    malformed = gzip.decompress(whole) + encode_record(bad, ["chr21"]).replace(b"XMZ", b"XM?")
+    files = {"whole": whole, "blocks without sizes": gzip.compress(gzip.decompress(whole)) + gzip.compress(b""), "bad record": blocks(malformed), "no records": open(path, "rb").read(), "cut": whole[:-closing - 9], "not closed": whole[:-closing],
              "flipped": bytes(flipped), "empty": b"", "missing": None, "other": b"text"}
     table = spark.createDataFrame(list(files.items()), "file_path string, content binary").withColumn("landed_at", F.current_timestamp())
     landed, damaged = decode_files(table)
-    assert {r["file_path"] for r in damaged.collect()} == set(files) - {"whole", "no records"}
-    assert [tuple(r) for r in landed.groupBy("file_path", *FIELDS).count().collect()] == [("whole", *row, 300)]
+    assert {r["file_path"] for r in damaged.collect()} == set(files) - {"whole", "blocks without sizes", "no records"}
+    assert sorted(tuple(r) for r in landed.groupBy("file_path", *FIELDS).count().collect()) == [(name, *row, 300) for name in ("blocks without sizes", "whole")]
+
+
+def test_one_large_file_is_decoded_by_many_tasks(spark):
+    # made-up records of very different lengths, one of them longer than several parts
+    rows = [(f"r{k}", 99, "chr21", k, 42, "4M", "=", 200, 150, "ACGT", None, ["XM:Z:" + random.randbytes(k % 97 * 40).hex()]) for k in range(600)]
+    rows[300] = rows[300][:11] + (["XM:Z:" + random.randbytes(150_000).hex()],)
+    folder = tempfile.mkdtemp(prefix="bam-")
+    write_bam(f"{folder}/a b%20c+d.bam", rows, [("chr21", 46709983)])
+    landed, damaged = decode_files(bam_folder(spark, folder), part_bytes=1 << 16)
+    assert damaged.isEmpty() and landed.select("file_path").distinct().count() == 1
+    assert sorted(tuple(r) for r in landed.select(*FIELDS).collect()) == sorted(rows)
+    parts = spark.read.parquet(*(f for f in landed.inputFiles() if "decoded_parts" in f)).where("part is null")
+    assert parts.select("_metadata.file_path").distinct().count() > 4
+
+
+def test_selection_reads_chosen_samples_and_fields(spark):
+    folder = data_dir("sf0.01")
+    everything = bam_decode(spark, folder)
+    assert_same_rows(rows_of_spark(bam_selection(spark, folder, flags=0, fields=tuple(everything.columns))), rows_of_spark(everything))
+    one = everything.groupBy("sample_id").count().orderBy("sample_id").first()["sample_id"]
+    chosen = bam_selection(spark, folder, [one, "unknown"], 66, ("pos", "sample_id"))
+    assert_same_rows(rows_of_spark(chosen), rows_of_spark(everything.where(F.expr(f"sample_id = '{one}' and (flag & 66) = 66")).select("pos", "sample_id")))
 
 
 def test_decode_job_sets_cut_files_aside(spark):
