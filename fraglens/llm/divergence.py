@@ -20,29 +20,29 @@ SOURCES_AT_ONCE = 1 << 8
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """Occurrences of each kept term in each source, and all kept terms.
+def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Occurrences of each kept term in each source: ``lang``, ``source``, ``item``, ``n``.
 
     ``docs`` has ``lang``, ``source`` and ``text`` without nulls. Terms are runs of letters and of signs beyond ASCII, with
-    A-Z lower-cased. Each language keeps those in at least ``least_documents`` of its documents. A term carries its
-    language in front, so one vectoriser counts all languages in one pass and still keeps them apart.
+    A-Z lower-cased. Each language keeps those in at least ``least_documents`` of its documents. One vectoriser serves all
+    languages, as what one of them keeps is frequent enough in all together; each language then counts its own documents.
     """
-    words = F.array_remove(F.split(F.translate("text", UPPER, UPPER.lower()), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"), "")
-    worded = docs.select("lang", "source", F.transform(words, lambda w: F.concat("lang", F.lit("\n"), w)).alias("words"))
-    parted = lambda c: (F.regexp_extract(c, r"(?s)^(.*)\n", 1).alias("lang"), F.substring_index(c, "\n", -1).alias("item"))
     spark = docs.sparkSession
+    words = F.array_remove(F.split(F.translate("text", UPPER, UPPER.lower()), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"), "")
+    worded = docs.select("lang", "source", words.alias("words"))
     try:
         model = CountVectorizer(inputCol="words", outputCol="counts", minDF=least_documents, vocabSize=MOST_TERMS).fit(worded)
     except IllegalArgumentException as e:
         if "vocabulary size" not in str(e):
             raise
-        return spark.createDataFrame([], "lang string, source string, item string, n long"), spark.createDataFrame([], "lang string, item string")
-    terms = spark.createDataFrame(pd.DataFrame({"at": range(len(model.vocabulary)), "term": model.vocabulary}), "at int, term string")
-    terms = persist_table(terms.select("at", *parted(F.col("term"))), "terms")
+        return spark.createDataFrame([], "lang string, source string, item string, n long")
+    terms = spark.createDataFrame(pd.DataFrame({"at": range(len(model.vocabulary)), "item": model.vocabulary}), "at int, item string")
     vector = F.unwrap_udt("counts")
-    summed = (model.transform(worded).select("source", F.explode_outer(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("c"))
-              .groupBy("source", "c.at").agg(F.sum(F.col("c.n").cast("long")).alias("n")))
-    return summed.join(terms, "at").select("lang", "source", "item", "n"), terms.select("lang", "item")
+    summed = persist_table(
+        model.transform(worded).select("lang", "source", F.explode_outer(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("c"))
+        .groupBy("lang", "source", "c.at").agg(F.sum(F.col("c.n").cast("long")).alias("n"), F.count("*").alias("documents")), "term_sums")
+    kept = summed.groupBy("lang", "at").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
+    return summed.join(kept.select("lang", "at"), ["lang", "at"]).join(terms, "at").select("lang", "source", "item", "n")
 
 
 def share(n: Column, total: Column, kept: Column) -> Column:
@@ -104,9 +104,8 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_t
     """
     ship_package(docs.sparkSession)
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts, terms = term_counts(docs, least_documents)
-    counts = persist_table(counts, "source_terms")
-    kept = terms.groupBy("lang").agg(F.count("*").alias("kept"))
+    counts = persist_table(term_counts(docs, least_documents), "source_terms")
+    kept = counts.groupBy("lang").agg(F.count_distinct("item").alias("kept"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     groups = persist_table(

@@ -14,7 +14,9 @@ from fraglens.llm.vectors import usable
 from fraglens.session import persist_table, ship_package
 
 COMPONENTS = 16
-ROUNDS = 8
+ROUNDS = 16
+#: How many times the error bound eigenvalues must lie apart to be corrected one by one.
+APART = 16
 ROWS_AT_ONCE = 1 << 13
 #: Share of the total variance below which a component counts as having none.
 NO_VARIANCE = 1e-13
@@ -36,23 +38,29 @@ def eigenvectors(matrix: np.ndarray, depth: int = 3) -> tuple[np.ndarray, np.nda
     one = np.eye(len(a))
     for _ in range(ROUNDS):
         r, s = one - x.T @ x, x.T @ (a @ x)
+        # the two halves must agree to the last digit, as small gaps magnify their difference
+        r, s = (r + r.T) / 2, (s + s.T) / 2
         values = s.diagonal() / (1 - r.diagonal())
         off = s - np.diag(values)
-        limit = 2 * (np.linalg.norm(off.astype(float)) + np.linalg.norm(a.astype(float)) * np.linalg.norm(r.astype(float)))
+        limit = 2 * APART * (np.linalg.norm(off.astype(float)) + np.linalg.norm(a.astype(float)) * np.linalg.norm(r.astype(float)))
         gap = values - values[:, None]
         close = np.abs(gap) <= limit
         change = np.where(close, r / 2, (s + values * r) / np.where(close, 1, gap))
         x = x + x @ change
         order = np.argsort(-values, kind="stable")
         x, values = x[:, order], values[order]
+        turned = 0.0
         for group in np.split(np.arange(len(a)), np.flatnonzero(values[:-1] - values[1:] > limit) + 1):
             if len(group) > 1 and depth:
                 inner = x[:, group].T @ (a @ x[:, group])
                 inner = (inner + inner.T) / 2 - np.eye(len(group)) * values[group].mean()
-                if np.abs(inner).max() > np.finfo(float).eps / 16:
+                if np.abs(inner - np.diag(inner.diagonal())).max() > np.finfo(float).eps / 64:
                     x[:, group] = x[:, group] @ eigenvectors(inner, depth - 1)[1]
-        if np.abs(change).max() < np.finfo(float).eps / 16:
+                    turned = 1.0
+        if max(turned, np.abs(change).max()) < np.finfo(float).eps / 16:
             break
+    for _ in range(2):  # turning equal eigenvalues may leave angles that are not quite right
+        x = x @ (3 * one - x.T @ x) / 2
     values = (x * (a @ x)).sum(axis=0) / (x * x).sum(axis=0)
     order = np.argsort(-values, kind="stable")
     return (values[order] * size).astype(float), (x / np.sqrt((x * x).sum(axis=0)))[:, order].astype(float)
