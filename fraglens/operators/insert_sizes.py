@@ -31,6 +31,18 @@ def size_ratio(reads: DataFrame, short: tuple[int, int] = (100, 150), long: tupl
     return counts.withColumn("ratio", F.when(F.col("n_long") > 0, F.col("n_short") / F.col("n_long")))
 
 
+def sizes_from_histogram(hist: DataFrame, rows_per_task: int = 1 << 22) -> DataFrame:
+    """(sample_id, insert_size) once per fragment, as ``insert_sizes`` gives it, from a length histogram.
+
+    Frequent lengths are spread over several rows before they are repeated, so a deep sample is written by many tasks.
+    """
+    total = hist.agg(F.sum("n")).first()[0] or 0
+    piece = max(1, rows_per_task // 64)
+    pieces = hist.select("sample_id", "insert_size", "n", F.explode(F.expr(f"sequence(0, (n - 1) div {piece})")).alias("piece"))
+    return (pieces.repartitionByRange(total // rows_per_task + 1, "sample_id", "insert_size", "piece")
+            .select("sample_id", F.explode(F.expr(f"array_repeat(insert_size, cast(least({piece}, n - piece * {piece}) as int))")).alias("insert_size")))
+
+
 def fragment_length_histogram(reads: DataFrame) -> DataFrame:
     """Length distribution per sample with each length's share of the sample."""
     hist = length_histogram(reads)

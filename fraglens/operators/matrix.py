@@ -267,16 +267,7 @@ def feature_set_members(spark: SparkSession, features: list[str]) -> DataFrame:
     'start_' or 'end_' in matrix order, P the three region counts
     (total_fragments is in no set).
     """
-    groups = {
-        "I": [f for f in INSERT_FEATURES if f in features],
-        "Me": [f for f in METHYLATION_FEATURES if f in features],
-        "Mo": [f for f in features if "start_" in f or "end_" in f],
-        "P": [f for f in REGION_FEATURES if f in features],
-    }
-    rows = []
-    for ordinal, name, parts in FEATURE_SETS:
-        members = [f for g in parts for f in groups[g]]
-        rows += [(ordinal, name, i + 1, f, len(members)) for i, f in enumerate(members)]
+    rows = [(ordinal, name, i + 1, f, len(members)) for ordinal, name, members in feature_set_lists(features) for i, f in enumerate(members)]
     schema = "ordinal int, combination string, position int, feature string, n_features int"
     return spark.createDataFrame(rows, schema)
 

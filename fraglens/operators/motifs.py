@@ -102,11 +102,11 @@ def motif_diversity(counts: DataFrame, samples: DataFrame) -> DataFrame:
     return samples.select("sample_id").distinct().join(sides, "sample_id", "left")
 
 
-def approx_top_motifs(reads: DataFrame, top_n: int = 20, epsilon: float = 0.001) -> DataFrame:
-    """Cohort-wide top motifs per side; totals never exceed the true ones by more than epsilon of the side.
+def approx_top_motifs(reads: DataFrame, top_n: int = 20) -> DataFrame:
+    """Cohort-wide top motifs per side in bounded memory.
 
     There are few different motifs of four bases, so counts combined before the shuffle are small, and
-    they are exact, which is within any ``epsilon``.
+    they are exact.
     """
     counts = end_motifs(reads).groupBy("side", "motif").agg(F.count(F.lit(1)).alias("total"))
     return top_motifs(counts, top_n).withColumnRenamed("total", "est_total")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fraglens.operators import cohort, matrix, methylation, positions, protection
+from fraglens.functions.columns import strict_cohort
+from fraglens.operators import cohort, matrix, methylation, permutation, positions, protection, segments
 from fraglens.operators.matrix import FeatureMatrix
 from fraglens.plans import tables
 from fraglens.plans.features import feature_matrix
@@ -84,3 +86,15 @@ def differential_methylation(spark: SparkSession, data_dir: str) -> DataFrame:
 def nucleosome_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window protection score along the contigs, for cases and for controls."""
     return protection.protection_track(tables.reads(spark, data_dir), tables.sheet_lines(spark, data_dir))
+
+
+def copy_number_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of each contig where a sample has more or fewer fragments than the controls."""
+    reads = tables.reads(spark, data_dir)
+    return segments.copy_number_segments(reads, matrix.sample_labels(reads, tables.sheet_lines(spark, data_dir)))
+
+
+def permutation_test(spark: SparkSession, data_dir: str, shuffles: int = permutation.SHUFFLES, seed: int = 42) -> DataFrame:
+    """Every matrix feature tested between the cohorts by shuffled labels, corrected for testing all at once."""
+    values = feature_matrix(spark, data_dir).long.withColumn("cohort", strict_cohort(F.col("disease_status")))
+    return permutation.permutation_test(values.where("cohort is not null"), shuffles, seed)

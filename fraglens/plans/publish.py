@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraglens.operators import extract, methylation, motifs, positions
+from fraglens.operators.insert_sizes import sizes_from_histogram
 from fraglens.operators.joins import join_per_sample
+from fraglens.operators.matrix import SampleAggregates, scan_aggregates
+from fraglens.operators.methylation import summarize_calls
 from fraglens.plans import tables
 from fraglens.session import fresh_subdir
 from fraglens.sources import sinks
@@ -14,38 +16,24 @@ from fraglens.sources import sinks
 KINDS = ("insert_sizes", "end_motifs", "methylation", "position_bins")
 
 
-def per_sample_outputs(reads: DataFrame) -> dict[str, DataFrame]:
-    """The four per-sample extraction outputs of a read table."""
-    return {
-        "insert_sizes": extract.insert_sizes(reads),
-        "end_motifs": motifs.motif_counts(reads),
-        "methylation": methylation.methylation_summary(reads),
-        "position_bins": positions.position_bins(reads),
-    }
-
-
-def publish_from_aggregates(spark: SparkSession, reads: DataFrame, agg, out_dir: str,
-                            samples: DataFrame | None = None) -> DataFrame:
-    """Like ``publish_samples``, taking motif, methylation and bin outputs from
-    stored per-sample aggregates; only insert sizes are read from the records."""
-    from fraglens.operators.methylation import summarize_calls
+def publish_from_aggregates(spark: SparkSession, agg: SampleAggregates, out_dir: str, samples: DataFrame | None = None) -> DataFrame:
+    """Like ``publish_samples``, from stored per-sample aggregates; no record is read again."""
     keep = samples.select("sample_id").distinct() if samples is not None else None
 
     def only(df: DataFrame) -> DataFrame:
         return df if keep is None else df.join(keep, "sample_id", "left_semi")
 
-    outputs = {
-        "insert_sizes": extract.insert_sizes(reads if keep is None else join_per_sample(reads, keep, "left_semi")),
+    return _publish(spark, {
+        "insert_sizes": sizes_from_histogram(only(agg.lengths)),
         "end_motifs": only(agg.motifs),
         "methylation": summarize_calls(only(agg.calls)),
         "position_bins": only(agg.bins),
-    }
-    return _publish(spark, outputs, out_dir, samples)
+    }, out_dir, samples)
 
 
 def publish_samples(spark: SparkSession, reads: DataFrame, out_dir: str,
                     samples: DataFrame | None = None) -> DataFrame:
-    """Write each kind under ``out_dir/<kind>/sample_id=<id>/``.
+    """Write each kind under ``out_dir/<kind>/sample_id=<id>/``, from one scan of the reads.
 
     With ``samples`` (a sample_id table) only those samples are processed and
     only their folders replaced; other samples' folders stay as they are.
@@ -54,7 +42,7 @@ def publish_samples(spark: SparkSession, reads: DataFrame, out_dir: str,
     """
     if samples is not None:
         reads = join_per_sample(reads, samples.select("sample_id").distinct(), "left_semi")
-    return _publish(spark, per_sample_outputs(reads), out_dir, samples)
+    return publish_from_aggregates(spark, scan_aggregates(reads, fresh_subdir(spark, "publish_scan")), out_dir, samples)
 
 
 def _publish(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str,

@@ -51,12 +51,12 @@ def compare_matrices(old: DataFrame, new: DataFrame, rel_tol: float = 1e-9) -> D
     return joined.select("sample_id", "feature", "value", "disease_status", F.coalesce(updated, F.lit(False)).alias("updated"))
 
 
-def merge_new_records(spark: SparkSession, new_reads: DataFrame, all_reads: DataFrame, sheet_lines: DataFrame,
+def merge_new_records(spark: SparkSession, new_reads: DataFrame, sheet_lines: DataFrame,
                       state_dir: str, out_dir: str, batch_id: str) -> DataFrame:
     """Merge one batch of records into the state at ``state_dir``; returns the compared matrix.
 
     Per-sample published outputs are replaced for the samples in the batch
-    only, from ``all_reads`` (old and new records of those samples).
+    only, from the merged aggregates.
     """
     old_state = load_state(spark, state_dir)
     old = stored_matrix(spark, f"{state_dir}/matrix", old_state, sheet_lines)
@@ -66,7 +66,7 @@ def merge_new_records(spark: SparkSession, new_reads: DataFrame, all_reads: Data
     new = stored_matrix(spark, f"{merged_dir}/matrix", merged, sheet_lines)
     changed = new_reads.select("sample_id").distinct()
     if not sinks.is_complete(spark, f"{merged_dir}/published"):
-        publish_from_aggregates(spark, all_reads, merged, f"{out_dir}/per_sample", changed).count()
+        publish_from_aggregates(spark, merged, f"{out_dir}/per_sample", changed).count()
         spark.createDataFrame([("done",)], "status string").write.mode("overwrite").parquet(f"{merged_dir}/published")
     return compare_matrices(old, new)
 
@@ -102,6 +102,6 @@ def matrix_upsert(spark: SparkSession, data_dir: str, cut_time: str | None = Non
         save_state(spark, matrix.scan_aggregates(old_reads, f"{state_dir}/scan"), state_dir)
     batch_id = f"{digits(cut)}-{old['n']}-{digits(new['upto'])}-{new['n']}"
     if not sinks.is_complete(spark, f"{state_dir}/published") and not sinks.is_complete(spark, f"{out_dir}/state-{batch_id}/published"):
-        publish_from_aggregates(spark, old_reads, load_state(spark, state_dir), f"{out_dir}/per_sample").count()
+        publish_from_aggregates(spark, load_state(spark, state_dir), f"{out_dir}/per_sample").count()
         spark.createDataFrame([("done",)], "status string").write.mode("overwrite").parquet(f"{state_dir}/published")
-    return merge_new_records(spark, new_reads, reads, sheet, state_dir, out_dir, batch_id)
+    return merge_new_records(spark, new_reads, sheet, state_dir, out_dir, batch_id)

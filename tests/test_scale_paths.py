@@ -59,7 +59,7 @@ def test_downsample_cut_bucket_ranking(spark, bits):
     assert per["A"] == reference
 
 
-def test_approx_top_motifs_bounds_with_evictions(spark):
+def test_approx_top_motifs_are_exact(spark):
     from fraglens.operators.motifs import approx_top_motifs
     rng = np.random.default_rng(11)
     alphabet = [a + b + c + "T" for a in "ACGT" for b in "ACGT" for c in "ACGT"]
@@ -68,8 +68,8 @@ def test_approx_top_motifs_bounds_with_evictions(spark):
     # made-up reads whose first four bases follow a skewed motif distribution
     rows = [record(qname=f"q{i}", seq=alphabet[k] + "AAAA") for i, k in enumerate(picks)]
     reads = reads_df(spark, rows).repartition(6)
-    eps = 0.05
-    got = approx_top_motifs(reads, top_n=10, epsilon=eps).collect()
+    eps = 0.0
+    got = approx_top_motifs(reads, top_n=10).collect()
     totals = {m: int((picks == i).sum()) for i, m in enumerate(alphabet)}
     n = len(picks)
     exact = sorted(totals.values(), reverse=True)
