@@ -9,6 +9,8 @@ a sample; no task ever holds a sample's raw lengths.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,19 @@ def size_ratio(reads: DataFrame, short: tuple[int, int] = (100, 150), long: tupl
     return counts.withColumn("ratio", F.when(F.col("n_long") > 0, F.col("n_short") / F.col("n_long")))
 
 
+def periodicity(reads: DataFrame, shortest: int = 51, longest: int = 150, cycles: tuple[int, int] = (5, 20)) -> DataFrame:
+    """(sample_id, cycles, n, power): how strongly short fragment lengths swing, by the number of waves in the range.
+
+    The power is that of the lengths' Fourier sum at each whole number of waves, from 0 (even) to 1 (all in step). DNA wound
+    around a nucleosome is cut every ten bases or so, which shows as 10 waves in 100 bases.
+    """
+    counts = length_histogram(reads).where(F.col("insert_size").between(shortest, longest)).withColumn("cycles", F.explode(F.sequence(F.lit(cycles[0]), F.lit(cycles[1]))))
+    angle = 2 * math.pi * ((F.col("cycles") * F.col("insert_size")) % (longest - shortest + 1)) / (longest - shortest + 1)
+    sums = counts.groupBy("sample_id", "cycles").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.cos(angle)).alias("a"), F.sum(F.col("n") * F.sin(angle)).alias("b"))
+    power = (F.col("a") * F.col("a") + F.col("b") * F.col("b")) / (F.col("n").cast("double") * F.col("n"))
+    return sums.select("sample_id", "cycles", "n", F.least(power, F.lit(1.0)).alias("power"))
+
+
 def sizes_from_histogram(hist: DataFrame, rows_per_task: int = 1 << 22) -> DataFrame:
     """(sample_id, insert_size) once per fragment, as ``insert_sizes`` gives it, from a length histogram.
 

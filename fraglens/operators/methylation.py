@@ -7,10 +7,11 @@ string functions; the per-sample sums are a map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import BIN_SIZE, CALL_LETTERS, bin_of, count_char, is_proper, safe_ratio, xm_values
+from fraglens.operators.alignment import aligned_stretches, placed_signs, proper_records
 
 SUMMARY_COLUMNS = ["sample_id", "cpg_meth_rate", "chg_meth_rate", "chh_meth_rate", "overall_meth_rate",
                    "total_cpg", "total_chg", "total_chh", "n_reads"]
@@ -66,19 +67,7 @@ def placed_calls(reads: DataFrame, bin_size: int = BIN_SIZE) -> DataFrame:
     number of read bases. A tag is cut into its aligned stretches, and these at bin borders, so a record
     gives a row or two instead of one for every base.
     """
-    tags = (reads.where(is_proper() & F.col("cigar").rlike(r"^([0-9]{1,9}[MIDNSHP=X])+$"))
-            .select("sample_id", "rname", "pos", "cigar", F.explode(xm_values()).alias("xm")))
-    start = F.expr("named_struct('read', 1L, 'place', pos, 'found', cast(array() as array<struct<read:bigint,place:bigint,length:bigint>>))")
-
-    def step(s: Column, part: Column) -> Column:
-        length, kind = F.regexp_extract(part, "^[0-9]+", 0).cast("long"), F.right(part, F.lit(1))
-        stretch = F.struct(s["read"].alias("read"), s["place"].alias("place"), length.alias("length"))
-        return F.struct((s["read"] + F.when(kind.isin(*"MIS=X"), length).otherwise(0)).alias("read"),
-                        (s["place"] + F.when(kind.isin(*"MDN=X"), length).otherwise(0)).alias("place"),
-                        F.when(kind.isin(*"M=X"), F.concat(s["found"], F.array(stretch))).otherwise(s["found"]).alias("found"))
-    aligned = tags.withColumn("aligned", F.aggregate(F.regexp_extract_all("cigar", F.lit("[0-9]+[A-Z=]"), F.lit(0)), start, step))
-    stretches = (aligned.where(F.length("xm") == F.col("aligned.read") - 1)
-                 .select("sample_id", "rname", "xm", F.inline("aligned.found")).where("length > 0"))
+    stretches = aligned_stretches(proper_records(reads, F.explode(xm_values()).alias("xm")), "xm")
     last = F.col("place") + F.col("length") - 1
     cut = stretches.withColumn("bin", F.explode(F.sequence(bin_of(F.col("place"), bin_size), bin_of(last, bin_size))))
     low = F.greatest(F.col("place"), F.col("bin") * bin_size)
@@ -87,3 +76,30 @@ def placed_calls(reads: DataFrame, bin_size: int = BIN_SIZE) -> DataFrame:
     return (cut.select("sample_id", "rname", "bin", calls.alias("calls"))
             .groupBy("sample_id", "rname", "bin").agg(*[F.sum(count_char(F.col("calls"), CALL_LETTERS[name])).cast("long").alias(alias)
                                                        for name, alias in (("cpg_meth", "meth"), ("cpg_unmeth", "unmeth"))]))
+
+
+def cpg_sites(reads: DataFrame) -> DataFrame:
+    """(sample_id, rname, place, n_methylated, n_unmethylated, rate) of every cytosine with a CpG call.
+
+    Calls are counted per place before the shuffle; the two cytosines of a CpG, one on each strand, stay apart.
+    """
+    calls = placed_signs(proper_records(reads, F.explode(xm_values()).alias("xm")), "xm", "Zz")
+    counts = calls.groupBy("sample_id", "rname", "place").agg(F.count_if(F.col("sign") == "Z").alias("n_methylated"), F.count_if(F.col("sign") == "z").alias("n_unmethylated"))
+    return counts.withColumn("rate", F.col("n_methylated") / (F.col("n_methylated") + F.col("n_unmethylated")))
+
+
+def methylation_runs(reads: DataFrame) -> DataFrame:
+    """(sample_id, methylated, run_length, n): how often neighbouring CpG calls of a fragment agree for how long.
+
+    The calls of both mates are joined; a place where they disagree counts as if it had no call. Fragments are
+    brought together once, and sorted rather than collected, so a name that many records share does no harm.
+    """
+    fragment = ["sample_id", "rname", "qname"]
+    calls = placed_signs(proper_records(reads, "qname", F.explode(xm_values()).alias("xm")), "xm", "Zz").repartition(*fragment)
+    sites = (calls.groupBy(*fragment, "place").agg(F.min("sign").alias("sign"), F.max("sign").alias("other"))
+             .where(F.col("sign") == F.col("other")).select(*fragment, "place", (F.col("sign") == "Z").alias("methylated")))
+    along = Window.partitionBy(*fragment).orderBy("place")
+    changed = F.coalesce(F.col("methylated") != F.lag("methylated").over(along), F.lit(True)).cast("int")
+    runs = (sites.withColumn("changed", changed).withColumn("run", F.sum("changed").over(along))
+            .groupBy(*fragment, "run", "methylated").agg(F.count("*").alias("run_length")))
+    return runs.groupBy("sample_id", "methylated", "run_length").agg(F.count("*").alias("n"))

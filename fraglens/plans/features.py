@@ -186,6 +186,23 @@ def fragment_size_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_sizes.size_ratio(tables.reads(spark, data_dir))
 
 
+def fragment_periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength of each rhythm in the short fragment lengths of each sample."""
+    return insert_sizes.periodicity(tables.reads(spark, data_dir))
+
+
+def methylation_haplotypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far methylation states persist along single fragments, per sample."""
+    return methylation.methylation_runs(tables.reads(spark, data_dir))
+
+
+def cpg_site_methylation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Methylation of every single CpG cytosine per sample; published as one track per sample, by rname and place."""
+    sites, path = methylation.cpg_sites(tables.reads(spark, data_dir)), _out(spark, out_dir, "cpg_sites")
+    sinks.write_per_sample(sites, path, one_file_per_sample=True, order_by=["rname", "place"])
+    return spark.read.schema(sites.schema).parquet(path).select(*sites.columns)
+
+
 def position_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse fragment-start counts per sample and 1 Mb bin."""
     return positions.position_bins(tables.reads(spark, data_dir))
