@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from fraglens.llm.vectors import usable
 from fraglens.session import persist_table, ship_package
 
-PAGE_ROWS = 1 << 13
+PAGE_ROWS = 1 << 11
 QUERY_ROWS = 1 << 13
 QUERIES_AT_ONCE = 256
 MOST_ROUTES = 1 << 12
+MORE_PAGES = 8
 SLACK = 1e-6
 
 
@@ -26,7 +27,7 @@ def quantised(column: str, scale: int = 64) -> F.Column:
 
 
 class Directory:
-    """Routing objects of the tree: one page each, with its covering radius.
+    """Upper levels of the tree: routing objects with one page each, and inner nodes over groups of them.
 
     Inner products become distances by one more coordinate that gives every stored vector the norm of
     the longest one; a query gets zero there. The nearest vector is then the one with the best product.
@@ -35,13 +36,41 @@ class Directory:
     def __init__(self, routes: np.ndarray, longest: float):
         self.routes, self.longest = routes, longest
         self.height = np.sqrt(np.maximum(longest - (routes ** 2).sum(1), 0))
-        self.radius = np.zeros(len(routes))
+        self.radius = np.full(len(routes), -np.inf)
         self.parts = np.ones(len(routes), np.int64)
 
-    def distances(self, rows: np.ndarray, stored: bool) -> np.ndarray:
+    def add_inner_nodes(self) -> None:
+        """Group the pages that hold vectors around some of their routing objects; each node covers all below it."""
+        self.nodes = []
+        used = np.flatnonzero(self.radius >= 0)
+        centres = used[:ceil(len(used) ** 0.5)]
+        if len(used):
+            apart = self.distances(self.routes[used], stored=True, pages=centres)
+            for k, centre in enumerate(centres):
+                mine = apart.argmin(1) == k
+                if mine.any():
+                    self.nodes.append((centre, (apart[mine, k] + self.radius[used[mine]]).max() * (1 + SLACK) + SLACK, used[mine]))
+
+    def bounds(self, rows: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each query how near a vector of each page can be, and the distance to its routing object.
+
+        Infinite for pages beyond ``reach``; those below an inner node that is beyond it are not looked at.
+        """
+        nearest, distance = np.full((2, len(rows), len(self.routes)), np.inf)
+        if self.nodes:
+            centres = self.distances(rows, stored=False, pages=np.array([n[0] for n in self.nodes]))
+            for k, (_, radius, pages) in enumerate(self.nodes):
+                some = np.flatnonzero(centres[:, k] - radius <= reach)
+                at = np.ix_(some, pages)
+                distance[at] = self.distances(rows[some], stored=False, pages=pages)
+                nearest[at] = np.maximum(distance[at] - self.radius[pages], 0)
+        nearest[nearest > reach[:, None]] = np.inf
+        return nearest, distance
+
+    def distances(self, rows: np.ndarray, stored: bool, pages: np.ndarray | slice = slice(None)) -> np.ndarray:
         norms = (rows ** 2).sum(1)
         height = np.sqrt(np.maximum(self.longest - norms, 0)) if stored else np.zeros(len(rows))
-        squares = (norms + height ** 2)[:, None] + self.longest - 2 * (rows @ self.routes.T + height[:, None] * self.height)
+        squares = (norms + height ** 2)[:, None] + self.longest - 2 * (rows @ self.routes[pages].T + height[:, None] * self.height[pages])
         return np.sqrt(np.maximum(squares, 0))
 
     def reach(self, rows: np.ndarray, worst: np.ndarray) -> np.ndarray:
@@ -66,20 +95,17 @@ def _assign(tree: dict[int, Directory]):
     return assign
 
 
-def _visits(tree: dict[int, Directory], nearest_only: bool):
-    """The pages a query has to visit: the nearest, or all whose bound allows a better result."""
+def _visits(tree: dict[int, Directory], done: int, count: int):
+    """The next ``count`` pages of each query by rising bound, after the first ``done``, as far as they can hold a better result."""
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, chunk, rows in _by_width(batch[batch["vector"].map(len).isin(list(tree))]):
                 node = tree[width]
-                distance = node.distances(rows, stored=False)
-                if nearest_only:
-                    page = (distance + np.where(node.radius < 0, np.inf, 0)).argmin(1)
-                    query = np.arange(len(page))
-                else:
-                    reach = node.reach(rows, chunk["worst"].to_numpy())
-                    query, page = np.nonzero((distance - node.radius <= reach[:, None]) & (node.radius >= 0))
-                repeats = np.ones(len(page), np.int64) if nearest_only else node.parts[page]
+                nearest, distance = node.bounds(rows, node.reach(rows, chunk["worst"].to_numpy()))
+                order = np.argsort(nearest, axis=1, kind="stable")[:, done:done + count]
+                query, place = np.nonzero(np.isfinite(np.take_along_axis(nearest, order, 1)))
+                page = order[query, place]
+                repeats = node.parts[page]
                 part = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
                 query, page = np.repeat(query, repeats), np.repeat(page, repeats)
                 for k in range(0, len(query), QUERY_ROWS):
@@ -134,9 +160,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     returned. Null, empty and non-finite vectors take no part, and only vectors of equal length meet.
     Of rows that repeat a node, one counts.
 
-    Stored vectors are dealt to the page of their nearest routing object, a bounded sample. A query first
-    searches the page nearest to it. The k-th score found there bounds how far a better vector can lie,
-    which rules out pages by covering radius and, inside a page, vectors by distance to the routing object.
+    Stored vectors are dealt to the page of their nearest routing object, a bounded sample. Each query visits pages by
+    rising lower bound, first one and then more each round. After a round its k-th score so far bounds how far a better
+    vector can lie, which rules out inner nodes and pages by covering radius and, inside a page, vectors by distance to the
+    routing object. A page is sent only to the blocks of queries that visit it.
     """
     ship_package(vectors.sparkSession)
     clean = lambda x: x.where(usable("vector") & F.col("node").isNotNull()).groupBy("node").agg(F.min("vector").alias("vector"))
@@ -147,27 +174,34 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     sample = [r["vector"] for r in stored.orderBy(F.xxhash64("node"), "node").limit(routes).collect()]
     tree = {s["width"]: Directory(np.array([[0.0] * s["width"], *(v for v in sample if len(v) == s["width"])]), s["longest"]) for s in sizes}
     pages = persist_table(stored.mapInPandas(_assign(tree), "node long, vector array<double>, width int, page int, to_parent double"), "pages")
-    for node in tree.values():
-        node.radius[:] = -1
     for p in pages.groupBy("width", "page").agg(F.max("to_parent").alias("radius"), F.count("*").alias("n")).collect():
         tree[p["width"]].radius[p["page"]] = p["radius"] * (1 + SLACK)
         tree[p["width"]].parts[p["page"]] = ceil(p["n"] / (2 * PAGE_ROWS))
+    for node in tree.values():
+        node.add_inner_nodes()
     parts = pages.sparkSession.createDataFrame(
         [(w, p, int(n)) for w, node in tree.items() for p, n in enumerate(node.parts)] or [(0, 0, 1)], "width int, page int, parts int")
-    pages = pages.join(F.broadcast(parts), ["width", "page"]).withColumn("part", F.expr("cast(pmod(hash(node), parts) as int)"))
-    blocks = max(1, ceil(queries.count() / QUERY_ROWS))
-    pages = pages.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).drop("parts")
+    pages = pages.join(F.broadcast(parts), ["width", "page"]).withColumn("part", F.expr("cast(pmod(hash(node), parts) as int)")).drop("parts")
 
-    def searched(some: DataFrame, nearest_only: bool) -> DataFrame:
-        key = ["width", "page", "part", "block"]
-        visits = some.mapInPandas(_visits(tree, nearest_only), "query_id long, vector array<double>, worst double, width int, page int, part int, to_parent double")
-        return (visits.withColumn("block", F.expr(f"cast(pmod(hash(query_id), {blocks}) as int)")).groupBy(key)
-                .cogroup(pages.groupBy(key)).applyInPandas(_search_page(tree, k), "query_id long, node long, score long"))
+    def searched(visits: DataFrame) -> DataFrame:
+        key = ["width", "page", "part"]
+        # one row for each part of a page that is visited
+        blocks = F.broadcast(visits.groupBy(key).agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks")))
+        asking = visits.join(blocks, key).withColumn("block", F.expr("cast(pmod(hash(query_id), blocks) as int)")).drop("blocks")
+        sent = pages.join(blocks, key).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).drop("blocks")
+        return (asking.groupBy(*key, "block").cogroup(sent.groupBy(*key, "block"))
+                .applyInPandas(_search_page(tree, k), "query_id long, node long, score long"))
 
-    asked = queries.select(F.col("node").alias("query_id"), "vector", F.lit(float("-inf")).alias("worst"))
-    first = searched(asked, True).groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("score"))
-    asked = asked.drop("worst").join(first, "query_id", "left").select(
-        "query_id", "vector", F.when(F.col("n") == k, F.col("score").cast("double")).otherwise(float("-inf")).alias("worst"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
-    return searched(asked, False).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "node", "score")
+    asked = queries.select(F.col("node").alias("query_id"), "vector", F.lit(float("-inf")).alias("worst"))
+    best, done, count = None, 0, 1
+    while True:
+        visits = persist_table(asked.mapInPandas(_visits(tree, done, count), "query_id long, vector array<double>, worst double, width int, page int, part int, to_parent double"), "visits")
+        if best is not None and visits.isEmpty():
+            return best
+        found = searched(visits)
+        found = found if best is None else found.unionByName(best.drop("rank"))
+        best = persist_table(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "node", "score"), "best")
+        last = best.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("worst"))
+        asked = asked.drop("worst").join(last, "query_id", "left").withColumn("worst", F.coalesce("worst", F.lit(float("-inf"))))
+        done, count = done + count, count * MORE_PAGES
