@@ -5,9 +5,12 @@ from __future__ import annotations
 import base64
 import gzip
 import io
+import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,9 @@ SEGMENT_BYTES = 1 << 15
 CHUNK_BYTES = 1 << 12
 RECORDS_PER_FILE = 20_000
 LEAST_REVISIT_BYTES = 1000
+HELD_BYTES = 1 << 23
 END = "\r\n"
-SEGMENT = "record_id string, type string, uri string, refers_to string, digest string, number int, total long, block binary"
+SEGMENT = "record_id string, type string, uri string, refers_to string, digest string, segmented boolean, number int, total long, block binary, error string"
 
 
 def chunked(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
@@ -95,27 +99,31 @@ def write_warc(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
      .write.option("lineSep", END * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip"))
 
 
-def _segments(segmented: bool):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                rows, held = [], 0
-                for row in _parse(gzip.GzipFile(fileobj=io.BytesIO(content)), segmented):
-                    rows.append(row)
-                    held += len(row[-1])
-                    if held > 1 << 24:
-                        yield _frame(rows)
-                        rows, held = [], 0
-                yield _frame(rows)
-    return read
+def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Records of archives, which are read as streams; a row with the error where one breaks off."""
+    for batch in batches:
+        for path in batch["path"]:
+            rows, held = [], 0
+            try:
+                filesystem, name = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+                with filesystem.open_input_stream(name, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
+                    for row in _parse(stream):
+                        rows.append((*row, None))
+                        held += len(row[-1])
+                        if held > HELD_BYTES:
+                            yield _frame(rows)
+                            rows, held = [], 0
+            except (EOFError, zlib.error, gzip.BadGzipFile, ValueError, KeyError) as e:
+                rows.append((None,) * 9 + (f"{path.rsplit('/', 1)[-1]} is damaged: {e}",))
+            yield _frame(rows)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["record_id", "type", "uri", "refers_to", "digest", "number", "total", "block"], dtype=object)
+    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in SEGMENT.split(", ")], dtype=object)
     return frame.astype({"number": "Int32", "total": "Int64"})
 
 
-def _parse(stream: io.BufferedIOBase, segmented: bool) -> Iterator[tuple]:
+def _parse(stream: io.BufferedIOBase) -> Iterator[tuple]:
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
@@ -123,12 +131,14 @@ def _parse(stream: io.BufferedIOBase, segmented: bool) -> Iterator[tuple]:
         while line := stream.readline().rstrip(b"\r\n"):
             name, _, value = line.decode().partition(":")
             headers[name.lower()] = value.strip()
-        block = stream.read(int(headers["content-length"]))
-        if ("warc-segment-number" in headers) == segmented:
-            digest, total = headers.get("warc-payload-digest"), headers.get("warc-segment-total-length")
-            yield (headers.get("warc-segment-origin-id", headers["warc-record-id"]).strip("<>"), headers["warc-type"], headers.get("warc-target-uri"),
-                   (headers.get("warc-refers-to") or "").strip("<>") or None, digest, int(headers.get("warc-segment-number", 1)),
-                   int(total) if total else None, block)
+        size = int(headers["content-length"])
+        block = stream.read(size)
+        if len(block) < size:
+            raise EOFError("a record is cut off")
+        digest, total = headers.get("warc-payload-digest"), headers.get("warc-segment-total-length")
+        yield (headers.get("warc-segment-origin-id", headers["warc-record-id"]).strip("<>"), headers["warc-type"], headers.get("warc-target-uri"),
+               (headers.get("warc-refers-to") or "").strip("<>") or None, digest, "warc-segment-number" in headers,
+               int(headers.get("warc-segment-number", 1)), int(total) if total else None, block)
 
 
 def _payloads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,16 +169,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     of their lengths must equal the total that the last one states. The HTTP body is then freed of chunked
     framing. Returns ``record_id``, ``type``, ``uri``, ``refers_to``, ``digest`` (as stated), ``payload_bytes``
     (for a revisit, of the payload it stands for), ``payload`` and ``error``, which says why a record could
-    not be restored (a missing segment, a wrong length, bad framing) and is null otherwise.
+    not be restored (a missing segment, a wrong length, bad framing) and is null otherwise. An archive that is damaged or cut off
+    gives the records before that place, and one row with nothing but the error. Archives are read once, as streams, whatever their size.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path")
+    records = persist_table(files.mapInPandas(_segments, SEGMENT), "warc_records")
     names = ["record_id", "type", "uri", "refers_to", "digest"]
-    whole = files.mapInPandas(_segments(False), SEGMENT).select(*names, F.array("block").alias("blocks"), "total")
+    whole = records.where("not segmented").select(*names, F.array("block").alias("blocks"), "total")
     parts = F.array_sort(F.collect_list(F.struct("number", "block")))
     first = [F.min_by(c, "number").alias(c) for c in names[1:]]
     last = F.coalesce(F.max("total"), F.lit(-1))
-    joined = (files.mapInPandas(_segments(True), SEGMENT).groupBy("record_id")
-              .agg(*first, parts["block"].alias("blocks"), last.alias("total")))
+    joined = records.where("segmented").groupBy("record_id").agg(*first, parts["block"].alias("blocks"), last.alias("total"))
     out = ", ".join(f"{c} string" for c in names) + ", payload_bytes long, payload binary, error string"
-    return whole.unionByName(joined).mapInPandas(_payloads, out)
+    return whole.unionByName(joined).mapInPandas(_payloads, out).unionByName(records.where("error is not null").select("error"), allowMissingColumns=True)

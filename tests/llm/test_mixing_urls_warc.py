@@ -88,6 +88,17 @@ def test_missing_segments_are_reported(spark, tmp_path):
     assert row.payload is None and "total length" in row.error
 
 
+def test_a_cut_off_archive_gives_an_error(spark, tmp_path):
+    records = [warc._record({"WARC-Type": "response", "WARC-Record-ID": f"<r{k}>"}, b"HTTP/1.1 200 OK\r\n\r\n" + bytes([97 + k]) * 3000) + b"\r\n\r\n" for k in range(3)]
+    whole = b"".join(map(gzip.compress, records))
+    (tmp_path / "cut.gz").write_bytes(whole[:-20])
+    (tmp_path / "whole 1.gz").write_bytes(gzip.compress(b"".join(records[:2]).replace(b"<r", b"<w")))
+    (tmp_path / "short.gz").write_bytes(gzip.compress(records[0].replace(b"<r", b"<s")[:-900]))
+    found = warc.read_warc(spark, str(tmp_path)).collect()
+    assert sorted(r.record_id for r in found if not r.error) == ["r0", "r1", "w0", "w1"]
+    assert sorted(r.error.split()[0] for r in found if r.error) == ["cut.gz", "short.gz"] and all(r.record_id is None for r in found if r.error)
+
+
 def test_digests_change_base(spark):
     from fraglens.llm.queries import base32_to_hex
     import base64
