@@ -90,13 +90,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     found = privacy.find_personal_data(docs, privacy.fit_candidates(docs))
-    names = F.array(*map(F.lit, privacy.KINDS))
+    names = F.array(*map(F.lit, privacy.ALL_KINDS))
     listed = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
         ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
     of_kind = lambda k: F.size(F.filter("_sure", lambda s: s["kind"] == k)).cast("long")
     counts = [of_kind(k).alias(f"n_{kind}") for k, kind in enumerate(privacy.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("_sure")), 256).alias("base_sha256"),
-                        listed(F.concat("_sure", "_added")).alias("spans"))
+                        listed(F.concat("_sure", "_added")).alias("spans"), (F.size("_sure") + F.size("_added")).cast("long").alias("n_spans"))
 
 
 def sampled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
