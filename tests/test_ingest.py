@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from fraglens.plans import features
-from fraglens.sources.reads import parse_sam_lines
+from fraglens.sources.reads import parse_sam_lines, read_sam_text
 
 
 def test_ingest_fails_on_records_that_do_not_fit_the_schema(spark):
@@ -39,3 +39,11 @@ def test_sam_lines_parse(spark):
                                 "file_path string, line string")
     with pytest.raises(Exception):
         parse_sam_lines(bad).collect()
+
+
+def test_file_names_with_blanks_and_percent_signs_keep_their_sample(spark, tmp_path):
+    # made-up SAM lines in files whose names Spark states in URL-encoded form
+    names = ["A b", "50%", "x%20y", "c+d é"]
+    for name in names:
+        (tmp_path / f"{name}.bam").write_text("@HD\tVN:1.6\nq\t99\tchr21\t5\t42\t4M\t=\t9\t150\tACGT\t*\n")
+    assert sorted(r.sample_id for r in read_sam_text(spark, str(tmp_path)).collect()) == sorted(names)
