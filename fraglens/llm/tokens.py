@@ -314,14 +314,14 @@ def sample_segmentations(vocabulary: Vocabulary, texts: list[str | None], seeds:
     return [[(lattice.ids(p), score, s.inclusion(score)) for p, score in zip(s.paths, s.scores)] for s in searches]
 
 
-def encode(docs: DataFrame, model_path: str, samples: int = 2, seed: int = 0) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, samples: int = 2, seed: int = 0, copy: F.Column | None = None) -> DataFrame:
     """Distinct sampled segmentations of every text into pieces of a SentencePiece model.
 
     Takes ``doc_id`` and ``text`` and returns one row per document and sample: ``doc_id``, ``sample`` (from 1,
     best perturbed score first), ``tokens`` (piece ids), ``log_probability``, ``log_inclusion`` (log
     probability of being in a sample this size, given the best score left out) and ``restored`` (whether the
     tokens decode to the text exactly). Draws depend on the seed and the doc_id only; rows without doc_id use
-    their text. Null and empty texts have one segmentation, without tokens; so short texts may give fewer
+    their text, and ``copy``, if given, makes the draws of repeated documents differ. Null and empty texts have one segmentation, without tokens; so short texts may give fewer
     than ``samples`` rows.
 
     ``model_path`` is read on the driver; the vocabulary is sent to the executors.
@@ -337,7 +337,7 @@ def encode(docs: DataFrame, model_path: str, samples: int = 2, seed: int = 0) ->
             for part in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(sizes)) + 1):
                 if len(part):
                     yield _encoded(shared.value, batch.slice(part[0], len(part)), samples)
-    rows = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text"))).alias("seed"))
+    rows = docs.select("doc_id", "text", F.xxhash64(F.lit(seed), F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), *([] if copy is None else [copy])).alias("seed"))
     return rows.mapInArrow(run, f"doc_id {kind}, sample int, tokens array<int>, log_probability double, log_inclusion double, restored boolean")
 
 

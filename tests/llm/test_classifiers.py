@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -20,36 +23,38 @@ def labelled(spark, good, bad, count=160):
     return docs, labels, {k + 1: k % 4 == 0 for k in range(count // 2, count)}
 
 
-def test_neighbours_are_exact():
-    random = np.random.default_rng(1)
-    examples = [(k, int(k % 3 == 0), {f"t{t}": int(random.integers(1, 4)) for t in random.choice(40, 6, replace=False)}) for k in range(500)]
-    index = toxicity.ExampleIndex(examples, 7)
-    rows = np.zeros((500, 40))
-    for k, (_, _, counts) in enumerate(examples):
-        terms, weights = index._vector({index.terms[t]: n for t, n in counts.items()})
-        rows[k, terms] = weights
-    for query in ({"t1": 1}, {"t2": 3, "t5": 1, "t9": 2}, {f"t{k}": 1 for k in range(40)}):
-        counts = tuple((index.terms[t], n) for t, n in query.items())
-        terms, weights = index._vector(dict(counts))
-        cosine = (rows[:, terms] @ weights).round(12)
-        expected = [k for k in np.lexsort((np.arange(500), -cosine)) if cosine[k] > 0][:7]
-        assert index.ids[index.nearest(counts)[0]].tolist() == expected
+def tf_idf(text, spread, count):
+    """Unit TF-IDF vector of a text as a dictionary."""
+    words = re.findall(r"\w+", text.lower())
+    vector = {w: (1 + math.log(words.count(w))) * math.log(1 + count / spread.get(w, 1)) if w in spread else (1 + math.log(words.count(w))) * math.log(1 + count) for w in set(words)}
+    length = math.sqrt(sum(x * x for x in vector.values()))
+    return {w: x / length for w, x in vector.items()}
 
 
-def test_neighbours_by_rare_words_are_exact():
+def index_of(texts, labels, neighbours):
+    words, counts = zip(*map(toxicity.word_counts, texts))
+    return toxicity.ExampleIndex(np.arange(len(texts)), np.array(labels), np.array([len(w) for w in words]), np.concatenate(words), np.concatenate(counts), neighbours)
+
+
+def test_neighbours_are_those_of_plain_tf_idf():
     random = np.random.default_rng(2)
-    texts = [{f"t{int(t)}": int(n) for t, n in zip(random.zipf(1.3, 30) % 5000, random.integers(1, 4, 30))} for _ in range(1500)]
-    index = toxicity.ExampleIndex([(k, int(k % 5 == 0), counts) for k, counts in enumerate(texts)], 9)
-    assert 0 < len(index.rows) < len(index.terms) == len(set().union(*texts))
-    rows = np.zeros((len(texts), len(index.terms)))
-    for row, counts in zip(rows, texts):
-        terms, weights = index._vector({index.terms[t]: n for t, n in counts.items()})
-        row[terms] = weights
-    for query in range(0, 1500, 50):
-        cosine = (rows @ rows[query]).round(12)
-        expected = [k for k in np.lexsort((np.arange(1500), -cosine)) if cosine[k] > 0][:9]
-        best, found = index.nearest(tuple((index.terms[t], n) for t, n in texts[query].items()))
-        assert index.ids[best].tolist() == expected and np.allclose(found, cosine[expected])
+    for texts, near in (([" ".join(f"T{t}" for t in random.choice(40, 9)) for _ in range(300)], 7),
+                        ([" ".join(f"w{t % 5000}" for t in random.zipf(1.3, 40)) for _ in range(700)], 9)):
+        index = index_of(texts, [k % 5 == 0 for k in range(len(texts))], near)
+        spread = Counter(w for t in texts for w in set(t.lower().split()))
+        vectors = [tf_idf(t, spread, len(texts)) for t in texts]
+        queries = [*texts[::60], "t1", "w1 w2 unheard w2", texts[3] + " unheard"]
+        for query, (ids, cosine) in zip(queries, index.nearest(queries)):
+            asked = tf_idf(query, spread, len(texts))
+            exact = np.array([round(sum(x * v.get(w, 0) for w, x in asked.items()), 12) for v in vectors])
+            expected = [k for k in np.lexsort((np.arange(len(texts)), -exact)) if exact[k] > 0][:near]
+            assert np.allclose(cosine, exact[expected]) and np.allclose(exact[ids], exact[expected])
+
+
+def test_words_do_not_tell_by_their_own_example_alone():
+    index = index_of([f"own{k} shared" for k in range(40)], [k == 7 for k in range(40)], 5)
+    terms = index._vector("own7")[0]
+    assert index.telling(terms).all() and not index.telling(terms, 1).any()
 
 
 def test_a_text_is_found_by_words_of_one_example(spark):
@@ -60,10 +65,12 @@ def test_a_text_is_found_by_words_of_one_example(spark):
     assert len(rows) == 40 and all(r.evidence[0] == r.doc_id - 40 for r in rows)
 
 
-def test_examples_with_common_words_are_all_kept(spark):
+def test_examples_with_common_words_are_all_kept_within_the_bounds(spark):
     docs = documents(spark, [f"a{k} b{k} c{k} and so on" for k in range(40)])
     labels = spark.createDataFrame([(k + 1, int(k % 4 == 0)) for k in range(40)], "doc_id long, label int")
-    assert sorted(toxicity.fit_examples(docs, labels, "label").ids.tolist()) == list(range(1, 41))
+    ids = lambda **bounds: sorted(toxicity._unpacked(toxicity.fit_examples(docs, labels, "label", **bounds).packed).ids.tolist())
+    assert ids() == list(range(1, 41))
+    assert len(ids(most_examples=7)) == 7 and len(ids(most_words=60)) == 10 and ids(most_words=3) == []
 
 
 def test_toxic_texts_are_found(spark):
