@@ -6,6 +6,7 @@ Each stage reads what the one before it wrote. All but the last return the colum
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraglens.llm import mixing, privacy, simhash, tokens, toxicity
 from fraglens.plans.tables import table_path
@@ -34,8 +35,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Distinct sampled token sequences of every document."""
-    return tokens.encode(docs, tokens.default_model())
+    """Distinct sampled token sequences of every document; repeated documents get sequences of their own, by their place in the table."""
+    return tokens.encode(docs, tokens.default_model(), copy=F.monotonically_increasing_id())
 
 
 STAGES = [
