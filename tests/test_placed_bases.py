@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fraglens.operators import identity
@@ -110,3 +111,12 @@ def test_sample_identity(spark, monkeypatch, at_once):
     found = {tuple(r[:2]): tuple(r[2:]) for r in identity.concordance(reads).collect()}
     assert found == {k: (n, same, same / n) for k, (n, same) in expected.items()} and len(found) == 21
     assert found["S0", "S5"][2] == found["S1", "S6"][2] == 1
+
+
+def test_identity_keeps_bases_together(spark):
+    """A record is one row of text until its bases are compared, and a variable stretch one row of bits."""
+    reads = made_up_people(spark)
+    proper = reads.where("array_contains(tags, 'XG:Z:CT') or array_contains(tags, 'XG:Z:GA')")
+    assert identity.tiled_bases(reads, identity.numbered_samples(reads)).count() == proper.count()
+    made = identity._variable_letters(pd.DataFrame({"rname": "chr1", "strand": "XG:Z:CT", "tile": 0, "sample": range(4), "at": 0, "text": ["ATA", "ATA", "ATG", "ATG"]}), 64)
+    assert made[["held", "first", "second"]].to_numpy().tolist() == [[4, 0, 0]] * 2 + [[4, 0, 4]] * 2
