@@ -3,11 +3,14 @@ and compared with direct computations."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fraglens.functions.learners import fit_forest
 from fraglens.operators.folds import stratified_folds
 from fraglens.operators.quality import downsample_templates
 from fraglens.operators.quantiles import interpolated_quantiles
@@ -98,3 +101,13 @@ def test_sample_without_fragments_is_summarised_but_not_in_the_matrix(spark):
     fm = matrix.build_feature_matrix(reads, sheet)
     assert {r["sample_id"] for r in fm.long.select("sample_id").distinct().collect()} == {"S1"}
     assert fm.features[:8] == matrix.INSERT_FEATURES and fm.features[-4:] == matrix.POSITION_FEATURES
+
+
+def test_forest_needs_no_table_of_nodes_by_rows():
+    random = np.random.default_rng(3)
+    X = random.normal(size=(5000, 40))
+    tracemalloc.start()
+    fit_forest(X, X[:, 0] + X[:, 1] > 0, n_trees=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
