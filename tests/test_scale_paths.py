@@ -14,6 +14,7 @@ from fraglens.functions.learners import fit_forest
 from fraglens.operators.folds import stratified_folds
 from fraglens.operators.quality import downsample_templates
 from fraglens.operators.quantiles import interpolated_quantiles
+from fraglens.plans import publish
 from tests.rows import reads_df, record
 
 
@@ -111,3 +112,12 @@ def test_forest_needs_no_table_of_nodes_by_rows():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 20_000_000
+
+
+def test_small_files_are_written_by_many_tasks(spark, tmp_path):
+    """Each sample has one file of each kind, and no task is left with all of them."""
+    reads = reads_df(spark, [record(sample=f"S{k}", qname=f"q{k}") for k in range(40)])
+    publish.publish_samples(spark, reads, str(tmp_path))
+    for kind in publish.KINDS:
+        files = [f.name for f in (tmp_path / kind).glob("*/part-*")]
+        assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
