@@ -64,9 +64,8 @@ def merge_new_records(spark: SparkSession, new_reads: DataFrame, sheet_lines: Da
     batch = matrix.scan_aggregates(new_reads, f"{merged_dir}/batch_aggregates")
     merged = save_state(spark, old_state.merge(batch), merged_dir)
     new = stored_matrix(spark, f"{merged_dir}/matrix", merged, sheet_lines)
-    changed = new_reads.select("sample_id").distinct()
     if not sinks.is_complete(spark, f"{merged_dir}/published"):
-        publish_from_aggregates(spark, merged, f"{out_dir}/per_sample", changed).count()
+        publish_from_aggregates(spark, merged, f"{out_dir}/per_sample", batch.regions)
         spark.createDataFrame([("done",)], "status string").write.mode("overwrite").parquet(f"{merged_dir}/published")
     return compare_matrices(old, new)
 
@@ -95,13 +94,14 @@ def matrix_upsert(spark: SparkSession, data_dir: str, cut_time: str | None = Non
         cut = datetime.fromisoformat(cut_time)
     cut_col = F.lit(cut)
     old_reads, new_reads = reads.filter(F.col("landed_at") < cut_col), reads.filter(F.col("landed_at") >= cut_col)
-    old, new = (part.agg(F.count("*").alias("n"), F.max("landed_at").cast("string").alias("upto")).first() for part in (old_reads, new_reads))
+    covered = reads.agg(F.count_if(F.col("landed_at") < cut_col).alias("old"), F.count_if(F.col("landed_at") >= cut_col).alias("new"),
+                        F.max(F.when(F.col("landed_at") >= cut_col, F.col("landed_at"))).cast("string").alias("upto")).first()
     digits = lambda value: "".join(ch for ch in str(value) if ch.isdigit())
-    state_dir = f"{out_dir}/state-before-{digits(cut)}-{old['n']}"
+    state_dir = f"{out_dir}/state-before-{digits(cut)}-{covered['old']}"
     if not all(sinks.is_complete(spark, f"{state_dir}/{name}") for name in STATE_TABLES):
         save_state(spark, matrix.scan_aggregates(old_reads, f"{state_dir}/scan"), state_dir)
-    batch_id = f"{digits(cut)}-{old['n']}-{digits(new['upto'])}-{new['n']}"
+    batch_id = f"{digits(cut)}-{covered['old']}-{digits(covered['upto'])}-{covered['new']}"
     if not sinks.is_complete(spark, f"{state_dir}/published") and not sinks.is_complete(spark, f"{out_dir}/state-{batch_id}/published"):
-        publish_from_aggregates(spark, load_state(spark, state_dir), f"{out_dir}/per_sample").count()
+        publish_from_aggregates(spark, load_state(spark, state_dir), f"{out_dir}/per_sample")
         spark.createDataFrame([("done",)], "status string").write.mode("overwrite").parquet(f"{state_dir}/published")
     return merge_new_records(spark, new_reads, sheet, state_dir, out_dir, batch_id)

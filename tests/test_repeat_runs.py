@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraglens.functions.learners import fit_forest
-from fraglens.operators import evaluation, folds, motifs
+from fraglens.operators import evaluation, folds, matrix, motifs
 from fraglens.plans import features, publish, tables, upsert
 from fraglens.session import exact_names
 from fraglens.sources import sheet, sinks
 
 from .conftest import data_dir
+from .rows import reads_df, record
 
 SMALL = "sf0.001"
 
@@ -84,3 +85,19 @@ def test_entropy_and_size_ratio(spark):
     from fraglens.operators.insert_sizes import size_ratio
     reads = spark.createDataFrame([("a", 2, n) for n in (99, 100, 150, 151, 220, 221, 167)] + [("b", 2, 120)], "sample_id string, flag int, tlen int")
     assert {r.sample_id: (r.n_short, r.n_long, r.ratio) for r in size_ratio(reads).collect()} == {"a": (2, 3, pytest.approx(2 / 3)), "b": (1, 0, None)}
+
+
+def test_publishing_changed_samples_opens_no_file_of_the_others(spark, tmp_path):
+    out = f"{tmp_path}/published"
+    scan = lambda name, *records: matrix.scan_aggregates(reads_df(spark, records), f"{tmp_path}/{name}")
+    publish.publish_from_aggregates(spark, scan("first", record(sample="S1"), record(sample="S2")), out)
+    for kind in publish.KINDS:
+        # a file made unreadable for the test
+        with open(f"{out}/{kind}/sample_id=S2/damaged.parquet", "w") as f:
+            f.write("not a table")
+    changed = spark.createDataFrame([("S1",), ("S3",)], "sample_id string")
+    # S1 has lost its motifs, S3 is new
+    publish.publish_from_aggregates(spark, scan("second", record(sample="S1", seq="AC"), record(sample="S3")), out, changed)
+    rows = lambda kind, sample: spark.read.parquet(f"{out}/{kind}/sample_id={sample}").count()
+    assert {(k, s): rows(k, s) for k in publish.KINDS for s in ("S1", "S3")} == {
+        (k, s): int((k, s) != ("end_motifs", "S1")) for k in publish.KINDS for s in ("S1", "S3")}
