@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.learners import fit_forest
 from fraglens.operators import evaluation, folds, matrix, motifs
-from fraglens.plans import features, publish, tables, upsert
+from fraglens.plans import features, publish, selection, tables, upsert
 from fraglens.session import exact_names
 from fraglens.sources import sheet, sinks
 
@@ -101,3 +101,10 @@ def test_publishing_changed_samples_opens_no_file_of_the_others(spark, tmp_path)
     rows = lambda kind, sample: spark.read.parquet(f"{out}/{kind}/sample_id={sample}").count()
     assert {(k, s): rows(k, s) for k in publish.KINDS for s in ("S1", "S3")} == {
         (k, s): int((k, s) != ("end_motifs", "S1")) for k in publish.KINDS for s in ("S1", "S3")}
+
+
+def test_classification_builds_the_matrix_once(spark, tmp_path, monkeypatch):
+    built, real = [], selection.feature_matrix
+    monkeypatch.setattr(selection, "feature_matrix", lambda *args: built.append(args) or real(*args))
+    found = selection.best_set_classification(spark, data_dir(SMALL), str(tmp_path), replicates=1).collect()
+    assert len(found) == 2 and len(built) == 1
