@@ -3,6 +3,7 @@ and compared with direct computations."""
 
 from __future__ import annotations
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from fraglens.functions.learners import fit_forest
 from fraglens.operators.folds import stratified_folds
+from fraglens.operators.models import cross_val_predict
 from fraglens.operators.quality import downsample_templates
 from fraglens.operators.quantiles import interpolated_quantiles
 from fraglens.plans import publish
@@ -121,3 +123,12 @@ def test_small_files_are_written_by_many_tasks(spark, tmp_path):
     for kind in publish.KINDS:
         files = [f.name for f in (tmp_path / kind).glob("*/part-*")]
         assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
+
+
+def test_samples_are_dealt_out_before_they_are_repeated_for_each_model(spark):
+    samples = [(f"s{i:02}", i % 2, [float(i), 1.0 / (i + 1)]) for i in range(20)]
+    design = spark.createDataFrame(samples, "sample_id string, label int, x array<double>").coalesce(1)
+    found = cross_val_predict(design, stratified_folds(design, 5, 2, 42), [(1, [0]), (2, [0, 1])], ("lr",))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Generate explode.*\n(.* Project .*\n)*.* Repartition \d+, true\n", plan)
+    assert found.count() == 20 * 2 * 2
