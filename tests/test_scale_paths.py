@@ -116,6 +116,16 @@ def test_forest_needs_no_table_of_nodes_by_rows():
     assert peak < 20_000_000
 
 
+def test_forest_orders_each_feature_once(monkeypatch):
+    """The values of a feature are put in order once for all trees, however few of them are grown together."""
+    X, sorted_columns, argsort = np.random.default_rng(3).normal(size=(300, 6)), [], np.argsort
+    unique = np.unique
+    monkeypatch.setattr(np, "argsort", lambda a, *args, **kw: (sorted_columns.append(np.shape(a)), argsort(a, *args, **kw))[1])
+    monkeypatch.setattr(np, "unique", lambda a, *args, **kw: (sorted_columns.append(np.shape(a)), unique(a, *args, **kw))[1])
+    fit_forest(X, X[:, 0] > 0, n_trees=5, max_cells=1)
+    assert sorted_columns.count((300,)) == 6
+
+
 def test_small_files_are_written_by_many_tasks(spark, tmp_path):
     """Each sample has one file of each kind, and no task is left with all of them."""
     reads = reads_df(spark, [record(sample=f"S{k}", qname=f"q{k}") for k in range(40)])
