@@ -17,6 +17,7 @@ from fraglens.operators.models import cross_val_predict
 from fraglens.operators.quality import downsample_templates
 from fraglens.operators.quantiles import interpolated_quantiles
 from fraglens.plans import publish
+from fraglens.sources import reads
 from tests.rows import reads_df, record
 
 
@@ -126,6 +127,20 @@ def test_forest_orders_each_feature_once(monkeypatch):
     assert sorted_columns.count((300,)) == 6
 
 
+def test_many_samples_are_listed_by_few_tasks(spark, tmp_path):
+    """Records made up for the test, one for each of 40 alignment files."""
+    line = "q\t99\tchr21\t5\t60\t4M\t=\t9\t8\tACGT\t*\tXM:Z:Z..."
+    lines = spark.createDataFrame([(f"/bam/S{k}.bam", line) for k in range(40)], "file_path string, line string")
+    context = spark.sparkContext
+    context.setJobGroup("landing", "landing")
+    landed = reads.land_sam_lines(lines, str(tmp_path / "reads"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("landing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert landed.count() == 40 and landed.first().tags == ["XM:Z:Z..."]
+
+
 def test_small_files_are_written_by_many_tasks(spark, tmp_path):
     """Each sample has one file of each kind, and no task is left with all of them."""
     reads = reads_df(spark, [record(sample=f"S{k}", qname=f"q{k}") for k in range(40)])
