@@ -40,3 +40,17 @@ def test_study_tables(spark):
 def test_no_terms(spark):
     empty = spark.createDataFrame([], "text string, lang string, source string")
     assert divergence.audit_sources(empty).isEmpty()
+
+
+def test_texts_are_gone_through_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame([("en", "a", "The cat, the CAT")] * 12 + [("en", "b", "the é")], "lang string, source string, text string")
+    found = divergence.term_counts(docs.mapInPandas(noting, docs.schema)).collect()
+    assert sorted(map(tuple, found)) == [("en", "a", "cat", 24), ("en", "a", "the", 24), ("en", "b", "the", 1)]
+    assert seen.value == 13
